@@ -60,7 +60,8 @@ def copy_table(df: DataFrame, path: str, partition_by: str, sort_by: Sequence[st
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     ordered.write.mode("overwrite").partitionBy(partition_by).parquet(path)
     written = (read_back(spark, path).groupBy(partition_by).agg(F.count("*").alias("rows")))
-    check = expected.join(written, partition_by, "full").where(
+    exp = expected.withColumnRenamed(partition_by, "_key")
+    check = exp.join(written, exp["_key"].eqNullSafe(written[partition_by]), "full").where(
         ~F.col("expected").eqNullSafe(F.col("rows")))
     bad = check.limit(5).collect()
     if bad:
