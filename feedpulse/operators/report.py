@@ -257,3 +257,49 @@ def retention_summary(counts: DataFrame) -> DataFrame:
         (F.col("cohort_date") == F.first("cohort_date").over(by_best)).alias("is_best"),
         (F.col("cohort_date") == F.first("cohort_date").over(by_worst)).alias("is_worst"),
         ((F.max("d7").over(full) - F.min("d7").over(full)) * 100).alias("spread_points"))
+
+
+# Section of each week-over-week metric in the daily report, and metrics shown as percents.
+REPORT_SECTIONS = {
+    "total_users": "users", "feed_only_users": "users", "messenger_only_users": "users",
+    "both_services_users": "users", "new_app_users": "new_users", "new_feed_users": "new_users",
+    "new_messenger_users": "new_users", "views": "activity", "likes": "activity", "ctr": "activity",
+    "messages": "activity", "avg_posts": "feed", "avg_views": "feed", "avg_likes": "feed", "avg_ctr": "feed",
+    "senders": "messenger", "receivers": "messenger", "messages_per_sender": "messenger",
+}
+PERCENT_METRICS = ("ctr", "avg_ctr", "day7_mean")
+RATIO_METRICS = ("avg_posts", "avg_views", "avg_likes", "messages_per_sender", "spread_points")
+
+
+def display_number(value: str | F.Column, metric: F.Column) -> F.Column:
+    """Percent with two decimals for rates; K or M for large counts; two decimals for ratios."""
+    v = F.col(value) if isinstance(value, str) else value
+    pct = metric.isin(*PERCENT_METRICS) | metric.startswith("share_")
+    ratio = metric.isin(*RATIO_METRICS)
+    return (F.when(v.isNull(), F.lit("n/a"))
+            .when(pct, F.format_string("%.2f%%", v * 100))
+            .when(ratio, F.format_string("%.2f", v))
+            .when(F.abs(v) >= 1e6, F.format_string("%.2fM", v / 1e6))
+            .when(F.abs(v) >= 1e3, F.format_string("%.2fK", v / 1e3))
+            .otherwise(F.format_string("%.0f", v)))
+
+
+def daily_report(wow: DataFrame, retention: DataFrame, mix: DataFrame) -> DataFrame:
+    """Report rows: section, metric, value, change, direction and display text."""
+    sections = F.create_map(*[x for k, v in REPORT_SECTIONS.items() for x in (F.lit(k), F.lit(v))])
+    main = wow.select(sections[F.col("metric")].alias("section"), "metric", F.col("current").alias("value"),
+                      "change")
+    ret = retention.select(F.lit("retention").alias("section"), F.explode(F.array(
+        F.struct(F.lit("day7_mean").alias("metric"), F.col("day7_mean").alias("value")),
+        F.struct(F.lit("spread_points").alias("metric"), F.col("spread_points").alias("value")))).alias("kv")
+    ).select("section", "kv.metric", "kv.value").distinct().withColumn("change", F.lit(None).cast("double"))
+    src = mix.select(F.lit("sources").alias("section"),
+                     F.concat(F.lit("share_"), F.coalesce(F.col("source"), F.lit("NULL"))).alias("metric"),
+                     F.col("share_of_dau").alias("value"), F.lit(None).cast("double").alias("change"))
+    rows = main.unionByName(ret).unionByName(src)
+    direction = (F.when(F.col("change") > 0, "up").when(F.col("change") < 0, "down")
+                 .when(F.col("change") == 0, "flat"))
+    change_text = F.when(F.col("change").isNotNull(), F.format_string(" (%+.2f%% WoW)", F.col("change") * 100)) \
+        .otherwise(F.lit(""))
+    return rows.select("section", "metric", "value", "change", direction.alias("direction"),
+                       F.concat(display_number("value", F.col("metric")), change_text).alias("display_text"))

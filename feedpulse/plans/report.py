@@ -297,3 +297,14 @@ EXPORT_DAU_CSV_SQL = """
 SELECT date, total_users, feed_only_users, messenger_only_users, both_services_users
 FROM (""" + DAILY_ACTIVE_USERS_SQL + """)
 """
+
+
+def daily_app_report(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The daily app report as rows of section, metric, value, change, direction and text."""
+    apply_job_conf(spark)
+    as_of = as_date(as_of)
+    t = Tables(spark, root)
+    wow = report.week_over_week(_report_dailies(spark, t, as_of), as_of)
+    retention = report.retention_summary(report.retention_counts(_user_days(t, LOG_START, as_of), as_of))
+    mix = report.source_mix(_user_day_sources(t, as_of, as_of), as_of)
+    return report.daily_report(wow, retention, mix)

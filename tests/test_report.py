@@ -67,3 +67,15 @@ def test_export_csv_round_trip(spark, sf001, tmp_path):
     assert text[0] == "date,total_users,feed_only_users,messenger_only_users,both_services_users"
     assert len(text) == 15
     assert [r.date for r in written.collect()] == sorted(r.date for r in written.collect())
+
+
+def test_daily_app_report(spark, sf001):
+    rows = jobs.daily_app_report(spark, sf001).collect()
+    sections = {r.section for r in rows}
+    assert sections == {"users", "new_users", "activity", "retention", "feed", "messenger", "sources"}
+    by_metric = {r.metric: r for r in rows}
+    assert by_metric["ctr"].display_text.split(" ")[0].endswith("%")
+    for r in rows:
+        if r.change is not None:
+            assert r.direction == ("up" if r.change > 0 else "down" if r.change < 0 else "flat")
+            assert "WoW" in r.display_text
