@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from feedpulse.functions.columns import age_band, gender_label, md5_bucket, null_safe_text, safe_ratio
 from feedpulse.functions.stat_udfs import (chi2_upper, f_upper, norm_two_sided_p, t_quantile,
                                            t_test_power, t_two_sided_p)
+from feedpulse.operators.quantiles import exact_median, exact_quantiles, value_counts
 
 PROFILE_6 = ("gender", "age", "os", "source", "country", "city")
 CONTROL, TEST = "control", "test"
@@ -126,8 +127,9 @@ def levene_p(df: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
     p the upper tail of F(1, N - 2). NULL when an arm has fewer than two values
     or the denominator is 0.
     """
-    meds = df.groupBy(*keys, "arm").agg(F.median(value).alias("_med"))
-    z = df.join(meds, [*keys, "arm"]).select(*keys, "arm", F.abs(F.col(value) - F.col("_med")).alias("_z"))
+    # One median per (keys, arm): a small table, broadcast back to the values.
+    meds = exact_median(df, [*keys, "arm"], value, "_med")
+    z = df.join(F.broadcast(meds), [*keys, "arm"]).select(*keys, "arm", F.abs(F.col(value) - F.col("_med")).alias("_z"))
     s = arm_summary(z, keys, "_z")
     n = F.col("n_c") + F.col("n_t")
     grand = (F.col("n_c") * F.col("m_c") + F.col("n_t") * F.col("m_t")) / n
@@ -263,10 +265,16 @@ def ctr_histogram(units: DataFrame, bins: int = 50, value: str = "ctr") -> DataF
 
 
 def quantile_segments(units: DataFrame) -> DataFrame:
-    edges = units.groupBy("experiment_id", "arm").agg(
-        F.percentile("views", [1.0 / 3.0, 2.0 / 3.0]).alias("ve"),
-        F.percentile("likes", [1.0 / 3.0, 2.0 / 3.0]).alias("le"))
-    x = units.join(F.broadcast(edges), ["experiment_id", "arm"])
+    keys = ["experiment_id", "arm"]
+    probs = [1.0 / 3.0, 2.0 / 3.0]
+
+    def edges_of(col: str, name: str) -> DataFrame:
+        q = exact_quantiles(value_counts(units, keys, col), keys, probs)
+        return q.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("p", "q"))).alias("_pq")).select(
+            *keys, F.transform("_pq", lambda e: e["q"]).alias(name))
+
+    edges = edges_of("views", "ve").join(edges_of("likes", "le"), keys)
+    x = units.join(F.broadcast(edges), keys)
 
     def seg(col: str, e: str) -> Column:
         return (F.when(F.col(col) <= F.col(e)[0], "low").when(F.col(col) <= F.col(e)[1], "medium")

@@ -177,14 +177,21 @@ def _with_lifetime(user_rows: DataFrame) -> DataFrame:
 
 def _cube(user_rows: DataFrame, dims: DataFrame, as_of: dt.date, measures: dict[str, Column],
           shifted_name: str) -> DataFrame:
+    """Cube rows in one pass: every user-day emits its own row, and a lifetime-0
+    user-day also emits a copy dated seven days later that only counts toward
+    ``shifted_name``; both leave through one ``explode``, so the user-day, window
+    and dimension join are computed once."""
     rows = _with_lifetime(user_rows).join(dims.select("user_id", *CUBE_DIMS), "user_id", "left")
-    main = rows.select("date", *CUBE_DIMS, *[m.alias(k) for k, m in measures.items()],
+    names = list(measures)
+    zero = [F.lit(None).cast("long").alias(k) for k in names]
+    current = F.struct(F.col("date").alias("date"), *[m.cast("double").alias(k) for k, m in measures.items()],
                        F.lit(0).cast("long").alias(shifted_name))
-    shifted = rows.where(F.col("lifetime") == 0).select(
-        F.date_add("date", 7).alias("date"), *CUBE_DIMS,
-        *[F.lit(None).cast(main.schema[k].dataType).alias(k) for k in measures],
-        F.lit(1).cast("long").alias(shifted_name)).where(F.col("date") <= F.lit(as_of))
-    return main.unionByName(shifted)
+    later = F.when((F.col("lifetime") == 0) & (F.date_add("date", 7) <= F.lit(as_of)), F.struct(
+        F.date_add("date", 7).alias("date"), *[z.cast("double").alias(k) for z, k in zip(zero, names)],
+        F.lit(1).cast("long").alias(shifted_name)))
+    out = rows.select(*CUBE_DIMS, F.explode(F.array(current, later)).alias("r")).where(F.col("r").isNotNull())
+    return out.select(F.col("r.date").alias("date"), *CUBE_DIMS, *[F.col(f"r.{k}").alias(k) for k in names],
+                      F.col(f"r.{shifted_name}").alias(shifted_name))
 
 
 def app_daily_activity(feed_ev: DataFrame, msg_ev: DataFrame, dims: DataFrame, as_of: dt.date) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedpulse.functions.columns import SENTINEL_BEFORE, ts_ntz
+from feedpulse.operators.quantiles import exact_quantiles
 from feedpulse.sources.logs import FEED_ACTIONS
 
 FEED_REQUIRED = ("user_id", "post_id", "action", "time")
@@ -71,14 +72,16 @@ def quarantine_rows(feed: DataFrame, msgs: DataFrame) -> DataFrame:
 _NUMERIC = (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType)
 
 
-def profile(df: DataFrame, numeric: Iterable[str] | None = None, exact_quantiles: bool = True) -> DataFrame:
+def profile(df: DataFrame, numeric: Iterable[str] | None = None, exact: bool = True) -> DataFrame:
     """Per column: counts, nulls, distinct values, typed range, most frequent value,
     and for numeric columns mean, sample SD, zeros, negatives and quartiles;
     plus the table's repeated-row count on every row.
 
     Value frequencies come from one ``groupBy(column, value)`` over the unpivoted
     table; the most frequent value is found with two aggregations (the top count,
-    then the smallest value having it), so no task holds a whole column.
+    then the smallest value having it), and quartiles are exact order statistics
+    found from the same value counts by range buckets, so no task holds a whole
+    column. ``exact=False`` takes approximate quartiles instead.
     """
     fields = df.schema.fields
     numeric = list(numeric) if numeric is not None else [
@@ -112,19 +115,31 @@ def profile(df: DataFrame, numeric: Iterable[str] | None = None, exact_quantiles
     top_count = values.groupBy("column_name").agg(F.max("cnt").alias("top_count"))
     top = (values.join(top_count, "column_name").where(F.col("cnt") == F.col("top_count"))
            .groupBy("column_name", "top_count").agg(F.min_by("text", "k").alias("top_value")))
-    quant = F.percentile if exact_quantiles else F.percentile_approx
     stats = []
     for name in numeric:
         c = F.col(name).cast("double")
         stats.append(F.struct(
             F.lit(name).alias("column_name"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("std"),
-            F.count_if(c == 0).alias("zeros"), F.count_if(c < 0).alias("negatives"),
-            quant(c, [0.25, 0.5, 0.75]).alias("q")))
-    numeric_rows = (df.agg(*[s.alias(f"c{i}") for i, s in enumerate(stats)])
-                    .select(F.explode(F.array(*[F.col(f"c{i}") for i in range(len(stats))])).alias("x"))
-                    .select("x.column_name", "x.mean", "x.std", "x.zeros", "x.negatives",
-                            F.col("x.q")[0].cast("double").alias("q25"), F.col("x.q")[1].cast("double").alias("q50"),
-                            F.col("x.q")[2].cast("double").alias("q75"))) if stats else None
+            F.count_if(c == 0).alias("zeros"), F.count_if(c < 0).alias("negatives")))
+    numeric_rows = None
+    if stats:
+        moments = (df.agg(*[s.alias(f"c{i}") for i, s in enumerate(stats)])
+                   .select(F.explode(F.array(*[F.col(f"c{i}") for i in range(len(stats))])).alias("x"))
+                   .select("x.column_name", "x.mean", "x.std", "x.zeros", "x.negatives"))
+        counts = values.where(F.col("column_name").isin(*numeric)).select(
+            "column_name", F.col("k.n").alias("v"), "cnt")
+        if exact:
+            q = exact_quantiles(counts, ["column_name"], [0.25, 0.5, 0.75])
+        else:
+            q = counts.groupBy("column_name").agg(
+                F.percentile_approx("v", [0.25, 0.5, 0.75], 10000).alias("_q")).select(
+                "column_name", F.explode(F.arrays_zip(F.array(*[F.lit(p) for p in (0.25, 0.5, 0.75)]), "_q")
+                                         ).alias("z")).select("column_name", F.col("z.0").alias("p"),
+                                                              F.col("z._q").cast("double").alias("q"))
+        quartiles = q.groupBy("column_name").agg(
+            *[F.max(F.when(F.abs(F.col("p") - p) < 1e-9, F.col("q"))).alias(n)
+              for p, n in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))])
+        numeric_rows = moments.join(quartiles, "column_name", "left")
     dup = df.groupBy(*df.columns).agg(F.count("*").alias("n")).agg(
         (F.sum("n") - F.count("*")).alias("duplicate_rows"))
     out = summary.join(top, "column_name", "left")

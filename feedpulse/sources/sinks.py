@@ -20,6 +20,11 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     spark = df.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     out = df
+    if partition_by:
+        # Rebalance by the partition columns: AQE packs each partition value into
+        # advisory-sized tasks (splitting big dates, merging small ones), so each
+        # date gets a few right-sized files instead of one per shuffle task.
+        out = out.hint("rebalance", *partition_by)
     if sort_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)
     writer = out.write.mode(mode)
