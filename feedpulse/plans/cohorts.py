@@ -195,3 +195,119 @@ SELECT weeks.week,
              (SELECT 1 FROM w b WHERE b.user_id = a.user_id AND b.week = weeks.week)) AS BIGINT) AS gone_users
 FROM weeks
 """
+
+_ACT = ("SELECT user_id, CAST(time AS DATE) AS date FROM feed_actions WHERE action IN ('view', 'like') "
+        "AND time >= TIMESTAMP '2026-01-05' AND time < TIMESTAMP '2026-04-06'")
+_SENT = ("SELECT user_id, CAST(time AS DATE) AS date FROM message_actions WHERE receiver_id IS NOT NULL "
+         "AND time >= TIMESTAMP '2026-01-05' AND time < TIMESTAMP '2026-04-06'")
+
+WEEKLY_LIFECYCLE_SQL = f"""
+WITH fw AS (SELECT DISTINCT user_id, CAST(date_trunc('week', date) AS DATE) AS week FROM ({_ACT})),
+mw AS (SELECT DISTINCT user_id, CAST(date_trunc('week', date) AS DATE) AS week FROM ({_SENT})),
+uw AS (SELECT COALESCE(fw.user_id, mw.user_id) AS user_id, COALESCE(fw.week, mw.week) AS week,
+              fw.user_id IS NOT NULL AS f, mw.user_id IS NOT NULL AS m
+       FROM fw FULL JOIN mw ON fw.user_id = mw.user_id AND fw.week = mw.week),
+mem AS (SELECT user_id, week, 'feed' AS audience FROM uw WHERE f
+        UNION ALL SELECT user_id, week, 'messenger' FROM uw WHERE m
+        UNION ALL SELECT user_id, week, 'both' FROM uw WHERE f AND m
+        UNION ALL SELECT user_id, week, 'feed_only' FROM uw WHERE f AND NOT m
+        UNION ALL SELECT user_id, week, 'messenger_only' FROM uw WHERE m AND NOT f),
+fl AS (SELECT *, week = MIN(week) OVER (PARTITION BY audience, user_id) AS is_new FROM mem),
+wk AS (SELECT audience, week, COUNT(*) AS members, COUNT(*) FILTER (WHERE is_new) AS new_users FROM fl GROUP BY 1, 2),
+cum AS (SELECT *, COALESCE(SUM(new_users) OVER (PARTITION BY audience ORDER BY week
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS earlier FROM wk)
+SELECT audience, week, CAST(new_users AS BIGINT) AS new_users, CAST(members - new_users AS BIGINT) AS retained_users,
+       CAST(CASE WHEN earlier = 0 THEN 0 ELSE -(earlier - (members - new_users)) END AS BIGINT) AS gone_users
+FROM cum
+"""
+
+USER_ACTIVITY_HOURLY_SQL = """
+WITH f AS (SELECT * FROM feed_actions WHERE action IN ('view', 'like') AND time >= TIMESTAMP '2026-03-17'
+           AND time < TIMESTAMP '2026-03-19'),
+m AS (SELECT * FROM message_actions WHERE receiver_id IS NOT NULL AND time >= TIMESTAMP '2026-03-17'
+      AND time < TIMESTAMP '2026-03-19'),
+fr AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id, date_trunc('hour', time) ORDER BY time, gender DESC NULLS LAST,
+              age DESC NULLS LAST, os DESC NULLS LAST, source DESC NULLS LAST, country DESC NULLS LAST,
+              city DESC NULLS LAST) AS rn FROM f),
+mr AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id, date_trunc('hour', time) ORDER BY time, gender DESC NULLS LAST,
+              age DESC NULLS LAST, os DESC NULLS LAST, source DESC NULLS LAST, country DESC NULLS LAST,
+              city DESC NULLS LAST) AS rn FROM m),
+fa AS (SELECT user_id, date_trunc('hour', time) AS hour, COUNT(DISTINCT post_id) AS posts,
+              COUNT(*) FILTER (WHERE action = 'view') AS views, COUNT(*) FILTER (WHERE action = 'like') AS likes
+       FROM f GROUP BY 1, 2),
+ma AS (SELECT user_id, date_trunc('hour', time) AS hour, COUNT(*) AS messages, COUNT(DISTINCT receiver_id) AS receivers
+       FROM m GROUP BY 1, 2),
+fp AS (SELECT user_id, date_trunc('hour', time) AS hour, gender, age, os, source, country, city FROM fr WHERE rn = 1),
+mp AS (SELECT user_id, date_trunc('hour', time) AS hour, gender, age, os, source, country, city FROM mr WHERE rn = 1)
+SELECT COALESCE(fa.user_id, ma.user_id) AS user_id, COALESCE(fa.hour, ma.hour) AS hour,
+       CASE WHEN fa.user_id IS NOT NULL AND ma.user_id IS NOT NULL THEN 'both' WHEN fa.user_id IS NOT NULL THEN 'feed'
+            ELSE 'messenger' END AS segment,
+       CASE WHEN fa.user_id IS NOT NULL THEN fp.gender ELSE mp.gender END AS gender,
+       CASE WHEN fa.user_id IS NOT NULL THEN fp.age ELSE mp.age END AS age,
+       CASE WHEN fa.user_id IS NOT NULL THEN fp.os ELSE mp.os END AS os,
+       CASE WHEN fa.user_id IS NOT NULL THEN fp.source ELSE mp.source END AS source,
+       CASE WHEN fa.user_id IS NOT NULL THEN fp.country ELSE mp.country END AS country,
+       CASE WHEN fa.user_id IS NOT NULL THEN fp.city ELSE mp.city END AS city,
+       CAST(COALESCE(posts, 0) AS BIGINT) AS posts, CAST(COALESCE(views, 0) AS BIGINT) AS views,
+       CAST(COALESCE(likes, 0) AS BIGINT) AS likes, likes / NULLIF(views, 0) AS ctr,
+       CAST(COALESCE(messages, 0) AS BIGINT) AS messages, CAST(COALESCE(receivers, 0) AS BIGINT) AS receivers
+FROM fa FULL JOIN ma ON fa.user_id = ma.user_id AND fa.hour = ma.hour
+LEFT JOIN fp ON fp.user_id = fa.user_id AND fp.hour = fa.hour
+LEFT JOIN mp ON mp.user_id = ma.user_id AND mp.hour = ma.hour
+"""
+
+ROLLING_RETENTION_SQL = f"""
+WITH {_COHORT},
+tgt AS (SELECT * FROM c WHERE cohort_date = DATE '2026-03-13'
+        OR (cohort_date < DATE '2026-03-13' AND dayofweek(cohort_date) = dayofweek(DATE '2026-03-13'))),
+last AS (SELECT tgt.cohort_date, tgt.user_id, MAX(ud.date - tgt.cohort_date) AS last
+         FROM tgt JOIN ud ON ud.user_id = tgt.user_id AND ud.date - tgt.cohort_date BETWEEN 0 AND 14 GROUP BY 1, 2),
+sizes AS (SELECT cohort_date, COUNT(*) AS members FROM last GROUP BY 1),
+sh AS (SELECT s.cohort_date, d.day, (SELECT COUNT(*) FROM last l WHERE l.cohort_date = s.cohort_date AND l.last >= d.day)
+              / s.members AS share
+       FROM sizes s, (SELECT CAST(x AS INTEGER) AS day FROM range(0, 15) t(x)) d)
+SELECT day, MAX(share) FILTER (WHERE cohort_date = DATE '2026-03-13') AS target_share,
+       MEDIAN(share) FILTER (WHERE cohort_date < DATE '2026-03-13') AS baseline_median,
+       CAST(COUNT(*) FILTER (WHERE cohort_date < DATE '2026-03-13') AS BIGINT) AS baseline_cohorts
+FROM sh GROUP BY day
+"""
+
+COHORT_COMPARISON_SQL = f"""
+WITH m AS ({COHORT_MATRIX_SQL}),
+l AS (SELECT cohort_date, lifetime, 'users' AS measure, CAST(users AS DOUBLE) AS value FROM m
+      UNION ALL SELECT cohort_date, lifetime, 'ctr', ctr FROM m
+      UNION ALL SELECT cohort_date, lifetime, 'views_per_user', views_per_user FROM m
+      UNION ALL SELECT cohort_date, lifetime, 'likes_per_user', likes_per_user FROM m
+      UNION ALL SELECT cohort_date, lifetime, 'views_per_member', views_per_member FROM m
+      UNION ALL SELECT cohort_date, lifetime, 'likes_per_member', likes_per_member FROM m
+      UNION ALL SELECT cohort_date, lifetime, 'retention', retention FROM m),
+b AS (SELECT * FROM l WHERE cohort_date < DATE '2026-03-13' AND dayofweek(cohort_date) = dayofweek(DATE '2026-03-13')),
+g AS (SELECT CAST(x AS INTEGER) AS lifetime, ms.measure FROM range(0, 24) t(x),
+      (SELECT UNNEST(['users', 'ctr', 'views_per_user', 'likes_per_user', 'views_per_member', 'likes_per_member',
+                      'retention']) AS measure) ms)
+SELECT g.lifetime, g.measure,
+       (SELECT value FROM l WHERE l.cohort_date = DATE '2026-03-13' AND l.lifetime = g.lifetime AND l.measure = g.measure) AS target_value,
+       (SELECT MEDIAN(value) FROM b WHERE b.lifetime = g.lifetime AND b.measure = g.measure) AS baseline_median,
+       CAST((SELECT COUNT(value) FROM b WHERE b.lifetime = g.lifetime AND b.measure = g.measure) AS BIGINT) AS baseline_cohorts
+FROM g
+"""
+
+FIRST_DAY_COMPARISON_SQL = f"""
+WITH {_COHORT},
+d0 AS (SELECT c.cohort_date, COUNT(*) AS users, SUM(ud.views) AS views, SUM(ud.likes) AS likes
+       FROM c JOIN ud ON ud.user_id = c.user_id AND ud.date = c.cohort_date GROUP BY 1),
+p AS (SELECT c.cohort_date, COUNT(DISTINCT f.post_id) AS posts
+      FROM c JOIN ({_FEED}) f ON f.user_id = c.user_id AND f.date = c.cohort_date GROUP BY 1),
+per AS (SELECT d0.cohort_date, CAST(users AS DOUBLE) AS users, CAST(posts AS DOUBLE) AS posts, CAST(views AS DOUBLE) AS views,
+               CAST(likes AS DOUBLE) AS likes, likes / NULLIF(views, 0) AS ctr, posts / users AS posts_per_user,
+               views / users AS views_per_user, likes / users AS likes_per_user FROM d0 JOIN p USING (cohort_date)),
+l AS (SELECT cohort_date, 'users' AS measure, users AS value FROM per UNION ALL SELECT cohort_date, 'posts', posts FROM per
+      UNION ALL SELECT cohort_date, 'views', views FROM per UNION ALL SELECT cohort_date, 'likes', likes FROM per
+      UNION ALL SELECT cohort_date, 'ctr', ctr FROM per UNION ALL SELECT cohort_date, 'posts_per_user', posts_per_user FROM per
+      UNION ALL SELECT cohort_date, 'views_per_user', views_per_user FROM per
+      UNION ALL SELECT cohort_date, 'likes_per_user', likes_per_user FROM per)
+SELECT measure, MAX(value) FILTER (WHERE cohort_date = DATE '2026-03-13') AS target_value,
+       MEDIAN(value) FILTER (WHERE cohort_date < DATE '2026-03-13' AND dayofweek(cohort_date) = dayofweek(DATE '2026-03-13')) AS baseline_median,
+       CAST(COUNT(value) FILTER (WHERE cohort_date < DATE '2026-03-13' AND dayofweek(cohort_date) = dayofweek(DATE '2026-03-13')) AS BIGINT) AS baseline_cohorts
+FROM l GROUP BY measure
+"""

@@ -11,6 +11,7 @@ from feedpulse.functions.columns import as_date
 from feedpulse.operators import activity, kpi
 from feedpulse.operators import warehouse as wh
 from feedpulse.plans.defaults import AS_OF, LOG_START
+from feedpulse.plans.warehouse import APP_DAILY_ACTIVITY_SQL, DIM_USERS_SQL
 from feedpulse.session import apply_job_conf
 from feedpulse.sources import Tables
 from feedpulse.sources.logs import feed_events, sent_messages
@@ -113,3 +114,57 @@ SELECT s.date, CAST(COALESCE(d.feed_users, 0) AS BIGINT) AS feed_users, CAST(COA
        d.likes / NULLIF(d.feed_users, 0) AS likes_per_user, d.vl AS avg_view_to_like_seconds
 FROM spine s LEFT JOIN d ON d.date = s.date LEFT JOIN d e ON e.date = s.date - 7 LEFT JOIN up ON up.date = s.date
 """
+
+
+APP_KPIS_SQL = f"""
+WITH c AS ({APP_DAILY_ACTIVITY_SQL}),
+d AS (SELECT date, SUM(total_users) AS t, SUM(feed_only_users) AS fo, SUM(messenger_only_users) AS mo,
+             SUM(both_services_users) AS b, SUM(new_users_lifetime_0) AS n0, SUM(users_lifetime_7d) AS n7d,
+             SUM(new_users_7_days_ago) AS n7a, SUM(views) AS v, SUM(likes) AS l, SUM(messages_sent) AS s
+      FROM c GROUP BY date),
+spine AS (SELECT CAST(x AS DATE) AS date FROM generate_series(DATE '2026-01-05', DATE '2026-04-05', INTERVAL 1 DAY) t(x))
+SELECT s.date, CAST(COALESCE(t, 0) AS BIGINT) AS total_users, CAST(COALESCE(fo, 0) AS BIGINT) AS feed_only_users,
+       CAST(COALESCE(mo, 0) AS BIGINT) AS messenger_only_users, CAST(COALESCE(b, 0) AS BIGINT) AS both_services_users,
+       CAST(COALESCE(n0, 0) AS BIGINT) AS new_users, n7d / NULLIF(n7a, 0) AS retention_7d, l / NULLIF(v, 0) AS ctr,
+       s / NULLIF(t, 0) AS messages_per_user
+FROM spine s LEFT JOIN d ON d.date = s.date
+"""
+
+KPI_BREAKDOWN_SQL = f"""
+WITH f AS (SELECT user_id, COUNT(*) FILTER (WHERE action = 'view') AS v, COUNT(*) FILTER (WHERE action = 'like') AS l
+           FROM ({_FEED}) WHERE date = DATE '2026-04-05' GROUP BY user_id),
+m AS (SELECT user_id, COUNT(*) AS s FROM ({_MSG}) WHERE date = DATE '2026-04-05' GROUP BY user_id),
+u AS (SELECT COALESCE(f.user_id, m.user_id) AS user_id, f.user_id IS NOT NULL AS is_feed, m.user_id IS NOT NULL AS is_msg,
+             COALESCE(v, 0) AS v, COALESCE(l, 0) AS l, COALESCE(s, 0) AS s FROM f FULL JOIN m ON f.user_id = m.user_id),
+p AS (SELECT u.*, d.gender, d.age, d.os, d.source, d.country, d.city FROM u LEFT JOIN ({DIM_USERS_SQL}) d USING (user_id)),
+x AS (SELECT 'gender' AS dimension, CASE WHEN gender = 1 THEN 'female' WHEN gender = 0 THEN 'male' ELSE 'unknown' END AS value, * FROM p
+      UNION ALL SELECT 'age_group', CASE WHEN age IS NULL THEN 'unknown' WHEN age < 25 THEN '<25' WHEN age <= 40 THEN '25-40'
+                                         WHEN age <= 55 THEN '41-55' ELSE '56+' END, * FROM p
+      UNION ALL SELECT 'os', os, * FROM p
+      UNION ALL SELECT 'source', source, * FROM p
+      UNION ALL SELECT 'country', country, * FROM p
+      UNION ALL SELECT 'city', city, * FROM p
+      UNION ALL SELECT 'source_os', COALESCE(source, 'NULL') || ' / ' || COALESCE(os, 'NULL'), * FROM p)
+SELECT dimension, value, CAST(COUNT(*) AS BIGINT) AS users, CAST(COUNT(*) FILTER (WHERE is_feed) AS BIGINT) AS feed_users,
+       CAST(COUNT(*) FILTER (WHERE is_msg) AS BIGINT) AS messenger_users, CAST(SUM(v) AS BIGINT) AS views,
+       CAST(SUM(l) AS BIGINT) AS likes, SUM(l) / NULLIF(SUM(v), 0) AS ctr, CAST(SUM(s) AS BIGINT) AS messages
+FROM x GROUP BY dimension, value
+"""
+
+KPI_TREND_SQL = f"""
+WITH a AS (SELECT date, user_id, COUNT(*) FILTER (WHERE k = 'v') AS v, COUNT(*) FILTER (WHERE k = 'l') AS l,
+                  COUNT(*) FILTER (WHERE k = 'm') AS s
+           FROM (SELECT date, user_id, CASE WHEN action = 'view' THEN 'v' ELSE 'l' END AS k FROM ({_FEED})
+                 UNION ALL SELECT date, user_id, 'm' FROM ({_MSG})) GROUP BY 1, 2),
+d AS (SELECT date, COUNT(*) AS dau, SUM(v) AS views, SUM(l) AS likes, SUM(s) AS messages FROM a GROUP BY date),
+sp AS (SELECT CAST(x AS DATE) AS date FROM generate_series(DATE '2026-02-05', DATE '2026-04-05', INTERVAL 1 DAY) t(x)),
+dd AS (SELECT sp.date, COALESCE(dau, 0) AS dau, COALESCE(views, 0) AS views, COALESCE(likes, 0) AS likes,
+              COALESCE(messages, 0) AS messages FROM sp LEFT JOIN d ON d.date = sp.date),
+l AS (SELECT 'dau' AS metric, date, CAST(dau AS DOUBLE) AS value FROM dd
+      UNION ALL SELECT 'views', date, views FROM dd UNION ALL SELECT 'likes', date, likes FROM dd
+      UNION ALL SELECT 'ctr', date, likes / NULLIF(views, 0) FROM dd UNION ALL SELECT 'messages', date, messages FROM dd)
+SELECT c.metric, c.date, c.value, p.value AS previous_value, (c.value - w.value) / NULLIF(w.value, 0) AS wow_change
+FROM l c LEFT JOIN l p ON p.metric = c.metric AND p.date = c.date - 30
+LEFT JOIN l w ON w.metric = c.metric AND w.date = c.date - 7
+WHERE c.date >= DATE '2026-03-07'
+"""

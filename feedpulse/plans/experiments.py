@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from feedpulse.operators import experiments as ex
 from feedpulse.operators import warehouse as wh
 from feedpulse.plans.defaults import AS_OF, LOG_START
+from feedpulse.plans.warehouse import DIM_USERS_SQL
 from feedpulse.session import apply_job_conf
 from feedpulse.sources import Tables
 from feedpulse.sources.logs import feed_events, sent_messages
@@ -235,3 +236,88 @@ SELECT user_id, CAST(CAST(('0x' || md5(CAST(user_id AS VARCHAR) || '-' || e.salt
 FROM (SELECT DISTINCT user_id FROM feed_actions WHERE user_id IS NOT NULL) u,
      (SELECT salt, n_buckets FROM experiments WHERE experiment_id = 1) e
 """
+
+_UNITS = f"({EXPERIMENT_UNITS_SQL})"
+
+COVARIATE_BALANCE_SQL = f"""
+WITH u AS (SELECT experiment_id, arm,
+                  CASE WHEN gender = 1 THEN 'female' WHEN gender = 0 THEN 'male' ELSE 'unknown' END AS gender,
+                  CASE WHEN age IS NULL THEN 'unknown' WHEN age < 25 THEN '<25' WHEN age <= 40 THEN '25-40'
+                       WHEN age <= 55 THEN '41-55' ELSE '56+' END AS age_group,
+                  COALESCE(os, 'NULL') AS os, COALESCE(source, 'NULL') AS source,
+                  COALESCE(country, 'NULL') AS country, COALESCE(city, 'NULL') AS city FROM {_UNITS}),
+top AS (SELECT experiment_id, city FROM (SELECT experiment_id, city, ROW_NUMBER() OVER (PARTITION BY experiment_id
+          ORDER BY COUNT(*) DESC, city) AS r FROM u GROUP BY 1, 2) WHERE r <= 10),
+l AS (SELECT experiment_id, arm, 'gender' AS dimension, gender AS value FROM u
+      UNION ALL SELECT experiment_id, arm, 'age_group', age_group FROM u
+      UNION ALL SELECT experiment_id, arm, 'os', os FROM u UNION ALL SELECT experiment_id, arm, 'source', source FROM u
+      UNION ALL SELECT experiment_id, arm, 'country', country FROM u
+      UNION ALL SELECT u.experiment_id, arm, 'city', u.city FROM u JOIN top ON top.experiment_id = u.experiment_id
+                AND top.city = u.city),
+n AS (SELECT experiment_id, arm, COUNT(*) AS n FROM u GROUP BY 1, 2)
+SELECT l.experiment_id, dimension, value, l.arm, CAST(COUNT(*) AS BIGINT) AS users, COUNT(*) / MAX(n.n) AS share
+FROM l JOIN n ON n.experiment_id = l.experiment_id AND n.arm = l.arm GROUP BY 1, 2, 3, 4
+"""
+
+CTR_HISTOGRAM_SQL = f"""
+WITH u AS (SELECT experiment_id, arm, ctr FROM {_UNITS}),
+r AS (SELECT experiment_id, MIN(ctr) AS lo, (MAX(ctr) - MIN(ctr)) / 50 AS w FROM u GROUP BY 1),
+b AS (SELECT u.experiment_id, arm, lo, w,
+             CASE WHEN w = 0 THEN 1 ELSE LEAST(CAST(FLOOR((ctr - lo) / w) AS INTEGER) + 1, 50) END AS bin
+      FROM u JOIN r USING (experiment_id)),
+c AS (SELECT experiment_id, arm, bin, lo, w, COUNT(*) AS users FROM b GROUP BY ALL)
+SELECT experiment_id, arm, bin, lo + (bin - 1) * w AS bin_start, lo + bin * w AS bin_end, CAST(users AS BIGINT) AS users,
+       users / SUM(users) OVER (PARTITION BY experiment_id, arm) AS share
+FROM c
+"""
+
+QUANTILE_SEGMENTS_SQL = f"""
+WITH u AS (SELECT experiment_id, arm, views, likes FROM {_UNITS}),
+e AS (SELECT experiment_id, arm, quantile_cont(views, 1 / 3) AS v1, quantile_cont(views, 2 / 3) AS v2,
+             quantile_cont(likes, 1 / 3) AS l1, quantile_cont(likes, 2 / 3) AS l2 FROM u GROUP BY 1, 2)
+SELECT experiment_id, arm,
+       CASE WHEN views <= v1 THEN 'low' WHEN views <= v2 THEN 'medium' ELSE 'high' END AS views_segment,
+       CASE WHEN likes <= l1 THEN 'low' WHEN likes <= l2 THEN 'medium' ELSE 'high' END AS likes_segment,
+       CAST(COUNT(*) AS BIGINT) AS users
+FROM u JOIN e USING (experiment_id, arm) GROUP BY ALL
+"""
+
+PRE_PERIOD_COVARIATE_SQL = f"""
+WITH u AS (SELECT * FROM {_UNITS}),
+pre AS (SELECT e.experiment_id, f.* FROM feed_actions f JOIN experiments e
+          ON CAST(f.time AS DATE) BETWEEN e.pre_start AND e.pre_end
+        WHERE f.action IN ('view', 'like') AND f.time >= TIMESTAMP '2026-01-05'),
+pu AS (SELECT experiment_id, user_id, COUNT(*) FILTER (WHERE action = 'like') AS pl,
+              COUNT(*) FILTER (WHERE action = 'view') AS pv FROM pre GROUP BY 1, 2),
+seg AS (SELECT experiment_id, gender, age, source, os, city, country,
+               COUNT(*) FILTER (WHERE action = 'like') / COUNT(*) FILTER (WHERE action = 'view') AS seg_ctr
+        FROM pre GROUP BY ALL HAVING COUNT(*) FILTER (WHERE action = 'view') > 0),
+fb AS (SELECT experiment_id, AVG(seg_ctr) AS fallback FROM seg GROUP BY 1)
+SELECT u.experiment_id, u.arm, u.user_id,
+       CASE WHEN COALESCE(pu.pv, 0) > 0 THEN pu.pl / pu.pv ELSE COALESCE(seg.seg_ctr, fb.fallback) END AS hist_ctr,
+       COALESCE(pu.pv, 0) > 0 AS has_history
+FROM u LEFT JOIN pu ON pu.experiment_id = u.experiment_id AND pu.user_id = u.user_id
+LEFT JOIN seg ON seg.experiment_id = u.experiment_id AND seg.gender IS NOT DISTINCT FROM u.gender
+  AND seg.age IS NOT DISTINCT FROM u.age AND seg.source IS NOT DISTINCT FROM u.source AND seg.os IS NOT DISTINCT FROM u.os
+  AND seg.city IS NOT DISTINCT FROM u.city AND seg.country IS NOT DISTINCT FROM u.country
+LEFT JOIN fb ON fb.experiment_id = u.experiment_id
+"""
+
+
+POST_STRATIFY_SQL = f"""
+WITH u AS (SELECT * FROM {_UNITS}),
+pop AS (SELECT os AS s, COUNT(*) AS n FROM ({DIM_USERS_SQL}) GROUP BY 1),
+sh AS (SELECT s, n / SUM(n) OVER () AS share FROM pop),
+need AS (SELECT COUNT(*) FILTER (WHERE share > 0) AS k FROM sh),
+m AS (SELECT experiment_id, arm, os AS s, AVG(ctr) AS mc FROM u GROUP BY 1, 2, 3),
+st AS (SELECT experiment_id, arm, SUM(share * mc) AS strat, COUNT(*) FILTER (WHERE share > 0) AS have
+       FROM m JOIN sh ON sh.s IS NOT DISTINCT FROM m.s GROUP BY 1, 2),
+raw AS (SELECT experiment_id, arm, AVG(ctr) AS raw FROM u GROUP BY 1, 2),
+a AS (SELECT raw.experiment_id, raw.arm, raw.raw, CASE WHEN st.have = (SELECT k FROM need) THEN st.strat END AS strat
+      FROM raw LEFT JOIN st USING (experiment_id, arm))
+SELECT experiment_id, MAX(raw) FILTER (WHERE arm = 'control') AS raw_control, MAX(raw) FILTER (WHERE arm = 'test') AS raw_test,
+       MAX(raw) FILTER (WHERE arm = 'test') - MAX(raw) FILTER (WHERE arm = 'control') AS raw_diff,
+       MAX(strat) FILTER (WHERE arm = 'control') AS strat_control, MAX(strat) FILTER (WHERE arm = 'test') AS strat_test,
+       MAX(strat) FILTER (WHERE arm = 'test') - MAX(strat) FILTER (WHERE arm = 'control') AS strat_diff
+FROM a GROUP BY 1
+"""

@@ -219,3 +219,11 @@ SELECT series, day_of_week, FALSE AS excluding_events, CAST(COUNT(*) AS BIGINT)
 UNION ALL
 SELECT series, day_of_week, TRUE, CAST(COUNT(*) AS BIGINT), AVG(value), MEDIAN(value) FROM l WHERE NOT ev GROUP BY 1, 2
 """
+
+SEASONAL_GRID_SQL = f"""
+WITH s AS ({DAILY_SERIES_SQL}),
+l AS (SELECT 'actions' AS series, date, CAST(actions AS DOUBLE) AS value, day_of_week FROM s
+      UNION ALL SELECT 'users', date, CAST(users AS DOUBLE), day_of_week FROM s)
+SELECT series, CAST(FLOOR((date - DATE '2026-01-05') / 7) AS INTEGER) AS block, day_of_week, MEDIAN(value) AS value
+FROM l GROUP BY 1, 2, 3
+"""

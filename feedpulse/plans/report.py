@@ -308,3 +308,54 @@ def daily_app_report(spark: SparkSession, root: str, as_of: dt.date = AS_OF) ->
     retention = report.retention_summary(report.retention_counts(_user_days(t, LOG_START, as_of), as_of))
     mix = report.source_mix(_user_day_sources(t, as_of, as_of), as_of)
     return report.daily_report(wow, retention, mix)
+
+_ACTIVE_DAYS = f"""SELECT DISTINCT user_id, date FROM (
+  SELECT user_id, date FROM ({_FEED_ACTIVE}) UNION ALL SELECT user_id, date FROM ({_MSG_ACTIVE}))"""
+
+PERIOD_OVERLAY_SQL = f"""
+WITH a AS ({_ACTIVE_DAYS}),
+d AS (SELECT CAST(x AS DATE) AS date FROM generate_series(DATE '2026-03-23', DATE '2026-04-05', INTERVAL 1 DAY) t(x)),
+v AS (SELECT d.date, CAST(COUNT(a.user_id) AS BIGINT) AS value FROM d LEFT JOIN a ON a.date = d.date GROUP BY d.date)
+SELECT date, 'current' AS period, value, date IN (DATE '2026-03-30', DATE '2026-04-05') AS is_label
+FROM v WHERE date >= DATE '2026-03-30'
+UNION ALL
+SELECT date + 7, 'previous', value, FALSE FROM v WHERE date <= DATE '2026-03-29'
+"""
+
+RETENTION_SUMMARY_SQL = f"""
+WITH c AS ({RETENTION_COUNTS_SQL}),
+m AS (SELECT cohort_date, SUM(users) FILTER (WHERE lifetime = 0) AS d0,
+             {", ".join(f"COALESCE(SUM(users) FILTER (WHERE lifetime = {k}), 0) / SUM(users) FILTER (WHERE lifetime = 0) AS d{k}" for k in range(1, 8))}
+      FROM c GROUP BY cohort_date),
+s AS (SELECT AVG(d7) AS mean7, MAX(d7) AS best, MIN(d7) AS worst,
+             ARG_MIN(cohort_date, (-d7, cohort_date)) AS best_c, ARG_MIN(cohort_date, (d7, cohort_date)) AS worst_c FROM m)
+SELECT cohort_date, CAST(d0 AS BIGINT) AS day0_users, d1, d2, d3, d4, d5, d6, d7, mean7 AS day7_mean,
+       cohort_date = best_c AS is_best, cohort_date = worst_c AS is_worst, (best - worst) * 100 AS spread_points
+FROM m, s
+"""
+
+
+def _wow_sql() -> str:
+    metrics = {
+        DAILY_ACTIVE_USERS_SQL: ["total_users", "feed_only_users", "messenger_only_users", "both_services_users"],
+        NEW_USERS_SQL: ["new_app_users", "new_feed_users", "new_messenger_users"],
+        DAILY_ACTIVITY_SQL: ["views", "likes", "ctr", "messages"],
+        FEED_PER_USER_SQL: ["avg_posts", "avg_views", "avg_likes", "avg_ctr"],
+        MESSENGER_SUMMARY_SQL: ["senders", "receivers", "messages_per_sender"],
+    }
+    parts = []
+    for sql, cols in metrics.items():
+        for c in cols:
+            parts.append(f"SELECT '{c}' AS metric, date, CAST({c} AS DOUBLE) AS value FROM ({sql})")
+    union = "\nUNION ALL\n".join(parts)
+    return f"""
+WITH l AS ({union})
+SELECT metric, MAX(value) FILTER (WHERE date = DATE '2026-04-05') AS current,
+       MAX(value) FILTER (WHERE date = DATE '2026-03-29') AS previous,
+       (MAX(value) FILTER (WHERE date = DATE '2026-04-05') - MAX(value) FILTER (WHERE date = DATE '2026-03-29'))
+         / NULLIF(MAX(value) FILTER (WHERE date = DATE '2026-03-29'), 0) AS change
+FROM l GROUP BY metric
+"""
+
+
+WEEK_OVER_WEEK_SQL = _wow_sql()

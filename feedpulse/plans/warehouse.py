@@ -241,3 +241,60 @@ SELECT CAST(d AS DATE) AS date, CAST(isodow(d) AS INTEGER) AS day_of_week, dayna
        CAST(year(d) AS INTEGER) AS year, isodow(d) >= 6 AS is_weekend, CAST(weekofyear(d) AS INTEGER) AS week_number
 FROM s, generate_series(s.start, s.start + INTERVAL 729 DAY, INTERVAL 1 DAY) t(d)
 """
+
+_CUBE_DIMS = "gender, age, source, os, city, country"
+
+APP_DAILY_ACTIVITY_SQL = f"""
+WITH f AS (SELECT date, user_id, COUNT(*) FILTER (WHERE action = 'view') AS v,
+                  COUNT(*) FILTER (WHERE action = 'like') AS l FROM ({_FEED_SPAN}) GROUP BY 1, 2),
+m AS (SELECT date, user_id AS uid, 1 AS sent FROM ({_MSG_SPAN}) UNION ALL SELECT date, receiver_id, 0 FROM ({_MSG_SPAN})),
+ma AS (SELECT date, uid AS user_id, SUM(sent) AS s FROM m GROUP BY 1, 2),
+ud AS (SELECT COALESCE(f.date, ma.date) AS date, COALESCE(f.user_id, ma.user_id) AS user_id, COALESCE(v, 0) AS v,
+              COALESCE(l, 0) AS l, COALESCE(s, 0) AS s, f.user_id IS NOT NULL AS is_feed, ma.user_id IS NOT NULL AS is_msg
+       FROM f FULL JOIN ma ON f.date = ma.date AND f.user_id = ma.user_id),
+lt AS (SELECT *, date - MIN(date) OVER (PARTITION BY user_id) AS lifetime FROM ud),
+r AS (SELECT lt.*, d.gender, d.age, d.source, d.os, d.city, d.country FROM lt LEFT JOIN ({DIM_USERS_SQL}) d USING (user_id)),
+x AS (SELECT date, {_CUBE_DIMS}, 1 AS t, CAST(is_feed AND NOT is_msg AS INT) AS fo, CAST(is_msg AND NOT is_feed AS INT) AS mo,
+             CAST(is_feed AND is_msg AS INT) AS b, CAST(is_msg AS INT) AS mu, CAST(lifetime = 0 AS INT) AS n0,
+             CAST(lifetime = 7 AS INT) AS n7d, 0 AS n7a, v, l, s FROM r
+      UNION ALL
+      SELECT date + 7, {_CUBE_DIMS}, 0, 0, 0, 0, 0, 0, 0, 1, 0, 0, 0 FROM r
+      WHERE lifetime = 0 AND date + 7 <= DATE '2026-04-05')
+SELECT date, {_CUBE_DIMS}, CAST(SUM(t) AS BIGINT) AS total_users, CAST(SUM(fo) AS BIGINT) AS feed_only_users,
+       CAST(SUM(mo) AS BIGINT) AS messenger_only_users, CAST(SUM(b) AS BIGINT) AS both_services_users,
+       CAST(SUM(mu) AS BIGINT) AS messenger_users, CAST(SUM(n0) AS BIGINT) AS new_users_lifetime_0,
+       CAST(SUM(n7d) AS BIGINT) AS users_lifetime_7d, CAST(SUM(n7a) AS BIGINT) AS new_users_7_days_ago,
+       CAST(SUM(v) AS BIGINT) AS views, CAST(SUM(l) AS BIGINT) AS likes, CAST(SUM(s) AS BIGINT) AS messages_sent
+FROM x GROUP BY ALL
+"""
+
+FEED_DAILY_ACTIVITY_SQL = f"""
+WITH fd AS ({FACT_DAILY_FEED_SQL}),
+lt AS (SELECT *, date - MIN(date) OVER (PARTITION BY user_id) AS lifetime FROM fd),
+r AS (SELECT lt.*, d.gender, d.age, d.source, d.os, d.city, d.country FROM lt LEFT JOIN ({DIM_USERS_SQL}) d USING (user_id)),
+x AS (SELECT date, {_CUBE_DIMS}, views, likes, posts, avg_view_to_like_seconds AS vl, 1 AS fu,
+             CAST(lifetime = 0 AS INT) AS n0, CAST(lifetime = 7 AS INT) AS n7d, 0 AS n7a FROM r
+      UNION ALL
+      SELECT date + 7, {_CUBE_DIMS}, 0, 0, 0, NULL, 0, 0, 0, 1 FROM r WHERE lifetime = 0 AND date + 7 <= DATE '2026-04-05')
+SELECT date, {_CUBE_DIMS}, CAST(SUM(views) AS BIGINT) AS views, CAST(SUM(likes) AS BIGINT) AS likes,
+       CAST(SUM(posts) AS BIGINT) AS posts, COALESCE(AVG(vl), 0.0) AS avg_view_to_like_seconds,
+       CAST(SUM(fu) AS BIGINT) AS feed_users, CAST(SUM(n0) AS BIGINT) AS feed_new_users_lifetime_0,
+       CAST(SUM(n7d) AS BIGINT) AS feed_users_lifetime_7d, CAST(SUM(n7a) AS BIGINT) AS feed_new_users_7_days_ago
+FROM x GROUP BY ALL
+"""
+
+MESSENGER_DAILY_ACTIVITY_SQL = f"""
+WITH md AS ({FACT_DAILY_MESSENGER_SQL}),
+lt AS (SELECT *, date - MIN(date) OVER (PARTITION BY user_id) AS lifetime FROM md),
+r AS (SELECT lt.*, d.gender, d.age, d.source, d.os, d.city, d.country FROM lt LEFT JOIN ({DIM_USERS_SQL}) d USING (user_id)),
+x AS (SELECT date, {_CUBE_DIMS}, CAST(messages_sent > 0 AS INT) AS ts, CAST(messages_received > 0 AND messages_sent = 0 AS INT) AS tr,
+             CAST(messages_received > 0 AS INT) AS ar, CAST(lifetime = 0 AS INT) AS n0, CAST(lifetime = 7 AS INT) AS n7d,
+             0 AS n7a, messages_sent AS ms, avg_time_between_messages_sent AS gap FROM r
+      UNION ALL
+      SELECT date + 7, {_CUBE_DIMS}, 0, 0, 0, 0, 0, 1, 0, NULL FROM r WHERE lifetime = 0 AND date + 7 <= DATE '2026-04-05')
+SELECT date, {_CUBE_DIMS}, CAST(SUM(ts) AS BIGINT) AS total_senders, CAST(SUM(tr) AS BIGINT) AS total_receivers,
+       CAST(SUM(ar) AS BIGINT) AS all_receivers, CAST(SUM(n0) AS BIGINT) AS new_users_lifetime_0,
+       CAST(SUM(n7d) AS BIGINT) AS users_lifetime_7d, CAST(SUM(n7a) AS BIGINT) AS new_messenger_users_7_days_ago,
+       CAST(SUM(ms) AS BIGINT) AS messages_sent, AVG(gap) AS avg_time_between_messages_sent
+FROM x GROUP BY ALL
+"""

@@ -20,6 +20,14 @@ CASES = [
     (jobs.weekly_flow, jobs.WEEKLY_FLOW_SQL),
     (dashboard.messenger_kpis, dashboard.MESSENGER_KPIS_SQL),
     (dashboard.feed_kpis, dashboard.FEED_KPIS_SQL),
+    (dashboard.app_kpis, dashboard.APP_KPIS_SQL),
+    (dashboard.kpi_breakdown, dashboard.KPI_BREAKDOWN_SQL),
+    (dashboard.kpi_trend, dashboard.KPI_TREND_SQL),
+    (jobs.weekly_lifecycle, jobs.WEEKLY_LIFECYCLE_SQL),
+    (jobs.user_activity_hourly, jobs.USER_ACTIVITY_HOURLY_SQL),
+    (jobs.rolling_retention, jobs.ROLLING_RETENTION_SQL),
+    (jobs.cohort_comparison, jobs.COHORT_COMPARISON_SQL),
+    (jobs.first_day_comparison, jobs.FIRST_DAY_COMPARISON_SQL),
 ]
 
 

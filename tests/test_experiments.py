@@ -16,6 +16,11 @@ CASES = [
     (jobs.arm_moments, jobs.ARM_MOMENTS_SQL),
     (jobs.smoothed_ctr, jobs.SMOOTHED_CTR_SQL),
     (jobs.assign_bucket, jobs.ASSIGN_BUCKET_SQL),
+    (jobs.covariate_balance, jobs.COVARIATE_BALANCE_SQL),
+    (jobs.ctr_histogram, jobs.CTR_HISTOGRAM_SQL),
+    (jobs.quantile_segments, jobs.QUANTILE_SEGMENTS_SQL),
+    (jobs.pre_period_covariate, jobs.PRE_PERIOD_COVARIATE_SQL),
+    (jobs.post_stratify, jobs.POST_STRATIFY_SQL),
 ]
 
 

@@ -14,8 +14,9 @@ from conftest import assert_same
 
 
 @pytest.mark.parametrize("job,sql", [(jobs.daily_series, jobs.DAILY_SERIES_SQL),
-                                     (jobs.weekday_profile, jobs.WEEKDAY_PROFILE_SQL)],
-                         ids=["daily_series", "weekday_profile"])
+                                     (jobs.weekday_profile, jobs.WEEKDAY_PROFILE_SQL),
+                                     (jobs.seasonal_grid, jobs.SEASONAL_GRID_SQL)],
+                         ids=["daily_series", "weekday_profile", "seasonal_grid"])
 def test_matches_reference_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sql, sf001)
 

@@ -16,6 +16,9 @@ CASES = [
     (jobs.messenger_summary, jobs.MESSENGER_SUMMARY_SQL),
     (jobs.dau_by_source, jobs.DAU_BY_SOURCE_SQL),
     (jobs.source_mix, jobs.SOURCE_MIX_SQL),
+    (jobs.period_overlay, jobs.PERIOD_OVERLAY_SQL),
+    (jobs.retention_summary, jobs.RETENTION_SUMMARY_SQL),
+    (jobs.week_over_week, jobs.WEEK_OVER_WEEK_SQL),
 ]
 
 

@@ -21,6 +21,9 @@ CASES = [
     (jobs.dim_users, jobs.DIM_USERS_SQL),
     (jobs.upsert_user_dimension, jobs.UPSERT_USER_DIMENSION_SQL),
     (jobs.dim_dates, jobs.DIM_DATES_SQL),
+    (jobs.app_daily_activity, jobs.APP_DAILY_ACTIVITY_SQL),
+    (jobs.feed_daily_activity, jobs.FEED_DAILY_ACTIVITY_SQL),
+    (jobs.messenger_daily_activity, jobs.MESSENGER_DAILY_ACTIVITY_SQL),
 ]
 
 
