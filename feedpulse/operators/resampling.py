@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BLOCK_UNITS = 4000   # target units per block
-REP_CHUNK = 250      # replicates drawn at once inside a block
+BLOCK_UNITS = 20000        # target units per block
+WEIGHT_CELLS = 5_000_000   # replicate x unit weights held at once inside a block task
 ARM_CODE = {"control": 0, "test": 1, "pool": 2}
 
 
@@ -40,6 +40,11 @@ def with_blocks(units: DataFrame, blocks: int) -> DataFrame:
     return units.withColumn("block", F.pmod(F.xxhash64("user_id"), F.lit(blocks)).cast("int"))
 
 
+def rep_chunk(n_units: int) -> int:
+    """Replicates drawn at once so that a chunk's weight matrix stays bounded."""
+    return max(1, min(1000, WEIGHT_CELLS // max(n_units, 1)))
+
+
 def _sums_schema(stats: list[str]) -> T.StructType:
     return T.StructType([T.StructField("experiment_id", T.LongType()), T.StructField("arm", T.StringType()),
                          T.StructField("rep", T.IntegerType()),
@@ -86,8 +91,9 @@ def _kernel(units: DataFrame, alloc: DataFrame, stats: list[str], reps: int, see
         m = np.asarray(a.alloc.iloc[0], dtype=np.int64)
         rng = np.random.default_rng([seed, exp, ARM_CODE[arm], block + 1])
         sums = np.empty((reps, len(stats)))
-        for lo in range(0, reps, REP_CHUNK):
-            hi = min(reps, lo + REP_CHUNK)
+        step = rep_chunk(n)
+        for lo in range(0, reps, step):
+            hi = min(reps, lo + step)
             if kind == "multinomial":
                 w = rng.multinomial(m[lo:hi], np.full(n, 1.0 / n))
             else:
@@ -162,8 +168,9 @@ def poisson_sums(units: DataFrame, stats: list[str], reps: int, seed: int) -> Da
         x = u[stats].to_numpy(float)
         users = u.user_id.to_numpy(np.int64)
         sums = np.empty((reps, len(stats)))
-        for lo in range(0, reps, REP_CHUNK):
-            hi = min(reps, lo + REP_CHUNK)
+        step = rep_chunk(len(users))
+        for lo in range(0, reps, step):
+            hi = min(reps, lo + step)
             sums[lo:hi] = poisson_weights(seed, exp, users, np.arange(lo, hi)) @ x
         out = pd.DataFrame(sums, columns=[f"s_{s}" for s in stats])
         out.insert(0, "rep", np.arange(reps, dtype=np.int32))
