@@ -311,3 +311,35 @@ SELECT measure, MAX(value) FILTER (WHERE cohort_date = DATE '2026-03-13') AS tar
        CAST(COUNT(value) FILTER (WHERE cohort_date < DATE '2026-03-13' AND dayofweek(cohort_date) = dayofweek(DATE '2026-03-13')) AS BIGINT) AS baseline_cohorts
 FROM l GROUP BY measure
 """
+
+SEGMENT_RETENTION_SQL = f"""
+WITH {_COHORT},
+mem AS (SELECT * FROM c WHERE cohort_date = DATE '2026-03-13'
+        OR (cohort_date < DATE '2026-03-13' AND dayofweek(cohort_date) = dayofweek(DATE '2026-03-13'))),
+fr AS (SELECT f.user_id, mem.cohort_date, f.time, CAST(f.gender AS VARCHAR) AS gender, f.os, f.country, f.city
+       FROM ({_FEED}) f JOIN mem ON mem.user_id = f.user_id AND f.date = mem.cohort_date),
+seg AS (SELECT user_id, cohort_date, FIRST(gender ORDER BY time, gender NULLS FIRST) AS gender,
+               FIRST(os ORDER BY time, os NULLS FIRST) AS os, FIRST(country ORDER BY time, country NULLS FIRST) AS country,
+               FIRST(city ORDER BY time, city NULLS FIRST) AS city FROM fr GROUP BY 1, 2),
+topc AS (SELECT country FROM (SELECT country, COUNT(DISTINCT user_id) AS n FROM feed_actions GROUP BY 1)
+         ORDER BY n DESC, country NULLS FIRST LIMIT 3),
+topy AS (SELECT city FROM (SELECT city, COUNT(DISTINCT user_id) AS n FROM feed_actions GROUP BY 1)
+         ORDER BY n DESC, city NULLS FIRST LIMIT 3),
+act AS (SELECT seg.*, ud.date - seg.cohort_date AS lifetime FROM seg JOIN ud ON ud.user_id = seg.user_id
+        WHERE ud.date - seg.cohort_date BETWEEN 0 AND LEAST(DATE '2026-04-05' - seg.cohort_date, 23)),
+l AS (SELECT cohort_date, lifetime, 'gender' AS dimension, gender AS value FROM act
+      UNION ALL SELECT cohort_date, lifetime, 'os', os FROM act
+      UNION ALL SELECT cohort_date, lifetime, 'country', country FROM act
+                WHERE EXISTS (SELECT 1 FROM topc WHERE topc.country IS NOT DISTINCT FROM act.country)
+      UNION ALL SELECT cohort_date, lifetime, 'city', city FROM act
+                WHERE EXISTS (SELECT 1 FROM topy WHERE topy.city IS NOT DISTINCT FROM act.city)),
+cells AS (SELECT cohort_date, dimension, value, lifetime, COUNT(*) AS active FROM l GROUP BY ALL),
+ret AS (SELECT a.cohort_date, a.dimension, a.value, a.lifetime, a.active / d.active AS r FROM cells a JOIN cells d
+        ON d.cohort_date = a.cohort_date AND d.dimension = a.dimension AND d.value IS NOT DISTINCT FROM a.value
+        AND d.lifetime = 0)
+SELECT dimension, value, CAST(lifetime AS INTEGER) AS lifetime,
+       MAX(r) FILTER (WHERE cohort_date = DATE '2026-03-13') AS target_retention,
+       MEDIAN(r) FILTER (WHERE cohort_date < DATE '2026-03-13') AS baseline_median,
+       CAST(COUNT(r) FILTER (WHERE cohort_date < DATE '2026-03-13') AS BIGINT) AS baseline_cohorts
+FROM ret GROUP BY 1, 2, 3
+"""

@@ -28,6 +28,7 @@ CASES = [
     (jobs.rolling_retention, jobs.ROLLING_RETENTION_SQL),
     (jobs.cohort_comparison, jobs.COHORT_COMPARISON_SQL),
     (jobs.first_day_comparison, jobs.FIRST_DAY_COMPARISON_SQL),
+    (jobs.segment_retention, jobs.SEGMENT_RETENTION_SQL),
 ]
 
 

@@ -38,6 +38,7 @@ def test_bucket_examples(spark):
 
 
 def _units(spark):
+    """The hand-worked units: made up for the test."""
     rows = [(1, "control", 1, 1, 10), (1, "control", 2, 3, 10), (1, "control", 3, 4, 20),
             (1, "test", 4, 3, 10), (1, "test", 5, 4, 10), (1, "test", 6, 7, 20)]
     df = spark.createDataFrame(rows, "experiment_id long, arm string, user_id long, likes long, views long")

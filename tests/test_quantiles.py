@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from feedpulse.operators.quantiles import exact_median, exact_quantiles, value_counts
 

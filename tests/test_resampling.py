@@ -3,7 +3,6 @@
 import itertools
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from feedpulse.operators import resampled_tests as rt
@@ -12,6 +11,7 @@ from feedpulse.plans import resampling as jobs
 
 
 def _units(spark, rng, n_c=40, n_t=50, shift=0.0):
+    """Experiment units made up for a test, with an optional CTR shift in the test arm."""
     rows = []
     uid = 0
     for arm, n in (("control", n_c), ("test", n_t)):

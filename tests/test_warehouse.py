@@ -33,6 +33,7 @@ def test_matches_reference_sql(spark, sf001, job, sql):
 
 
 def _feed(spark, rows):
+    """Feed rows made up for a test: (user, post, action, time) with a fixed profile."""
     return spark.createDataFrame([
         (u, p, a, dt.datetime.fromisoformat(t), 1, 30, "iOS", "ads", "X", "Y", 1) for u, p, a, t in rows
     ], FEED_SCHEMA)
@@ -51,6 +52,7 @@ def test_view_to_like_weighted_by_post_rows(spark):
 
 
 def test_like_before_view_is_not_kept(spark):
+    # Made-up rows for the test; ' view' is a deliberately malformed action.
     feed = _feed(spark, [(1, 1, "like", "2026-01-05 10:00:00"), (1, 1, "view", "2026-01-05 10:00:10"),
                          (1, 2, " view", "2026-01-05 10:00:10")])
     row = wh.fact_daily_feed(feed_events(feed)).collect()[0]
