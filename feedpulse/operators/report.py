@@ -17,11 +17,20 @@ from feedpulse.functions.columns import date_spine, safe_ratio, week_status
 DAU_COLUMNS = ("total_users", "feed_only_users", "messenger_only_users", "both_services_users")
 
 
-def _fill(spark: SparkSession, daily: DataFrame, start: dt.date, end: dt.date,
-          columns: dict[str, str]) -> DataFrame:
-    """Left-join ``daily`` to the date spine and fill ``columns`` with zeros of their type."""
-    spine = date_spine(spark, start, end)
-    out = spine.join(daily, "date", "left")
+def complete_dates(spark: SparkSession, daily: DataFrame, start: dt.date, end: dt.date,
+                   columns: dict[str, str], by: tuple[str, ...] = ()) -> DataFrame:
+    """Add the dates missing from ``daily`` (per ``by`` key when given) and fill
+    ``columns`` with zeros of their type.
+
+    Without keys the spine is the date range; with keys, every key seen in
+    ``daily`` generates its own dates, so no cross join is needed.
+    """
+    if by:
+        grid = daily.select(*by).distinct().select(
+            *by, F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date"))
+        out = grid.join(daily, [*by, "date"], "left")
+    else:
+        out = date_spine(spark, start, end).join(daily, "date", "left")
     fills = [F.coalesce(F.col(c), F.lit(0).cast(t)).alias(c) for c, t in columns.items()]
     keep = [c for c in out.columns if c not in columns]
     return out.select(*keep, *fills)
@@ -40,7 +49,7 @@ def dau(spark: SparkSession, ud: DataFrame, as_of: dt.date, days: int = 14,
         with_status: bool = True) -> DataFrame:
     start = as_of - dt.timedelta(days=days - 1)
     daily = dau_counts(ud.where(F.col("date").between(start, as_of)))
-    out = _fill(spark, daily, start, as_of, {c: "bigint" for c in DAU_COLUMNS})
+    out = complete_dates(spark, daily, start, as_of, {c: "bigint" for c in DAU_COLUMNS})
     out = out.select("date", *DAU_COLUMNS)
     if with_status:
         out = out.withColumn("week_status", week_status("date", as_of))
@@ -79,7 +88,7 @@ def new_users(spark: SparkSession, ud_all: DataFrame, as_of: dt.date, days: int
         F.sum("both_first").cast("bigint").alias("both_first_time_users")))
     cols = ["new_app_users", "new_feed_users", "new_messenger_users", "both_first_users",
             "both_first_time_users"]
-    out = _fill(spark, daily, start, as_of, {c: "bigint" for c in cols})
+    out = complete_dates(spark, daily, start, as_of, {c: "bigint" for c in cols})
     return out.select("date", *cols).withColumn("week_status", week_status("date", as_of))
 
 
@@ -88,7 +97,7 @@ def daily_activity(spark: SparkSession, ud: DataFrame, as_of: dt.date, days: int
     daily = ud.where(F.col("date").between(start, as_of)).groupBy("date").agg(
         F.sum("views").alias("views"), F.sum("likes").alias("likes"),
         F.sum("messages").alias("messages"))
-    out = _fill(spark, daily, start, as_of, {"views": "bigint", "likes": "bigint", "messages": "bigint"})
+    out = complete_dates(spark, daily, start, as_of, {"views": "bigint", "likes": "bigint", "messages": "bigint"})
     return out.select(
         "date", "views", "likes", safe_ratio("likes", "views", 0.0).alias("ctr"), "messages",
         week_status("date", as_of).alias("week_status"))
@@ -135,7 +144,7 @@ def feed_per_user(spark: SparkSession, feed_ev: DataFrame, as_of: dt.date, days:
         F.avg("likes").alias("avg_likes"),
         F.avg(safe_ratio("likes", "views", 0.0)).alias("avg_ctr"))
     cols = {"avg_posts": "double", "avg_views": "double", "avg_likes": "double", "avg_ctr": "double"}
-    out = _fill(spark, daily, start, as_of, cols)
+    out = complete_dates(spark, daily, start, as_of, cols)
     return out.select("date", *cols).withColumn("week_status", week_status("date", as_of))
 
 
@@ -145,7 +154,7 @@ def messenger_summary(spark: SparkSession, msg_ev: DataFrame, as_of: dt.date, da
         F.count_distinct("user_id").alias("senders"),
         F.count_distinct("receiver_id").alias("receivers"),
         F.count("*").alias("messages"))
-    out = _fill(spark, daily, start, as_of, {"senders": "bigint", "receivers": "bigint", "messages": "bigint"})
+    out = complete_dates(spark, daily, start, as_of, {"senders": "bigint", "receivers": "bigint", "messages": "bigint"})
     return out.select(
         "date", "senders", "receivers", "messages",
         safe_ratio("senders", "receivers", 0.0).alias("sender_to_receiver_ratio"),

@@ -17,6 +17,7 @@ from feedpulse.plans.defaults import AS_OF, LOG_START
 from feedpulse.session import apply_job_conf, run_dir
 from feedpulse.sources import Tables
 from feedpulse.sources.logs import feed_events, sent_messages
+from feedpulse.sources.sinks import export_csv
 
 
 def _user_days(t: Tables, start: dt.date | None, end: dt.date) -> DataFrame:
@@ -146,10 +147,7 @@ def export_dau_csv(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
     as_of = as_date(as_of)
     t = Tables(spark, root)
     daily = report.dau(spark, _user_days(t, as_of - dt.timedelta(days=13), as_of), as_of, with_status=False)
-    out_dir = out_dir or run_dir(spark, "dau_csv")
-    (daily.orderBy("date").coalesce(1).write.mode("overwrite")
-     .option("header", True).option("encoding", "UTF-8").csv(out_dir))
-    return (spark.read.schema(daily.schema).option("header", True).csv(out_dir).orderBy("date"))
+    return export_csv(daily, out_dir or run_dir(spark, "dau_csv"), order_by=("date",))
 
 
 # Reference SQL (DuckDB) for the report sections at the default as_of, over

@@ -72,3 +72,15 @@ def copy_table(df: DataFrame, path: str, partition_by: str, sort_by: Sequence[st
     if bad:
         raise RuntimeError(f"copy to {path} lost or duplicated rows: {bad}")
     return written.select(F.col(partition_by), F.col("rows").cast("bigint"))
+
+
+def export_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as one UTF-8 CSV file with a header, ordered by ``order_by``.
+
+    Meant for report-sized results (an attachment): the rows pass through one
+    task to make a single file. Returns the rows read back under ``df``'s schema.
+    """
+    out = df.orderBy(*order_by) if order_by else df
+    (out.coalesce(1).write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path))
+    back = df.sparkSession.read.schema(df.schema).option("header", True).csv(path)
+    return back.orderBy(*order_by) if order_by else back
