@@ -195,15 +195,31 @@ def _cube(user_rows: DataFrame, dims: DataFrame, as_of: dt.date, measures: dict[
 
 
 def app_daily_activity(feed_ev: DataFrame, msg_ev: DataFrame, dims: DataFrame, as_of: dt.date) -> DataFrame:
+    """App cube from valid events: each message counts for its sender and receiver."""
     sender = msg_ev.select("date", "user_id", F.lit(1).alias("sent"))
     receiver = msg_ev.select("date", F.col("receiver_id").alias("user_id"), F.lit(0).alias("sent"))
     f = feed_ev.select("date", "user_id", (F.col("action") == "view").cast("long").alias("v"),
-                       (F.col("action") == "like").cast("long").alias("l"), F.lit(0).alias("s"),
+                       (F.col("action") == "like").cast("long").alias("l"), F.lit(0).cast("long").alias("s"),
                        F.lit(1).alias("fr"), F.lit(0).alias("mr"))
     m = sender.unionByName(receiver).select(
         "date", "user_id", F.lit(0).cast("long").alias("v"), F.lit(0).cast("long").alias("l"),
-        F.col("sent").alias("s"), F.lit(0).alias("fr"), F.lit(1).alias("mr"))
-    ud = f.unionByName(m).groupBy("date", "user_id").agg(
+        F.col("sent").cast("long").alias("s"), F.lit(0).alias("fr"), F.lit(1).alias("mr"))
+    return _app_cube(f.unionByName(m), dims, as_of)
+
+
+def app_daily_activity_from_facts(feed_facts: DataFrame, msg_facts: DataFrame, dims: DataFrame,
+                                  as_of: dt.date) -> DataFrame:
+    """The same app cube from stored daily facts (one row per date and user in each)."""
+    f = feed_facts.select("date", "user_id", F.col("views").cast("long").alias("v"),
+                          F.col("likes").cast("long").alias("l"), F.lit(0).cast("long").alias("s"),
+                          F.lit(1).alias("fr"), F.lit(0).alias("mr"))
+    m = msg_facts.select("date", "user_id", F.lit(0).cast("long").alias("v"), F.lit(0).cast("long").alias("l"),
+                         F.col("messages_sent").cast("long").alias("s"), F.lit(0).alias("fr"), F.lit(1).alias("mr"))
+    return _app_cube(f.unionByName(m), dims, as_of)
+
+
+def _app_cube(rows: DataFrame, dims: DataFrame, as_of: dt.date) -> DataFrame:
+    ud = rows.groupBy("date", "user_id").agg(
         F.sum("v").alias("views"), F.sum("l").alias("likes"), F.sum("s").cast("long").alias("messages_sent"),
         (F.sum("fr") > 0).alias("is_feed"), (F.sum("mr") > 0).alias("is_messenger"))
     lt = F.col("lifetime")

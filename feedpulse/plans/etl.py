@@ -163,6 +163,43 @@ def warehouse_backfill(spark: SparkSession, root: str, start: dt.date = LOG_STAR
     return facts.unionByName(dim_rows)
 
 
+CUBE_TABLES = ("app_daily_activity", "feed_daily_activity", "messenger_daily_activity")
+
+
+def refresh_warehouse(spark: SparkSession, root: str, start: dt.date = LOG_START, end: dt.date = LOG_END,
+                      warehouse_dir: str | None = None, chunk_days: int = 14) -> DataFrame:
+    """Backfill the facts and the user dimension, then rebuild the three activity
+    cubes from the stored facts and the new dimension snapshot.
+
+    Cubes use each user's latest profile, so a profile change rewrites their
+    history; they are rebuilt whole from the facts rather than appended.
+    Returns (table_name, date, rows) for the facts, the dimension and the cubes.
+    """
+    apply_job_conf(spark)
+    start, end = as_date(start), as_date(end)
+    base = warehouse_dir or run_dir(spark, "warehouse")
+    loaded = warehouse_backfill(spark, root, start, end, warehouse_dir=base, chunk_days=chunk_days)
+    in_range = F.col("date").between(start, end)
+    feed_facts = read_back(spark, f"{base}/fact_daily_feed").where(in_range)
+    msg_facts = read_back(spark, f"{base}/fact_daily_messenger").where(in_range)
+    dims = read_back(spark, f"{base}/dim_users/snapshot={end + dt.timedelta(days=1)}")
+    cubes = {
+        "app_daily_activity": wh.app_daily_activity_from_facts(feed_facts, msg_facts, dims, end),
+        "feed_daily_activity": wh.feed_daily_activity(feed_facts, dims, end),
+        "messenger_daily_activity": wh.messenger_daily_activity(msg_facts, dims, end),
+    }
+    parts = [loaded]
+    for name, cube in cubes.items():
+        write_table(cube, f"{base}/{name}", partition_by=("date",))
+        back = read_back(spark, f"{base}/{name}").where(in_range)
+        parts.append(back.groupBy("date").agg(F.count("*").alias("rows")).select(
+            F.lit(name).alias("table_name"), "date", "rows"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 # Reference SQL (DuckDB) at the default parameters.
 READ_LOGS_TYPED_SQL = """
 SELECT 'feed' AS kind, user_id, post_id, action, CAST(NULL AS BIGINT) AS receiver_id, time, gender, age, os, source,

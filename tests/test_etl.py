@@ -83,3 +83,21 @@ def test_backfill_resumes_to_full_result(spark, sf001, tmp_path):
     posts = spark.read.parquet(f"{full_dir}/fact_daily_posts")
     direct = wh_jobs.fact_daily_posts(spark, sf001, start, end)
     assert rows_of(posts) == rows_of(direct.select(*posts.columns))
+
+
+def test_refresh_rebuilds_cubes_from_stored_facts(spark, sf001, tmp_path):
+    from feedpulse.operators import warehouse as wh
+    from feedpulse.sources import Tables
+    from feedpulse.sources.logs import feed_events, sent_messages
+
+    start, end = dt.date(2026, 3, 1), dt.date(2026, 3, 14)
+    base = str(tmp_path / "wh")
+    rows = etl.refresh_warehouse(spark, sf001, start, end, warehouse_dir=base, chunk_days=7)
+    names = {r.table_name for r in rows.select("table_name").distinct().collect()}
+    assert names == set(etl.FACT_TABLES) | set(etl.CUBE_TABLES) | {"dim_users"}
+    t = Tables(spark, sf001)
+    feed_ev, msg_ev = feed_events(t.feed, start, end), sent_messages(t.messages, start, end)
+    dims = spark.read.parquet(f"{base}/dim_users/snapshot={end + dt.timedelta(days=1)}")
+    direct = wh.app_daily_activity(feed_ev, msg_ev, dims, end)
+    stored = spark.read.parquet(f"{base}/app_daily_activity")
+    assert rows_of(stored.select(*direct.columns)) == rows_of(direct)
