@@ -97,3 +97,56 @@ def test_power_and_intervals_on_tables(spark, sf001):
     assert len(pw) == 3 and all(0 <= r.power <= 1 and r.sd_effect >= 0 for r in pw)
     pb = jobs.poisson_bootstrap(spark, sf001, reps=500).collect()
     assert all(r.ci_low <= r.ci_high for r in pb)
+
+
+def _numpy_bca(c, t, reps, rng, level=0.95):
+    """BCa interval of mean(t) - mean(c) by brute force, with jackknife acceleration per sample."""
+    from feedpulse.functions.distributions import norm_cdf, norm_ppf
+    obs = t.mean() - c.mean()
+    stats = np.array([t[rng.integers(0, len(t), len(t))].mean() - c[rng.integers(0, len(c), len(c))].mean()
+                      for _ in range(reps)])
+    z0 = float(norm_ppf(((stats < obs).sum() + (stats <= obs).sum()) / (2 * reps)))
+    nums, dens = 0.0, 0.0
+    for sample, sign in ((t, 1.0), (c, -1.0)):
+        n = len(sample)
+        loo = (sample.sum() - sample) / (n - 1)
+        u = (n - 1) * (loo.mean() - loo) * sign
+        nums += (u ** 3).sum() / n ** 3
+        dens += (u ** 2).sum() / n ** 2
+    a = nums / (6 * dens ** 1.5)
+    za = float(norm_ppf((1 - level) / 2))
+    lo = float(norm_cdf(z0 + (z0 + za) / (1 - a * (z0 + za))))
+    hi = float(norm_cdf(z0 + (z0 - za) / (1 - a * (z0 - za))))
+    return obs, np.quantile(stats, lo), np.quantile(stats, hi)
+
+
+def test_bca_matches_numpy_reference(spark):
+    rng = np.random.default_rng(21)
+    units = _units(spark, rng, 80, 90, shift=0.05)
+    pdf = units.toPandas()
+    c = pdf[pdf.arm == "control"].ctr.to_numpy()
+    t = pdf[pdf.arm == "test"].ctr.to_numpy()
+    obs, lo, hi = _numpy_bca(c, t, 6000, np.random.default_rng(5))
+    got = rt.bootstrap_mean_diff(units, reps=6000, seed=9).first()
+    width = hi - lo
+    assert abs(got.diff - obs) < 1e-12
+    assert abs(got.ci_low - lo) < 0.1 * width and abs(got.ci_high - hi) < 0.1 * width
+
+
+def test_aa_rate_near_alpha_on_null_data(spark):
+    rng = np.random.default_rng(33)
+    units = _units(spark, rng, 300, 300)
+    row = rt.aa_calibration(units, reps=3000, seed=2).first()
+    assert abs(row.false_positive_rate - 0.05) < 0.02
+    assert abs(row.mean_p - 0.5) < 0.05
+
+
+def test_power_grows_with_the_planted_effect(spark):
+    rng = np.random.default_rng(44)
+    units = _units(spark, rng, 200, 200)
+    effects = spark.createDataFrame([(1, 0.0)], "experiment_id long, effect double")
+    null = rt.bootstrap_power(units, effects, reps=1500, seed=3).first()
+    big = rt.bootstrap_power(units, spark.createDataFrame([(1, 0.2)], "experiment_id long, effect double"),
+                             reps=1500, seed=3).first()
+    assert null.power < 0.5 and big.power > 0.95
+    assert big.mean_effect > null.mean_effect and null.control_users == 200
