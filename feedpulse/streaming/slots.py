@@ -33,10 +33,14 @@ SLOT_SCHEMA = ("slot_start timestamp_ntz, users_feed bigint, users_messenger big
 
 
 def log_streams(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Both logs as file streams under their declared schemas."""
-    feed = (spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", "feed_actions.parquet")
+    """Both logs as file streams under their declared schemas.
+
+    New files landing in ``root`` as ``feed_actions*.parquet`` and
+    ``message_actions*.parquet`` are picked up by later micro-batches.
+    """
+    feed = (spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", "feed_actions*.parquet")
             .option("maxFilesPerTrigger", 1).parquet(root))
-    msgs = (spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", "message_actions.parquet")
+    msgs = (spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", "message_actions*.parquet")
             .option("maxFilesPerTrigger", 1).parquet(root))
     return feed, msgs
 

@@ -27,3 +27,30 @@ def test_stream_alerts_once_per_metric_and_slot(spark, sf0001, tmp_path):
     assert alerts.where(~F.col("status").isin("above", "below")).count() == 0
     again = streams.stream_alerts(spark, sf0001, out_dir=out)
     assert again.count() == n
+
+
+def test_late_rows_in_a_later_file_count_once(spark, sf0001, tmp_path):
+    import pyarrow.parquet as pq
+
+    from feedpulse.streaming.slots import SLOT_SCHEMA, run_slot_stream
+
+    # Made-up arrival order for the test: every third feed row arrives in a
+    # second file, after the stream already filled the slots those rows belong to.
+    feed = pq.read_table(f"{sf0001}/feed_actions.parquet")
+    msgs = pq.read_table(f"{sf0001}/message_actions.parquet")
+    late = [i for i in range(feed.num_rows) if i % 3 == 0]
+    early = [i for i in range(feed.num_rows) if i % 3 != 0]
+    live = tmp_path / "landing"
+    live.mkdir()
+    pq.write_table(feed.take(early), live / "feed_actions.parquet")
+    pq.write_table(msgs, live / "message_actions.parquet")
+    out = str(tmp_path / "out")
+    run_slot_stream(spark, str(live), out).awaitTermination()
+    first = spark.read.schema(SLOT_SCHEMA).parquet(f"{out}/slots").count()
+    pq.write_table(feed.take(late), live / "feed_actions-0002.parquet")
+    run_slot_stream(spark, str(live), out).awaitTermination()
+    streamed = spark.read.schema(SLOT_SCHEMA).parquet(f"{out}/slots").drop("date")
+    batch = alert_jobs.slot_metrics(spark, sf0001).where(
+        (F.col("users_feed") + F.col("users_messenger") + F.col("views") + F.col("likes") + F.col("messages")) > 0)
+    assert first > 0
+    assert rows_of(streamed) == rows_of(batch.select(*streamed.columns))
