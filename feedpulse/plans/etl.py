@@ -110,7 +110,7 @@ def daily_warehouse_load(spark: SparkSession, root: str, day: dt.date = AS_OF,
         write_table(df, f"{base}/{name}", partition_by=("date",))
     version = day + dt.timedelta(days=1)
     dim = wh.upsert_latest(t.snapshots, wh.dim_users(feed_ev, msg_ev, day))
-    write_table(dim, f"{base}/dim_users/snapshot={version}")
+    write_table(dim.withColumn("snapshot", F.lit(version)), f"{base}/dim_users", partition_by=("snapshot",))
     dim_rows = read_back(spark, f"{base}/dim_users/snapshot={version}").agg(F.count("*").alias("rows")).select(
         F.lit("dim_users").alias("table_name"), F.lit(day).alias("date"), "rows")
     return _counts(spark, base, [day]).unionByName(dim_rows)
@@ -153,10 +153,10 @@ def warehouse_backfill(spark: SparkSession, root: str, start: dt.date = LOG_STAR
         for name, df in _facts(f_chunk, m_chunk).items():
             write_table(df, f"{base}/{name}", partition_by=("date",))
         counts = _counts(spark, base, chunk)
-        write_table(counts, f"{progress}/chunk={lo.isoformat()}")
+        write_table(counts.withColumn("chunk", F.lit(lo)), progress, partition_by=("chunk",))
     dim = wh.upsert_latest(t.snapshots, wh.dim_users(feed_ev, msg_ev, end))
     version = end + dt.timedelta(days=1)
-    write_table(dim, f"{base}/dim_users/snapshot={version}")
+    write_table(dim.withColumn("snapshot", F.lit(version)), f"{base}/dim_users", partition_by=("snapshot",))
     dim_rows = read_back(spark, f"{base}/dim_users/snapshot={version}").agg(F.count("*").alias("rows")).select(
         F.lit("dim_users").alias("table_name"), F.lit(end).alias("date"), "rows")
     facts = read_back(spark, progress).select("table_name", "date", "rows").where(F.col("date").between(start, end))

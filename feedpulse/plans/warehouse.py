@@ -18,7 +18,7 @@ from feedpulse.plans.defaults import AS_OF, LOG_END, LOG_START
 from feedpulse.session import apply_job_conf, run_dir
 from feedpulse.sources import Tables
 from feedpulse.sources.logs import feed_events, sent_messages
-from feedpulse.sources.sinks import write_and_read
+from feedpulse.sources.sinks import read_back, write_and_read, write_table
 
 
 def _written(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None,
@@ -85,7 +85,9 @@ def upsert_user_dimension(spark: SparkSession, root: str, as_of: dt.date = AS_OF
     t = Tables(spark, root)
     merged = wh.upsert_latest(t.snapshots, _dims(t, as_of))
     path = out_dir or run_dir(spark, "dim_users")
-    return write_and_read(merged, f"{path}/snapshot-{as_of + dt.timedelta(days=1)}")
+    version = as_of + dt.timedelta(days=1)
+    write_table(merged.withColumn("snapshot", F.lit(version)), path, partition_by=("snapshot",))
+    return read_back(spark, f"{path}/snapshot={version}").select(*merged.columns)
 
 
 def earliest_event_date(t: Tables) -> dt.date | None:

@@ -2,7 +2,9 @@
 
 Overwriting only the partitions present in the written DataFrame makes a
 rerun of a day (or of a chunk of days) replace exactly what it wrote before,
-so retried loads never duplicate facts.
+so retried loads never duplicate facts. Nothing else is ever removed: an
+unpartitioned output refuses to write over an existing path, so such outputs
+go to a new folder per run.
 """
 
 from __future__ import annotations
@@ -14,9 +16,10 @@ from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                sort_by: Sequence[str] = (), mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet; with ``partition_by`` only the touched partitions
-    are replaced. Rows are sorted within each written file by ``sort_by``."""
+                sort_by: Sequence[str] = ()) -> None:
+    """Write ``df`` as Parquet. With ``partition_by`` only the partitions present in
+    ``df`` are replaced; without it the path must not exist yet. Rows are sorted
+    within each written file by ``sort_by``."""
     spark = df.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     out = df
@@ -27,7 +30,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
         out = out.hint("rebalance", *partition_by)
     if sort_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)
-    writer = out.write.mode(mode)
+    writer = out.write.mode("overwrite" if partition_by else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -78,9 +81,10 @@ def export_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> DataFr
     """Write ``df`` as one UTF-8 CSV file with a header, ordered by ``order_by``.
 
     Meant for report-sized results (an attachment): the rows pass through one
-    task to make a single file. Returns the rows read back under ``df``'s schema.
+    task to make a single file. ``path`` must not exist yet. Returns the rows
+    read back under ``df``'s schema.
     """
     out = df.orderBy(*order_by) if order_by else df
-    (out.coalesce(1).write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path))
+    (out.coalesce(1).write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").csv(path))
     back = df.sparkSession.read.schema(df.schema).option("header", True).csv(path)
     return back.orderBy(*order_by) if order_by else back

@@ -77,11 +77,14 @@ class SlotTableWriter:
         spark = batch.sparkSession
         parts = batch.groupBy("slot_start", "kind", "user_id").agg(
             F.sum("views").alias("views"), F.sum("likes").alias("likes"), F.sum("messages").alias("messages"))
-        parts = parts.withColumn("date", F.to_date("slot_start"))
-        write_table(parts, f"{self.out}/parts/batch_id={batch_id}", partition_by=("date",))
+        parts = parts.withColumn("date", F.to_date("slot_start")).withColumn("batch_id", F.lit(batch_id))
+        write_table(parts, f"{self.out}/parts", partition_by=("batch_id", "date"))
         # Dates touched by this batch: one row per date, bounded by the batch's span.
-        touched = [r.date for r in read_back(spark, f"{self.out}/parts/batch_id={batch_id}")
-                   .select("date").distinct().collect()]
+        try:
+            touched = [r.date for r in read_back(spark, f"{self.out}/parts")
+                       .where(F.col("batch_id") == batch_id).select("date").distinct().collect()]
+        except AnalysisException:
+            touched = []
         if not touched:
             return
         all_parts = read_back(spark, f"{self.out}/parts").where(F.col("date").isin(touched))
@@ -131,8 +134,9 @@ class SlotTableWriter:
             "status", anomaly.status(F.col("value"), F.col("lower_bound"), F.col("upper_bound")))
         alerts = out.where(F.col("status").isin("above", "below")).select(
             "metric", "slot_start", "value", "lower_bound", "upper_bound", "status")
-        write_table(alerts, f"{self.out}/alerts/batch_id={batch_id}")
-        write_table(checked_now, f"{self.out}/checked/batch_id={batch_id}")
+        write_table(alerts.withColumn("batch_id", F.lit(batch_id)), f"{self.out}/alerts", partition_by=("batch_id",))
+        write_table(checked_now.withColumn("batch_id", F.lit(batch_id)), f"{self.out}/checked",
+                    partition_by=("batch_id",))
 
 
 def run_slot_stream(spark: SparkSession, root: str, out_dir: str, rules: list | None = None,
