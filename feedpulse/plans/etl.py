@@ -227,3 +227,117 @@ SELECT 'feed' AS log, CAST(time AS DATE) AS date, CAST(COUNT(*) AS BIGINT) AS ro
 UNION ALL
 SELECT 'message', CAST(time AS DATE), CAST(COUNT(*) AS BIGINT) FROM message_actions GROUP BY 2
 """
+
+
+# Reference SQL (DuckDB) of the feed log profile: one SELECT per column.
+PROFILE_FEED_LOG_SQL = """
+SELECT 'user_id' AS column_name, CAST(COUNT(user_id) AS BIGINT) AS non_null,
+       CAST(COUNT(*) - COUNT(user_id) AS BIGINT) AS nulls, CAST(COUNT(DISTINCT user_id) AS BIGINT) AS distinct_values,
+       CAST(MIN(user_id) AS VARCHAR) AS min_value, CAST(MAX(user_id) AS VARCHAR) AS max_value,
+       (SELECT CAST(v AS VARCHAR) FROM (SELECT user_id AS v, COUNT(*) AS n FROM feed_actions WHERE user_id IS NOT NULL GROUP BY 1 ORDER BY n DESC, v LIMIT 1)) AS top_value,
+       CAST(COALESCE((SELECT n FROM (SELECT user_id AS v, COUNT(*) AS n FROM feed_actions WHERE user_id IS NOT NULL GROUP BY 1 ORDER BY n DESC, v LIMIT 1)), 0) AS BIGINT) AS top_count,
+       AVG(user_id) AS mean, STDDEV_SAMP(user_id) AS std, CAST(COUNT(*) FILTER (WHERE user_id = 0) AS BIGINT) AS zeros, CAST(COUNT(*) FILTER (WHERE user_id < 0) AS BIGINT) AS negatives, quantile_cont(user_id, 0.25) AS q25, quantile_cont(user_id, 0.5) AS q50, quantile_cont(user_id, 0.75) AS q75,
+       (SELECT CAST(COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM feed_actions)) AS BIGINT)
+        FROM feed_actions) AS duplicate_rows
+FROM feed_actions
+UNION ALL
+SELECT 'post_id' AS column_name, CAST(COUNT(post_id) AS BIGINT) AS non_null,
+       CAST(COUNT(*) - COUNT(post_id) AS BIGINT) AS nulls, CAST(COUNT(DISTINCT post_id) AS BIGINT) AS distinct_values,
+       CAST(MIN(post_id) AS VARCHAR) AS min_value, CAST(MAX(post_id) AS VARCHAR) AS max_value,
+       (SELECT CAST(v AS VARCHAR) FROM (SELECT post_id AS v, COUNT(*) AS n FROM feed_actions WHERE post_id IS NOT NULL GROUP BY 1 ORDER BY n DESC, v LIMIT 1)) AS top_value,
+       CAST(COALESCE((SELECT n FROM (SELECT post_id AS v, COUNT(*) AS n FROM feed_actions WHERE post_id IS NOT NULL GROUP BY 1 ORDER BY n DESC, v LIMIT 1)), 0) AS BIGINT) AS top_count,
+       AVG(post_id) AS mean, STDDEV_SAMP(post_id) AS std, CAST(COUNT(*) FILTER (WHERE post_id = 0) AS BIGINT) AS zeros, CAST(COUNT(*) FILTER (WHERE post_id < 0) AS BIGINT) AS negatives, quantile_cont(post_id, 0.25) AS q25, quantile_cont(post_id, 0.5) AS q50, quantile_cont(post_id, 0.75) AS q75,
+       (SELECT CAST(COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM feed_actions)) AS BIGINT)
+        FROM feed_actions) AS duplicate_rows
+FROM feed_actions
+UNION ALL
+SELECT 'action' AS column_name, CAST(COUNT(action) AS BIGINT) AS non_null,
+       CAST(COUNT(*) - COUNT(action) AS BIGINT) AS nulls, CAST(COUNT(DISTINCT action) AS BIGINT) AS distinct_values,
+       CAST(MIN(action) AS VARCHAR) AS min_value, CAST(MAX(action) AS VARCHAR) AS max_value,
+       (SELECT CAST(v AS VARCHAR) FROM (SELECT action AS v, COUNT(*) AS n FROM feed_actions WHERE action IS NOT NULL GROUP BY 1 ORDER BY n DESC, v LIMIT 1)) AS top_value,
+       CAST(COALESCE((SELECT n FROM (SELECT action AS v, COUNT(*) AS n FROM feed_actions WHERE action IS NOT NULL GROUP BY 1 ORDER BY n DESC, v LIMIT 1)), 0) AS BIGINT) AS top_count,
+       CAST(NULL AS DOUBLE) AS mean, CAST(NULL AS DOUBLE) AS std, CAST(NULL AS BIGINT) AS zeros, CAST(NULL AS BIGINT) AS negatives, CAST(NULL AS DOUBLE) AS q25, CAST(NULL AS DOUBLE) AS q50, CAST(NULL AS DOUBLE) AS q75,
+       (SELECT CAST(COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM feed_actions)) AS BIGINT)
+        FROM feed_actions) AS duplicate_rows
+FROM feed_actions
+UNION ALL
+SELECT 'time' AS column_name, CAST(COUNT(time) AS BIGINT) AS non_null,
+       CAST(COUNT(*) - COUNT(time) AS BIGINT) AS nulls, CAST(COUNT(DISTINCT time) AS BIGINT) AS distinct_values,
+       strftime(MIN(time), '%Y-%m-%d %H:%M:%S') AS min_value, strftime(MAX(time), '%Y-%m-%d %H:%M:%S') AS max_value,
+       (SELECT strftime(v, '%Y-%m-%d %H:%M:%S') FROM (SELECT time AS v, COUNT(*) AS n FROM feed_actions WHERE time IS NOT NULL GROUP BY 1 ORDER BY n DESC, v LIMIT 1)) AS top_value,
+       CAST(COALESCE((SELECT n FROM (SELECT time AS v, COUNT(*) AS n FROM feed_actions WHERE time IS NOT NULL GROUP BY 1 ORDER BY n DESC, v LIMIT 1)), 0) AS BIGINT) AS top_count,
+       CAST(NULL AS DOUBLE) AS mean, CAST(NULL AS DOUBLE) AS std, CAST(NULL AS BIGINT) AS zeros, CAST(NULL AS BIGINT) AS negatives, CAST(NULL AS DOUBLE) AS q25, CAST(NULL AS DOUBLE) AS q50, CAST(NULL AS DOUBLE) AS q75,
+       (SELECT CAST(COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM feed_actions)) AS BIGINT)
+        FROM feed_actions) AS duplicate_rows
+FROM feed_actions
+UNION ALL
+SELECT 'gender' AS column_name, CAST(COUNT(gender) AS BIGINT) AS non_null,
+       CAST(COUNT(*) - COUNT(gender) AS BIGINT) AS nulls, CAST(COUNT(DISTINCT gender) AS BIGINT) AS distinct_values,
+       CAST(MIN(gender) AS VARCHAR) AS min_value, CAST(MAX(gender) AS VARCHAR) AS max_value,
+       (SELECT CAST(v AS VARCHAR) FROM (SELECT gender AS v, COUNT(*) AS n FROM feed_actions WHERE gender IS NOT NULL GROUP BY 1 ORDER BY n DESC, v LIMIT 1)) AS top_value,
+       CAST(COALESCE((SELECT n FROM (SELECT gender AS v, COUNT(*) AS n FROM feed_actions WHERE gender IS NOT NULL GROUP BY 1 ORDER BY n DESC, v LIMIT 1)), 0) AS BIGINT) AS top_count,
+       AVG(gender) AS mean, STDDEV_SAMP(gender) AS std, CAST(COUNT(*) FILTER (WHERE gender = 0) AS BIGINT) AS zeros, CAST(COUNT(*) FILTER (WHERE gender < 0) AS BIGINT) AS negatives, quantile_cont(gender, 0.25) AS q25, quantile_cont(gender, 0.5) AS q50, quantile_cont(gender, 0.75) AS q75,
+       (SELECT CAST(COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM feed_actions)) AS BIGINT)
+        FROM feed_actions) AS duplicate_rows
+FROM feed_actions
+UNION ALL
+SELECT 'age' AS column_name, CAST(COUNT(age) AS BIGINT) AS non_null,
+       CAST(COUNT(*) - COUNT(age) AS BIGINT) AS nulls, CAST(COUNT(DISTINCT age) AS BIGINT) AS distinct_values,
+       CAST(MIN(age) AS VARCHAR) AS min_value, CAST(MAX(age) AS VARCHAR) AS max_value,
+       (SELECT CAST(v AS VARCHAR) FROM (SELECT age AS v, COUNT(*) AS n FROM feed_actions WHERE age IS NOT NULL GROUP BY 1 ORDER BY n DESC, v LIMIT 1)) AS top_value,
+       CAST(COALESCE((SELECT n FROM (SELECT age AS v, COUNT(*) AS n FROM feed_actions WHERE age IS NOT NULL GROUP BY 1 ORDER BY n DESC, v LIMIT 1)), 0) AS BIGINT) AS top_count,
+       AVG(age) AS mean, STDDEV_SAMP(age) AS std, CAST(COUNT(*) FILTER (WHERE age = 0) AS BIGINT) AS zeros, CAST(COUNT(*) FILTER (WHERE age < 0) AS BIGINT) AS negatives, quantile_cont(age, 0.25) AS q25, quantile_cont(age, 0.5) AS q50, quantile_cont(age, 0.75) AS q75,
+       (SELECT CAST(COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM feed_actions)) AS BIGINT)
+        FROM feed_actions) AS duplicate_rows
+FROM feed_actions
+UNION ALL
+SELECT 'os' AS column_name, CAST(COUNT(os) AS BIGINT) AS non_null,
+       CAST(COUNT(*) - COUNT(os) AS BIGINT) AS nulls, CAST(COUNT(DISTINCT os) AS BIGINT) AS distinct_values,
+       CAST(MIN(os) AS VARCHAR) AS min_value, CAST(MAX(os) AS VARCHAR) AS max_value,
+       (SELECT CAST(v AS VARCHAR) FROM (SELECT os AS v, COUNT(*) AS n FROM feed_actions WHERE os IS NOT NULL GROUP BY 1 ORDER BY n DESC, v LIMIT 1)) AS top_value,
+       CAST(COALESCE((SELECT n FROM (SELECT os AS v, COUNT(*) AS n FROM feed_actions WHERE os IS NOT NULL GROUP BY 1 ORDER BY n DESC, v LIMIT 1)), 0) AS BIGINT) AS top_count,
+       CAST(NULL AS DOUBLE) AS mean, CAST(NULL AS DOUBLE) AS std, CAST(NULL AS BIGINT) AS zeros, CAST(NULL AS BIGINT) AS negatives, CAST(NULL AS DOUBLE) AS q25, CAST(NULL AS DOUBLE) AS q50, CAST(NULL AS DOUBLE) AS q75,
+       (SELECT CAST(COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM feed_actions)) AS BIGINT)
+        FROM feed_actions) AS duplicate_rows
+FROM feed_actions
+UNION ALL
+SELECT 'source' AS column_name, CAST(COUNT(source) AS BIGINT) AS non_null,
+       CAST(COUNT(*) - COUNT(source) AS BIGINT) AS nulls, CAST(COUNT(DISTINCT source) AS BIGINT) AS distinct_values,
+       CAST(MIN(source) AS VARCHAR) AS min_value, CAST(MAX(source) AS VARCHAR) AS max_value,
+       (SELECT CAST(v AS VARCHAR) FROM (SELECT source AS v, COUNT(*) AS n FROM feed_actions WHERE source IS NOT NULL GROUP BY 1 ORDER BY n DESC, v LIMIT 1)) AS top_value,
+       CAST(COALESCE((SELECT n FROM (SELECT source AS v, COUNT(*) AS n FROM feed_actions WHERE source IS NOT NULL GROUP BY 1 ORDER BY n DESC, v LIMIT 1)), 0) AS BIGINT) AS top_count,
+       CAST(NULL AS DOUBLE) AS mean, CAST(NULL AS DOUBLE) AS std, CAST(NULL AS BIGINT) AS zeros, CAST(NULL AS BIGINT) AS negatives, CAST(NULL AS DOUBLE) AS q25, CAST(NULL AS DOUBLE) AS q50, CAST(NULL AS DOUBLE) AS q75,
+       (SELECT CAST(COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM feed_actions)) AS BIGINT)
+        FROM feed_actions) AS duplicate_rows
+FROM feed_actions
+UNION ALL
+SELECT 'country' AS column_name, CAST(COUNT(country) AS BIGINT) AS non_null,
+       CAST(COUNT(*) - COUNT(country) AS BIGINT) AS nulls, CAST(COUNT(DISTINCT country) AS BIGINT) AS distinct_values,
+       CAST(MIN(country) AS VARCHAR) AS min_value, CAST(MAX(country) AS VARCHAR) AS max_value,
+       (SELECT CAST(v AS VARCHAR) FROM (SELECT country AS v, COUNT(*) AS n FROM feed_actions WHERE country IS NOT NULL GROUP BY 1 ORDER BY n DESC, v LIMIT 1)) AS top_value,
+       CAST(COALESCE((SELECT n FROM (SELECT country AS v, COUNT(*) AS n FROM feed_actions WHERE country IS NOT NULL GROUP BY 1 ORDER BY n DESC, v LIMIT 1)), 0) AS BIGINT) AS top_count,
+       CAST(NULL AS DOUBLE) AS mean, CAST(NULL AS DOUBLE) AS std, CAST(NULL AS BIGINT) AS zeros, CAST(NULL AS BIGINT) AS negatives, CAST(NULL AS DOUBLE) AS q25, CAST(NULL AS DOUBLE) AS q50, CAST(NULL AS DOUBLE) AS q75,
+       (SELECT CAST(COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM feed_actions)) AS BIGINT)
+        FROM feed_actions) AS duplicate_rows
+FROM feed_actions
+UNION ALL
+SELECT 'city' AS column_name, CAST(COUNT(city) AS BIGINT) AS non_null,
+       CAST(COUNT(*) - COUNT(city) AS BIGINT) AS nulls, CAST(COUNT(DISTINCT city) AS BIGINT) AS distinct_values,
+       CAST(MIN(city) AS VARCHAR) AS min_value, CAST(MAX(city) AS VARCHAR) AS max_value,
+       (SELECT CAST(v AS VARCHAR) FROM (SELECT city AS v, COUNT(*) AS n FROM feed_actions WHERE city IS NOT NULL GROUP BY 1 ORDER BY n DESC, v LIMIT 1)) AS top_value,
+       CAST(COALESCE((SELECT n FROM (SELECT city AS v, COUNT(*) AS n FROM feed_actions WHERE city IS NOT NULL GROUP BY 1 ORDER BY n DESC, v LIMIT 1)), 0) AS BIGINT) AS top_count,
+       CAST(NULL AS DOUBLE) AS mean, CAST(NULL AS DOUBLE) AS std, CAST(NULL AS BIGINT) AS zeros, CAST(NULL AS BIGINT) AS negatives, CAST(NULL AS DOUBLE) AS q25, CAST(NULL AS DOUBLE) AS q50, CAST(NULL AS DOUBLE) AS q75,
+       (SELECT CAST(COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM feed_actions)) AS BIGINT)
+        FROM feed_actions) AS duplicate_rows
+FROM feed_actions
+UNION ALL
+SELECT 'exp_group' AS column_name, CAST(COUNT(exp_group) AS BIGINT) AS non_null,
+       CAST(COUNT(*) - COUNT(exp_group) AS BIGINT) AS nulls, CAST(COUNT(DISTINCT exp_group) AS BIGINT) AS distinct_values,
+       CAST(MIN(exp_group) AS VARCHAR) AS min_value, CAST(MAX(exp_group) AS VARCHAR) AS max_value,
+       (SELECT CAST(v AS VARCHAR) FROM (SELECT exp_group AS v, COUNT(*) AS n FROM feed_actions WHERE exp_group IS NOT NULL GROUP BY 1 ORDER BY n DESC, v LIMIT 1)) AS top_value,
+       CAST(COALESCE((SELECT n FROM (SELECT exp_group AS v, COUNT(*) AS n FROM feed_actions WHERE exp_group IS NOT NULL GROUP BY 1 ORDER BY n DESC, v LIMIT 1)), 0) AS BIGINT) AS top_count,
+       AVG(exp_group) AS mean, STDDEV_SAMP(exp_group) AS std, CAST(COUNT(*) FILTER (WHERE exp_group = 0) AS BIGINT) AS zeros, CAST(COUNT(*) FILTER (WHERE exp_group < 0) AS BIGINT) AS negatives, quantile_cont(exp_group, 0.25) AS q25, quantile_cont(exp_group, 0.5) AS q50, quantile_cont(exp_group, 0.75) AS q75,
+       (SELECT CAST(COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM feed_actions)) AS BIGINT)
+        FROM feed_actions) AS duplicate_rows
+FROM feed_actions
+"""

@@ -16,8 +16,9 @@ from conftest import assert_same, rows_of
 
 @pytest.mark.parametrize("job,sql", [(etl.read_logs_typed, etl.READ_LOGS_TYPED_SQL),
                                      (etl.validate_and_quarantine, etl.VALIDATE_AND_QUARANTINE_SQL),
-                                     (etl.bulk_copy_logs, etl.BULK_COPY_LOGS_SQL)],
-                         ids=["read_logs_typed", "validate_and_quarantine", "bulk_copy_logs"])
+                                     (etl.bulk_copy_logs, etl.BULK_COPY_LOGS_SQL),
+                                     (etl.profile_feed_log, etl.PROFILE_FEED_LOG_SQL)],
+                         ids=["read_logs_typed", "validate_and_quarantine", "bulk_copy_logs", "profile_feed_log"])
 def test_matches_reference_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sql, sf001)
 
