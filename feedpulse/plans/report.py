@@ -1,8 +1,9 @@
 """Daily report jobs: each reads the logs under ``root`` and returns one section.
 
-The sections share one user-day table (both logs reduced per date and user),
-so a report run scans each log once per section plan and Spark reuses
-exchanges inside a plan.
+The sections share one user-day table (both logs reduced per date and user).
+A single section plans it from the logs; the composed report writes the
+whole-log table once to the shared folder and derives every user-day section
+from it, so the logs are aggregated once per report instead of once per section.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import as_date
 from feedpulse.operators import activity, report
@@ -17,7 +19,7 @@ from feedpulse.plans.defaults import AS_OF, LOG_START
 from feedpulse.session import apply_job_conf, run_dir
 from feedpulse.sources import Tables
 from feedpulse.sources.logs import feed_events, sent_messages
-from feedpulse.sources.sinks import export_csv
+from feedpulse.sources.sinks import export_csv, write_and_read
 
 
 def _user_days(t: Tables, start: dt.date | None, end: dt.date) -> DataFrame:
@@ -98,10 +100,14 @@ def source_mix(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFr
     return report.source_mix(_user_day_sources(Tables(spark, root), as_of, as_of), as_of)
 
 
-def _report_dailies(spark: SparkSession, t: Tables, as_of: dt.date) -> list[DataFrame]:
+def _report_dailies(spark: SparkSession, t: Tables, as_of: dt.date,
+                    ud_all: DataFrame | None = None) -> list[DataFrame]:
     start = as_of - dt.timedelta(days=13)
-    ud = _user_days(t, start, as_of)
-    ud_all = _user_days(t, LOG_START, as_of)
+    if ud_all is None:
+        ud, ud_all = _user_days(t, start, as_of), _user_days(t, LOG_START, as_of)
+    else:
+        # User-days are per date, so the last 14 days are a slice of the whole table.
+        ud = ud_all.where(F.col("date") >= F.lit(start))
     dau_t = report.dau(spark, ud, as_of, with_status=False)
     new_t = report.new_users(spark, ud_all, as_of).select(
         "date", "new_app_users", "new_feed_users", "new_messenger_users")
@@ -301,8 +307,9 @@ def daily_app_report(spark: SparkSession, root: str, as_of: dt.date = AS_OF) ->
     apply_job_conf(spark)
     as_of = as_date(as_of)
     t = Tables(spark, root)
-    wow = report.week_over_week(_report_dailies(spark, t, as_of), as_of)
-    retention = report.retention_summary(report.retention_counts(_user_days(t, LOG_START, as_of), as_of))
+    ud_all = write_and_read(_user_days(t, LOG_START, as_of), run_dir(spark, "report_user_days"))
+    wow = report.week_over_week(_report_dailies(spark, t, as_of, ud_all), as_of)
+    retention = report.retention_summary(report.retention_counts(ud_all, as_of))
     mix = report.source_mix(_user_day_sources(t, as_of, as_of), as_of)
     return report.daily_report(wow, retention, mix)
 

@@ -82,3 +82,11 @@ def test_daily_app_report(spark, sf001):
         if r.change is not None:
             assert r.direction == ("up" if r.change > 0 else "down" if r.change < 0 else "flat")
             assert "WoW" in r.display_text
+
+
+def test_daily_app_report_equals_its_sections(spark, sf001):
+    from feedpulse.operators import report as ops
+
+    composed = ops.daily_report(jobs.week_over_week(spark, sf001), jobs.retention_summary(spark, sf001),
+                                jobs.source_mix(spark, sf001))
+    assert rows_of(jobs.daily_app_report(spark, sf001)) == rows_of(composed)
