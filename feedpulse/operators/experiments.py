@@ -350,12 +350,24 @@ def delta_method(units: DataFrame) -> DataFrame:
                       "z", "p_value")
 
 
-def bucket_test(units: DataFrame, experiments: DataFrame, n: int = 50) -> DataFrame:
+def bucket_ctr(units: DataFrame, experiments: DataFrame, n: int = 50) -> DataFrame:
+    """Pooled CTR per experiment, arm and hash bucket of users (buckets with views).
+
+    At most experiments x arms x n rows, whatever the number of users.
+    """
     salts = experiments.select("experiment_id", "salt")
     x = units.join(F.broadcast(salts), "experiment_id")
     x = x.withColumn("bucket", md5_bucket(F.concat_ws("-", F.col("user_id").cast("string"), F.col("salt")), n))
     b = x.groupBy("experiment_id", "arm", "bucket").agg(F.sum("likes").alias("l"), F.sum("views").alias("v"))
-    b = b.where(F.col("v") > 0).select("experiment_id", "arm", (F.col("l") / F.col("v")).alias("value"))
+    return b.where(F.col("v") > 0).select("experiment_id", "arm", (F.col("l") / F.col("v")).alias("value"))
+
+
+def bucket_test(units: DataFrame, experiments: DataFrame, n: int = 50) -> DataFrame:
+    return bucket_tests(bucket_ctr(units, experiments, n))
+
+
+def bucket_tests(b: DataFrame) -> DataFrame:
+    """Welch, Mann-Whitney and Levene tests on a :func:`bucket_ctr` table."""
     keys = ["experiment_id"]
     w = welch_test(b, keys).select("experiment_id", F.col("n_c").alias("control_buckets"),
                                    F.col("n_t").alias("test_buckets"), F.col("m_c").alias("control_mean"),

@@ -13,9 +13,10 @@ from feedpulse.operators import experiments as ex
 from feedpulse.operators import warehouse as wh
 from feedpulse.plans.defaults import AS_OF, LOG_START
 from feedpulse.plans.warehouse import DIM_USERS_SQL
-from feedpulse.session import apply_job_conf
+from feedpulse.session import apply_job_conf, run_dir
 from feedpulse.sources import Tables
 from feedpulse.sources.logs import feed_events, sent_messages
+from feedpulse.sources.sinks import write_and_read
 
 
 def _units(t: Tables) -> DataFrame:
@@ -117,10 +118,15 @@ def delta_method(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bucket_test(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
-    """Arms compared on the pooled CTR of hash buckets of users."""
+    """Arms compared on the pooled CTR of hash buckets of users.
+
+    The bucket table is written once to the shared folder, so the three tests
+    read a few hundred rows instead of each re-aggregating the feed log.
+    """
     apply_job_conf(spark)
     t = Tables(spark, root)
-    return ex.bucket_test(_units(t), t.experiments, n)
+    buckets = write_and_read(ex.bucket_ctr(_units(t), t.experiments, n), run_dir(spark, "bucket_ctr"))
+    return ex.bucket_tests(buckets)
 
 
 def cumulative_pvalues(spark: SparkSession, root: str) -> DataFrame:

@@ -112,3 +112,35 @@ def test_quantile_segments_counts(spark, sf001, units):
         low = int((df.views <= q1).sum())
         part = got[(got.experiment_id == exp) & (got.arm == arm) & (got.views_segment == "low")]
         assert int(part.users.sum()) == low
+
+
+def _bucket_ctrs(df, salt, n=50):
+    import hashlib
+
+    bucket = [int(hashlib.md5(f"{u}-{salt}".encode()).hexdigest(), 16) % n for u in df.user_id]
+    agg = df.assign(bucket=bucket).groupby(["arm", "bucket"])[["likes", "views"]].sum().reset_index()
+    agg = agg[agg.views > 0]
+    return agg.assign(value=agg.likes / agg.views)
+
+
+def test_bucket_welch(spark, sf001, units):
+    from feedpulse.sources import Tables
+
+    salts = {r.experiment_id: r.salt for r in Tables(spark, sf001).experiments.collect()}
+    got = {r.experiment_id: r for r in jobs.bucket_test(spark, sf001).collect()}
+    for exp, df in units.groupby("experiment_id"):
+        c, t = _arms(_bucket_ctrs(df, salts[exp]), "value")
+        tt, dof = _welch(c, t)
+        r = got[exp]
+        assert (r.control_buckets, r.test_buckets) == (len(c), len(t))
+        assert abs(r.control_mean - c.mean()) < 1e-12 and abs(r.test_mean - t.mean()) < 1e-12
+        assert abs(r.welch_t - tt) < 1e-9 and abs(r.welch_p - float(D.t_two_sided_p(tt, dof))) < 1e-9
+
+
+def test_bucket_test_from_stored_table_equals_planned(spark, sf001):
+    from conftest import rows_of
+    from feedpulse.operators import experiments as ex
+    from feedpulse.sources import Tables
+
+    planned = ex.bucket_test(jobs.experiment_units(spark, sf001), Tables(spark, sf001).experiments)
+    assert rows_of(jobs.bucket_test(spark, sf001)) == rows_of(planned)
