@@ -449,10 +449,19 @@ def pre_period_covariate(units: DataFrame, feed_ev: DataFrame, experiments: Data
     return u.select("experiment_id", "arm", "user_id", hist.alias("hist_ctr"), has.alias("has_history"))
 
 
-def cuped(units: DataFrame, covariate: DataFrame, mode: str = "pooled") -> DataFrame:
-    x = units.select("experiment_id", "arm", "user_id", F.col("ctr").alias("y")).join(
+def cuped_pairs(units: DataFrame, covariate: DataFrame) -> DataFrame:
+    """Per unit: outcome CTR ``y`` beside pre-period CTR ``x``."""
+    return units.select("experiment_id", "arm", "user_id", F.col("ctr").alias("y")).join(
         covariate.select("experiment_id", "arm", "user_id", F.col("hist_ctr").alias("x")),
         ["experiment_id", "arm", "user_id"])
+
+
+def cuped(units: DataFrame, covariate: DataFrame, mode: str = "pooled") -> DataFrame:
+    return cuped_from_pairs(cuped_pairs(units, covariate), mode)
+
+
+def cuped_from_pairs(x: DataFrame, mode: str = "pooled") -> DataFrame:
+    """Theta, adjusted outcome and Welch test from a :func:`cuped_pairs` table."""
     if mode == "pooled":
         stats = x.groupBy("experiment_id").agg(F.covar_samp("x", "y").alias("_cov"), F.var_samp("x").alias("_vx"),
                                                F.avg("x").alias("_mx"))

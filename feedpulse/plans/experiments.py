@@ -157,10 +157,16 @@ def pre_period_covariate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cuped(spark: SparkSession, root: str, mode: str = "pooled") -> DataFrame:
-    """CUPED-adjusted CTR comparison with pre-period CTR as covariate."""
+    """CUPED-adjusted CTR comparison with pre-period CTR as covariate.
+
+    The per-unit (outcome, covariate) pairs are written once to the shared
+    folder; theta, the adjusted outcome and the tests all read that table
+    instead of each re-aggregating the feed log.
+    """
     apply_job_conf(spark)
     t = Tables(spark, root)
-    return ex.cuped(_units(t), _covariate(t), mode)
+    pairs = write_and_read(ex.cuped_pairs(_units(t), _covariate(t)), run_dir(spark, "cuped_pairs"))
+    return ex.cuped_from_pairs(pairs, mode)
 
 
 def experiment_readout(spark: SparkSession, root: str) -> DataFrame:

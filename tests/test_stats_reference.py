@@ -144,3 +144,13 @@ def test_bucket_test_from_stored_table_equals_planned(spark, sf001):
 
     planned = ex.bucket_test(jobs.experiment_units(spark, sf001), Tables(spark, sf001).experiments)
     assert rows_of(jobs.bucket_test(spark, sf001)) == rows_of(planned)
+
+
+@pytest.mark.parametrize("mode", ["pooled", "per_arm"])
+def test_cuped_from_stored_pairs_equals_planned(spark, sf001, mode):
+    from conftest import rows_of
+    from feedpulse.operators import experiments as ex
+
+    units = jobs.experiment_units(spark, sf001)
+    planned = ex.cuped(units, jobs.pre_period_covariate(spark, sf001), mode)
+    assert rows_of(jobs.cuped(spark, sf001, mode)) == rows_of(planned)
