@@ -88,8 +88,8 @@ def _scan(column: pa.Array) -> pa.Array:
 def _masked(column: pa.Array, spans: pa.Array) -> pa.Array:
     out = []
     for text, found in zip(column.to_pylist(), spans.to_pylist()):
-        parts, at = [], 0
-        for span in found:
+        text, parts, at = text or "", [], 0
+        for span in found or ():
             if span["live"] and span["end"] > at:
                 parts += [text[at:max(at, span["start"])], MASK if span["start"] >= at else ""]
                 at = span["end"]
