@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from feedpulse.llm.sampling import stratified_sample
-from feedpulse.llm.tables import corpus_table, sliced
+from feedpulse.llm.tables import corpus_table, sliced, with_small_batches
 
 UNDETERMINED = "und"
 ORDERS = (2, 3)
@@ -167,7 +167,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     Null texts and texts without a letter get ``und`` and score 0. Existing
     columns of the two output names are replaced.
     """
-    kept = docs.drop(lang_col, score_col)
+    kept = with_small_batches(docs).drop(lang_col, score_col)
     schema = StructType([*kept.schema.fields, StructField(lang_col, StringType()), StructField(score_col, DoubleType())])
     shared = kept.sparkSession.sparkContext.broadcast(model)
     place = kept.columns.index(text)

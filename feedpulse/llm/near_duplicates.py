@@ -18,18 +18,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from feedpulse.llm.components import connected_components
 from feedpulse.llm.hashing import Shingles, hash_shingles, hash_words, mix
 from feedpulse.llm.scratch import Scratch
-from feedpulse.llm.tables import corpus_table, sliced, text_array
+from feedpulse.llm.tables import corpus_table, sliced, text_array, with_small_batches
 
 SIMILARITY = 0.8
 BANDS = 32
 BAND_ROWS = 6
 REGISTERS = BANDS * BAND_ROWS
+#: Size of the bitmap that marks the texts to compare: 8 MB.
+MARKED_BITS = 1 << 26
 _SPREAD = np.uint64(0xFFFFFFFF)
 
 
@@ -120,49 +123,88 @@ def candidate_pairs(signed: DataFrame, scratch: Scratch) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """One row per document: its key, ``class_id`` (the smallest key of its class) and ``class_size``.
+def _possibly_in(place: Column, places: DataFrame) -> Column:
+    """Whether a hash is among the hashes ``places.place``; few others pass.
 
-    Equal texts are in one class, and so are texts that share 0.8 or more of their
-    five-word shingles, directly or through others. Texts without a word are
-    alike only if equal; a null text is in a class of its own. Repeated rows stay.
+    The hashes are noted in a bitmap of fixed size, so that texts which need no
+    exact join drop out before its shuffle.
     """
+    spot = F.pmod("place", F.lit(MARKED_BITS)) + 1
+    parts = places.select(spot.alias("spot")).groupBy(F.bitmap_bucket_number("spot").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("spot")).alias("bits")).collect()
+    bits = np.zeros(MARKED_BITS // 8, dtype=np.uint8)
+    for row in parts:
+        start = (row["part"] - 1) * len(row["bits"])
+        bits[start:start + len(row["bits"])] = np.frombuffer(row["bits"], dtype=np.uint8)
+    shared = places.sparkSession.sparkContext.broadcast(bits)
+
+    @F.arrow_udf(BooleanType())
+    def marked(spots: pa.Array) -> pa.Array:
+        at = spots.to_numpy()
+        return pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
+
+    return marked(F.pmod(place, F.lit(MARKED_BITS)))
+
+
+def _node(text: str) -> Column:
+    return F.unhex(F.md5(F.col(text)))
+
+
+def _placed(docs: DataFrame, text: str, key: str) -> DataFrame:
+    """Every distinct (key, node) with its number of rows and the root node of its class."""
     scratch = Scratch(docs.sparkSession, "near-duplicates")
-    named = docs.select(F.col(key).alias("key"), F.unhex(F.md5(text)).alias("node"), F.col(text).alias("text"))
-    texts = named.where("text is not null")
-    members = scratch.keep(named.groupBy("node", "key").agg(F.count("*").alias("rows")), "members")
-    signed = scratch.keep(texts.select("node", "text").mapInArrow(_signed, "node binary, bands array<bigint>")
+    texts = with_small_batches(docs).select(F.col(key).alias("key"), _node(text).alias("node"), F.col(text).alias("text"))
+    members = scratch.keep(texts.groupBy("node", "key").agg(F.count("*").alias("rows")), "members")
+    texts = texts.where("text is not null").select("node", "text")
+    signed = scratch.keep(texts.mapInArrow(_signed, "node binary, bands array<bigint>")
                           .where("size(bands) > 0").dropDuplicates(["node"]), "signed")
     pairs = scratch.keep(candidate_pairs(signed, scratch), "pairs")
     asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    suspects = scratch.keep(texts.select("node", "text").join(asked, "node").dropDuplicates(["node"]), "suspects")
+    near = texts.where(_possibly_in(F.xxhash64("node"), asked.select(F.xxhash64("node").alias("place"))))
+    suspects = scratch.keep(near.join(asked, "node").dropDuplicates(["node"]), "suspects")
     joined = (pairs.join(suspects.select(F.col("node").alias("a"), F.col("text").alias("a_text")), "a")
               .join(suspects.select(F.col("node").alias("b"), F.col("text").alias("b_text")), "b"))
     links = scratch.keep(joined.select("a", "b", "a_text", "b_text").mapInArrow(_verified, "a binary, b binary"), "links")
     roots = connected_components(links, scratch)
-    placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return scratch.keep(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed")
+
+
+def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """One row per document: its key, ``class_id`` (the smallest key of its class) and ``class_size``.
+
+    Equal texts are in one class, and so are texts that share 0.8 or more of their
+    five-word shingles, directly or through others. Texts without a word are
+    alike only if equal; a null text is in a class of its own. Repeated rows stay.
+    """
+    placed = _placed(docs, text, key)
     classes = placed.where("root is not null").groupBy("root").agg(
         F.min("key").alias("class_id"), F.sum("rows").alias("class_size"))
     found = placed.join(classes, "root", "left").select(
         "key", F.when(F.col("root").isNull(), F.col("key")).otherwise(F.col("class_id")).alias("class_id"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"), "rows")
     return found.select(F.col("key").alias(key), "class_id", "class_size",
-                        F.explode(F.sequence(F.lit(1), F.col("rows"))).alias("row")).drop("row")
+                        F.explode(F.array_repeat(F.lit(True), F.col("rows").cast("int")))).drop("col")
 
 
 def without_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """The document with the smallest key of every class, with all its columns; null texts stay.
+    """One document of every class, that with the smallest key, with all its columns; null texts stay.
 
-    Of several rows with that key one stays. Classes without any key keep one row, too.
+    Of repeated rows one stays.
     """
-    classes = near_duplicate_classes(docs, text, key)
-    kept = classes.where(F.col(key).eqNullSafe(F.col("class_id"))).groupBy("class_id").agg(F.count("*").alias("rows"))
-    marked = docs.join(kept.select(F.col("class_id").alias("kept_key"), F.col("rows").alias("kept_rows")),
-                       F.col(key).eqNullSafe(F.col("kept_key")))
-    # Only keys that occur more than once need their rows brought together.
-    once = marked.where("kept_rows = 1").select(*docs.columns)
-    again = marked.where("kept_rows > 1").select(*docs.columns).dropDuplicates([key])
-    return once.unionByName(again)
+    placed = _placed(docs, text, key).where("node is not null")
+    first = F.struct(F.col("key").isNull().alias("keyless"), "key", "node")
+    kept = placed.groupBy("root").agg(F.min(first).alias("first")).select("first.key", "first.node")
+    same = F.xxhash64("key", "node")
+    sole = placed.where("rows = 1").select("key", "node").join(kept.withColumn("stays", F.lit(True)), ["key", "node"], "left")
+    # All rows but those that certainly stay are brought together with the kept ones.
+    unsure = sole.where("stays is null").select(same.alias("place")).union(placed.where("rows > 1").select(same.alias("place")))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(key).alias("key"), _node(text).alias("node"))
+    asked = _possibly_in(same, unsure)
+    stay = rows.where(F.col("node").isNull() | ~asked).select("row.*")
+    kept = kept.select(F.col("key").alias("kept_key"), F.col("node").alias("kept_node"))
+    chosen = rows.where(F.col("node").isNotNull() & asked).join(
+        kept, F.col("key").eqNullSafe(F.col("kept_key")) & (F.col("node") == F.col("kept_node")))
+    return stay.unionByName(chosen.dropDuplicates(["key", "node"]).select("row.*"))
 
 
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.llm.hashing import mix
 from feedpulse.llm.scratch import Scratch
-from feedpulse.llm.tables import corpus_table, sliced
+from feedpulse.llm.tables import corpus_table, sliced, with_small_batches
 from feedpulse.llm.tokens import WordTokenizer
 
 WINDOW = 2048
@@ -170,7 +170,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, text: str = "text", key: str
     with the id 1; null and empty texts consist of it alone. Each id lies in exactly
     one piece. ``tokenizer`` is the path of a byte-level BPE vocabulary on all machines.
     """
-    source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    source = with_small_batches(docs).select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = source.schema["key"].dataType.simpleString()
     tokens = Scratch(docs.sparkSession, "packing").keep(tokenized(source, tokenizer, "text", "key", window), "tokens")
     schema = f"key {kind}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"

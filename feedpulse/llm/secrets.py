@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StringType
 
-from feedpulse.llm.tables import corpus_table
+from feedpulse.llm.tables import corpus_table, with_small_batches
 from feedpulse.llm.scratch import Scratch
 
 #: Values published by so many owners are taken for copied examples.
@@ -113,7 +113,7 @@ def scan_secrets(docs: DataFrame, text: str = "text", owner: str = "source", rep
     publish it. Null, empty and clean texts have an empty list. Rows are neither
     dropped nor merged; an existing column ``secrets`` is replaced.
     """
-    scanned = docs.drop("secrets").withColumn("secrets", _scan(F.col(text)))
+    scanned = with_small_batches(docs).drop("secrets").withColumn("secrets", _scan(F.col(text)))
     found = Scratch(docs.sparkSession, "secret-scan").keep(scanned.where(F.size("secrets") > 0), "found")
     # The verdict on a text depends on its list of values alone, so that repeated rows need no key of their own.
     lists = found.select(F.col("secrets.value_hash").alias("values")).distinct()

@@ -8,13 +8,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+#: Rows that Spark hands to a Python worker at once; texts can be long.
+BATCH_ROWS = 500
 # Text handled at once inside a task; longer single texts are taken alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def corpus_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """The table ``<sf_dir>/<name>.parquet`` (one file or a folder of part files)."""
-    return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
+    return with_small_batches(spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet"))
+
+
+def with_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, after limiting how many of them Python workers hold at once in this session."""
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    return rows
 
 
 def text_array(column: pa.Array) -> pa.Array:
@@ -36,3 +44,5 @@ def sliced(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = SLIC
             held += size
         if start < batch.num_rows:
             yield batch.slice(start)
+    # Workers live on between tasks; what they no longer use goes back to the machine.
+    pa.default_memory_pool().release_unused()

@@ -5,10 +5,11 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from functools import lru_cache
 
 
 #: Words remembered by one worker.
-CACHE_WORDS = 800_000
+CACHE_WORDS = 250_000
 #: Longer runs of white space depend on what follows them, so such texts are not split.
 _LONG_SPACE = re.compile(r"\s\s(?:\s|\Z)")
 
@@ -31,6 +32,13 @@ def vocabulary(path: str) -> dict[bytes, int]:
     return {bytes(byte_of[c] for c in token): rank for token, rank in model["model"]["vocab"].items() if token not in special}
 
 
+@lru_cache(maxsize=1)
+def _encoding(path: str):
+    import tiktoken
+
+    return tiktoken.Encoding("words", pat_str=WORD_PATTERN, mergeable_ranks=vocabulary(path), special_tokens={})
+
+
 class WordTokenizer:
     """Encodes texts exactly as the vocabulary's own tokenizer does, but each distinct word only once.
 
@@ -39,9 +47,7 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str):
-        import tiktoken
-
-        self.encoding = tiktoken.Encoding("words", pat_str=WORD_PATTERN, mergeable_ranks=vocabulary(path), special_tokens={})
+        self.encoding = _encoding(path)
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
