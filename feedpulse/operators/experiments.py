@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import age_band, gender_label, md5_bucket, null_safe_text, safe_ratio
-from feedpulse.functions.stat_udfs import (chi2_upper, f_upper, norm_two_sided_p, t_quantile,
+from feedpulse.functions.stat_udfs import (chi2_upper, f_upper, norm_doubled_upper_p, norm_two_sided_p, t_quantile,
                                            t_test_power, t_two_sided_p)
 from feedpulse.operators.quantiles import exact_median, exact_quantiles, value_counts
 
@@ -152,7 +152,7 @@ def mann_whitney_test(df: DataFrame, keys: list[str], value: str = "value", buck
         F.count_if(F.col("arm") == CONTROL).alias("c"), F.count_if(F.col("arm") == TEST).alias("t"))
     probs = [i / buckets for i in range(1, buckets)]
     edges = df.groupBy(*keys).agg(F.percentile_approx(value, probs, 10000).alias("_edges"))
-    counts = counts.join(edges, keys)
+    counts = counts.join(F.broadcast(edges), keys)
     counts = counts.withColumn("_b", F.expr("size(filter(_edges, e -> e < v))")).drop("_edges")
     counts = counts.withColumn("_n", F.col("c") + F.col("t"))
     totals = counts.groupBy(*keys, "_b").agg(F.sum("_n").alias("_bn"))
@@ -175,7 +175,7 @@ def mann_whitney_test(df: DataFrame, keys: list[str], value: str = "value", buck
     out = s.select(*keys, F.when(ok, u).alias("u"), F.when(ok, z).alias("z"),
                    F.when(ok, cles).alias("cles"), F.when(ok, 2 * cles - 1).alias("rank_biserial"),
                    "n_t", "n_c")
-    return out.withColumn("p_value", norm_two_sided_p(F.col("z")))
+    return out.withColumn("p_value", norm_doubled_upper_p(F.col("z")))
 
 
 # ---------------------------------------------------------------------------
@@ -392,14 +392,17 @@ def cumulative_pvalues(user_days: DataFrame, experiments: DataFrame) -> DataFram
     keys = ["experiment_id", "cutoff"]
     lin = linearize(units, keys)
     pooled = units.groupBy(*keys).agg(
+        F.count_if(F.col("arm") == CONTROL).alias("_users_c"), F.count_if(F.col("arm") == TEST).alias("_users_t"),
         safe_ratio(F.sum(F.when(F.col("arm") == TEST, F.col("likes"))),
                    F.sum(F.when(F.col("arm") == TEST, F.col("views")))).alias("_tc"),
         safe_ratio(F.sum(F.when(F.col("arm") == CONTROL, F.col("likes"))),
                    F.sum(F.when(F.col("arm") == CONTROL, F.col("views")))).alias("_cc"))
     w = welch_test(lin, keys, "linearized")
-    out = w.join(pooled, keys)
-    return out.select("experiment_id", F.col("cutoff").alias("date"), F.col("n_c").alias("control_users"),
-                      F.col("n_t").alias("test_users"), (F.col("_tc") - F.col("_cc")).alias("ctr_diff"),
+    days = experiments.select("experiment_id", F.explode(F.sequence("start_date", "end_date")).alias("cutoff"))
+    out = days.join(pooled.join(w, keys, "left"), keys, "left")
+    return out.select("experiment_id", F.col("cutoff").alias("date"),
+                      F.coalesce("_users_c", F.lit(0)).alias("control_users"),
+                      F.coalesce("_users_t", F.lit(0)).alias("test_users"), (F.col("_tc") - F.col("_cc")).alias("ctr_diff"),
                       "p_value")
 
 
@@ -494,6 +497,7 @@ def experiment_readout(units: DataFrame, alpha: float = 0.05) -> DataFrame:
     s = arm_summary(lin, keys, "linearized")
     lv = levene_p(lin, keys, "linearized").select("experiment_id", F.col("p_value").alias("levene_p"))
     pooled = units.groupBy("experiment_id").agg(
+        F.count_if(F.col("arm") == CONTROL).alias("_users_c"), F.count_if(F.col("arm") == TEST).alias("_users_t"),
         safe_ratio(F.sum(F.when(F.col("arm") == CONTROL, F.col("likes"))),
                    F.sum(F.when(F.col("arm") == CONTROL, F.col("views")))).alias("control_ctr"),
         safe_ratio(F.sum(F.when(F.col("arm") == TEST, F.col("likes"))),
@@ -503,7 +507,7 @@ def experiment_readout(units: DataFrame, alpha: float = 0.05) -> DataFrame:
     use_student = F.col("levene_p") >= 0.05
     ok = (F.col("n_c") >= 2) & (F.col("n_t") >= 2)
     x = x.select(
-        "experiment_id", F.col("n_c").alias("control_users"), F.col("n_t").alias("test_users"), "control_ctr",
+        "experiment_id", F.col("_users_c").alias("control_users"), F.col("_users_t").alias("test_users"), "control_ctr",
         "test_ctr", (F.col("test_ctr") - F.col("control_ctr")).alias("ctr_diff"), "levene_p",
         F.when(ok, F.when(use_student, "student").otherwise("welch")).alias("test_used"),
         F.when(use_student, student["t"]).otherwise(welch["t"]).alias("t"),

@@ -59,10 +59,9 @@ def feed_kpis(spark: SparkSession, facts: DataFrame, feed_ev: DataFrame, start:
     # Distinct posts per date, in two levels so a hot post is one partial row per task.
     posts = (feed_ev.select("date", "post_id").distinct()
              .groupBy("date").agg(F.count("*").alias("unique_posts")))
-    daily = _retention(daily.join(posts, "date", "left"), "new_users", "day7_users")
-    daily = daily.where(F.col("date").between(start, as_of))
-    counts = ["feed_users", "new_users", "unique_posts", "views", "likes", "user_posts"]
-    daily = _densify(spark, daily, start, as_of, counts)
+    counts = ["feed_users", "new_users", "day7_users", "unique_posts", "views", "likes", "user_posts"]
+    daily = _densify(spark, daily.join(posts, "date", "left"), start - dt.timedelta(days=7), as_of, counts)
+    daily = _retention(daily, "new_users", "day7_users").where(F.col("date").between(start, as_of))
     return daily.select(
         "date", "feed_users", "new_users", "retention_7d", "unique_posts", "views", "likes",
         safe_ratio("likes", "views").alias("ctr"),
@@ -84,8 +83,9 @@ def messenger_kpis(spark: SparkSession, facts: DataFrame, start: dt.date, as_of:
         F.count_if(F.col("lifetime") == 7).alias("day7_users"),
         F.sum("messages_sent").alias("messages"),
         F.avg("avg_time_between_messages_sent").alias("avg_time_between_messages_sent"))
+    daily = _densify(spark, daily, start - dt.timedelta(days=7), as_of,
+                     ["senders", "receivers", "new_users", "day7_users", "messages"])
     daily = _retention(daily, "new_users", "day7_users").where(F.col("date").between(start, as_of))
-    daily = _densify(spark, daily, start, as_of, ["senders", "receivers", "new_users", "messages"])
     return daily.select(
         "date", "senders", "receivers", "new_users", "retention_7d",
         safe_ratio("receivers", "senders").alias("receiver_sender_ratio"),

@@ -79,7 +79,7 @@ def bootstrap_mean_diff(units: DataFrame, value: str = "ctr", reps: int = 9999,
     reps_df = sums.join(F.broadcast(sizes.select("experiment_id", "n_c", "n_t")), "experiment_id").select(
         "experiment_id", (F.col("x_t") / F.col("n_t") - F.col("x_c") / F.col("n_c")).alias("stat"))
     means = x.groupBy("experiment_id", "arm").agg(F.avg("x").alias("m"), F.count("*").alias("n"))
-    cm = x.join(means, ["experiment_id", "arm"]).withColumn("d", F.col("x") - F.col("m"))
+    cm = x.join(F.broadcast(means), ["experiment_id", "arm"]).withColumn("d", F.col("x") - F.col("m"))
     sign = F.when(F.col("arm") == "test", 1.0).otherwise(-1.0)
     jk = cm.groupBy("experiment_id", "arm", "n").agg(F.sum(F.pow("d", 3)).alias("d3"), F.sum(F.pow("d", 2)).alias("d2"))
     acc = jk.groupBy("experiment_id").agg(

@@ -84,7 +84,7 @@ def _kernel(units: DataFrame, alloc: DataFrame, stats: list[str], reps: int, see
     def fn(key: tuple, u: pd.DataFrame, a: pd.DataFrame) -> pd.DataFrame:
         if u.empty or a.empty:
             return pd.DataFrame(columns=schema.fieldNames())
-        u = u.sort_values("user_id")
+        u = u.sort_values(["user_id", *stats])  # a user in both arms has two rows
         exp, arm, block = int(key[0]), str(key[1]), int(key[2])
         x = u[stats].to_numpy(float)
         n = len(u)
@@ -145,11 +145,11 @@ def _mix64(x: np.ndarray) -> np.ndarray:
         return x ^ (x >> np.uint64(31))
 
 
-def poisson_weights(seed: int, experiment_id: int, users: np.ndarray, reps: np.ndarray) -> np.ndarray:
+def poisson_weights(seed: int, group: int, users: np.ndarray, reps: np.ndarray) -> np.ndarray:
     """Poisson(1) weights, shape (len(reps), len(users)), a function of
-    (seed, experiment, replicate, user) only."""
+    (seed, group, replicate, user) only; a group is one arm of an experiment."""
     with np.errstate(over="ignore"):
-        base = _mix64(np.uint64(seed) * _C1 + _mix64(np.asarray([experiment_id], dtype=np.uint64)))
+        base = _mix64(np.uint64(seed) * _C1 + _mix64(np.asarray([group], dtype=np.uint64)))
         u_key = _mix64(users.astype(np.uint64) ^ base)
         h = _mix64(u_key[None, :] + (reps.astype(np.uint64)[:, None] + np.uint64(1)) * _C1)
     uniform = (h >> np.uint64(11)).astype(np.float64) * (1.0 / 9007199254740992.0)
@@ -171,7 +171,7 @@ def poisson_sums(units: DataFrame, stats: list[str], reps: int, seed: int) -> Da
         step = rep_chunk(len(users))
         for lo in range(0, reps, step):
             hi = min(reps, lo + step)
-            sums[lo:hi] = poisson_weights(seed, exp, users, np.arange(lo, hi)) @ x
+            sums[lo:hi] = poisson_weights(seed, len(ARM_CODE) * exp + ARM_CODE[arm], users, np.arange(lo, hi)) @ x
         out = pd.DataFrame(sums, columns=[f"s_{s}" for s in stats])
         out.insert(0, "rep", np.arange(reps, dtype=np.int32))
         out.insert(0, "arm", arm)

@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import as_date, time_on_dates
+from feedpulse.functions.columns import SENTINEL_BEFORE, as_date, time_on_dates, ts_ntz
 from feedpulse.operators import warehouse as wh
 from feedpulse.plans.defaults import AS_OF, LOG_END, LOG_START
 from feedpulse.session import apply_job_conf, run_dir
@@ -40,8 +40,8 @@ def validate_and_quarantine(spark: SparkSession, root: str, out_dir: str | None
     rows that are not 'ok' go to a quarantine table with their reason."""
     apply_job_conf(spark)
     t = Tables(spark, root)
-    quality.require_columns(t.feed, quality.FEED_REQUIRED, "feed_actions")
-    quality.require_columns(t.messages, quality.MESSAGE_REQUIRED, "message_actions")
+    quality.require_columns(t.stored_columns("feed_actions"), quality.FEED_REQUIRED, "feed_actions")
+    quality.require_columns(t.stored_columns("message_actions"), quality.MESSAGE_REQUIRED, "message_actions")
     counts = quality.reason_counts(t.feed, t.messages)
     quality.check_batch(counts)
     path = out_dir or run_dir(spark, "quarantine")
@@ -74,10 +74,11 @@ def _facts(feed_ev: DataFrame, msg_ev: DataFrame) -> dict[str, DataFrame]:
             "fact_user_connections": wh.fact_user_connections(msg_ev)}
 
 
-def _counts(spark: SparkSession, base: str, dates: list[dt.date]) -> DataFrame:
+def _counts(spark: SparkSession, base: str, dates: list[dt.date], facts: dict[str, DataFrame]) -> DataFrame:
+    """Rows per fact table and date; a table without any row yet counts as empty."""
     parts = []
     for name in FACT_TABLES:
-        back = read_back(spark, f"{base}/{name}").where(F.col("date").isin(dates))
+        back = read_back(spark, f"{base}/{name}", facts[name].schema).where(F.col("date").isin(dates))
         parts.append(back.groupBy("date").agg(F.count("*").alias("rows")).select(
             F.lit(name).alias("table_name"), "date", "rows"))
     out = parts[0]
@@ -98,22 +99,23 @@ def daily_warehouse_load(spark: SparkSession, root: str, day: dt.date = AS_OF,
     day = as_date(day)
     t = Tables(spark, root)
     base = warehouse_dir or run_dir(spark, "warehouse")
-    quality.require_columns(t.feed, quality.FEED_REQUIRED, "feed_actions")
-    quality.require_columns(t.messages, quality.MESSAGE_REQUIRED, "message_actions")
+    quality.require_columns(t.stored_columns("feed_actions"), quality.FEED_REQUIRED, "feed_actions")
+    quality.require_columns(t.stored_columns("message_actions"), quality.MESSAGE_REQUIRED, "message_actions")
     feed_day = t.feed.where(time_on_dates("time", day, day))
     msg_day = t.messages.where(time_on_dates("time", day, day))
     quality.check_batch(quality.reason_counts(feed_day, msg_day))
     write_table(quality.quarantine_rows(feed_day, msg_day).withColumn("date", F.lit(day)),
                 f"{base}/quarantine", partition_by=("date",))
     feed_ev, msg_ev = feed_events(feed_day, day, day), sent_messages(msg_day, day, day)
-    for name, df in _facts(feed_ev, msg_ev).items():
+    facts = _facts(feed_ev, msg_ev)
+    for name, df in facts.items():
         write_table(df, f"{base}/{name}", partition_by=("date",))
     version = day + dt.timedelta(days=1)
     dim = wh.upsert_latest(t.snapshots, wh.dim_users(feed_ev, msg_ev, day))
     write_table(dim.withColumn("snapshot", F.lit(version)), f"{base}/dim_users", partition_by=("snapshot",))
     dim_rows = read_back(spark, f"{base}/dim_users/snapshot={version}").agg(F.count("*").alias("rows")).select(
         F.lit("dim_users").alias("table_name"), F.lit(day).alias("date"), "rows")
-    return _counts(spark, base, [day]).unionByName(dim_rows)
+    return _counts(spark, base, [day], facts).unionByName(dim_rows)
 
 
 def warehouse_backfill(spark: SparkSession, root: str, start: dt.date = LOG_START, end: dt.date = LOG_END,
@@ -139,20 +141,30 @@ def warehouse_backfill(spark: SparkSession, root: str, start: dt.date = LOG_STAR
     except AnalysisException:
         done = set()
     pending = [d for d in dates if d not in done]
+    if pending:
+        # Invalid rows that belong to no loaded date: without a time, or on dates without a valid row.
+        def outside(log: DataFrame) -> DataFrame:
+            day = F.to_date("time")
+            return log.where(F.col("time").isNull() | (F.col("time") < ts_ntz(SENTINEL_BEFORE))
+                             | (day.between(start, end) & ~day.isin(dates)))
+
+        write_table(quality.quarantine_rows(outside(t.feed), outside(t.messages)).withColumn("date", F.to_date("time")),
+                    f"{base}/quarantine", partition_by=("date",))
     chunks = [pending[i:i + chunk_days] for i in range(0, len(pending), chunk_days)]
     for n, chunk in enumerate(chunks):
         if stop_after_chunks is not None and n >= stop_after_chunks:
             return read_back(spark, progress)
         lo, hi = chunk[0], chunk[-1]
-        f_chunk = feed_ev.where(F.col("date").isin(chunk))
-        m_chunk = msg_ev.where(F.col("date").isin(chunk))
+        f_chunk = feed_events(t.feed, lo, hi).where(F.col("date").isin(chunk))
+        m_chunk = sent_messages(t.messages, lo, hi).where(F.col("date").isin(chunk))
         raw_f = t.feed.where(time_on_dates("time", lo, hi))
         raw_m = t.messages.where(time_on_dates("time", lo, hi))
         write_table(quality.quarantine_rows(raw_f, raw_m).withColumn("date", F.to_date("time"))
                     .where(F.col("date").isin(chunk)), f"{base}/quarantine", partition_by=("date",))
-        for name, df in _facts(f_chunk, m_chunk).items():
+        facts = _facts(f_chunk, m_chunk)
+        for name, df in facts.items():
             write_table(df, f"{base}/{name}", partition_by=("date",))
-        counts = _counts(spark, base, chunk)
+        counts = _counts(spark, base, chunk, facts)
         write_table(counts.withColumn("chunk", F.lit(lo)), progress, partition_by=("chunk",))
     dim = wh.upsert_latest(t.snapshots, wh.dim_users(feed_ev, msg_ev, end))
     version = end + dt.timedelta(days=1)

@@ -20,8 +20,8 @@ class ValidationError(RuntimeError):
     """A batch failed its checks; nothing was loaded."""
 
 
-def require_columns(df: DataFrame, required: Iterable[str], name: str) -> None:
-    missing = [c for c in required if c not in df.columns]
+def require_columns(columns: Iterable[str], required: Iterable[str], name: str) -> None:
+    missing = [c for c in required if c not in set(columns)]
     if missing:
         raise ValidationError(f"{name} lacks required columns {missing}")
 
@@ -113,7 +113,7 @@ def profile(df: DataFrame, numeric: Iterable[str] | None = None, exact: bool = T
         F.min_by("text", F.when(~F.col("is_null"), F.col("k"))).alias("min_value"),
         F.max_by("text", F.when(~F.col("is_null"), F.col("k"))).alias("max_value"))
     top_count = values.groupBy("column_name").agg(F.max("cnt").alias("top_count"))
-    top = (values.join(top_count, "column_name").where(F.col("cnt") == F.col("top_count"))
+    top = (values.join(F.broadcast(top_count), "column_name").where(F.col("cnt") == F.col("top_count"))
            .groupBy("column_name", "top_count").agg(F.min_by("text", "k").alias("top_value")))
     stats = []
     for name in numeric:

@@ -55,15 +55,14 @@ def copy_table(df: DataFrame, path: str, partition_by: str, sort_by: Sequence[st
     ``sort_by`` within files, then verify per-partition row counts.
 
     A range repartition on (partition, sort keys) lets one large day spread over
-    many tasks while every file stays sorted, instead of one task per day.
+    many tasks while every file stays sorted, instead of one task per day;
+    adaptive execution sizes the tasks.
     Raises when any partition's written count differs from the read count.
     Returns (partition value, rows) counts of the written table.
     """
     spark = df.sparkSession
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
     expected = df.groupBy(partition_by).agg(F.count("*").alias("expected"))
-    ordered = df.repartitionByRange(shuffle, F.col(partition_by).asc_nulls_first(),
-                                    *[F.col(c) for c in sort_by])
+    ordered = df.repartitionByRange(F.col(partition_by).asc_nulls_first(), *[F.col(c) for c in sort_by])
     ordered = ordered.sortWithinPartitions(partition_by, *sort_by)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     ordered.write.mode("overwrite").partitionBy(partition_by).parquet(path)

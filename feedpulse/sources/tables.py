@@ -27,6 +27,10 @@ class Tables:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
+    def stored_columns(self, name: str) -> list[str]:
+        """Columns that the stored file has, whatever its declared schema says."""
+        return self.spark.read.parquet(f"{self.root}/{name}.parquet").columns
+
     @cached_property
     def feed(self) -> DataFrame:
         return self.table("feed_actions")

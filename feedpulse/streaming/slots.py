@@ -25,6 +25,8 @@ from feedpulse.sources.schemas import FEED_SCHEMA, MESSAGE_SCHEMA
 from feedpulse.sources.sinks import read_back, write_table
 
 
+#: How long a slot waits for the log that lags behind.
+ALLOWED_DELAY = dt.timedelta(hours=2)
 CHECKED_SCHEMA = "slot_start timestamp_ntz"
 ALERT_SCHEMA = ("metric string, slot_start timestamp_ntz, value double, lower_bound double, upper_bound double, "
                 "status string")
@@ -36,12 +38,13 @@ def log_streams(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Both logs as file streams under their declared schemas.
 
     New files landing in ``root`` as ``feed_actions*.parquet`` and
-    ``message_actions*.parquet`` are picked up by later micro-batches.
+    ``message_actions*.parquet``, or inside folders of these names, are picked up
+    by later micro-batches.
     """
-    feed = (spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", "feed_actions*.parquet")
-            .option("maxFilesPerTrigger", 1).parquet(root))
-    msgs = (spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", "message_actions*.parquet")
-            .option("maxFilesPerTrigger", 1).parquet(root))
+    feed = (spark.readStream.schema(FEED_SCHEMA)
+            .option("maxFilesPerTrigger", 1).parquet(f"{root}/feed_actions*.parquet"))
+    msgs = (spark.readStream.schema(MESSAGE_SCHEMA)
+            .option("maxFilesPerTrigger", 1).parquet(f"{root}/message_actions*.parquet"))
     return feed, msgs
 
 
@@ -99,10 +102,18 @@ class SlotTableWriter:
 
     def _alert(self, spark: SparkSession, batch_id: int) -> None:
         slots = read_back(spark, f"{self.out}/slots")
-        newest = slots.agg(F.max("slot_start")).first()[0]
+        first, newest, feed, messages = slots.agg(
+            F.min("slot_start"), F.max("slot_start"), F.max(F.when(F.col("users_feed") > 0, F.col("slot_start"))),
+            F.max(F.when(F.col("users_messenger") > 0, F.col("slot_start")))).first()
         if newest is None:
             return
-        closed = slots.where(F.col("slot_start") < F.lit(newest)).select("slot_start")
+        # A slot closes when both logs have passed it, or when one is ahead by the allowed delay.
+        horizon = max(min(feed or first, messages or first), newest - ALLOWED_DELAY)
+        if horizon <= first:
+            return
+        # Slots without any row are checked, too: an outage leaves none.
+        span = F.sequence(ts_ntz(first), ts_ntz(horizon), F.expr(f"INTERVAL {self.minutes} MINUTES"))
+        closed = spark.range(1).select(F.explode(span).alias("slot_start")).where(F.col("slot_start") < ts_ntz(horizon))
         try:
             checked = read_back(spark, f"{self.out}/checked", CHECKED_SCHEMA).select("slot_start")
             fresh = closed.join(checked, "slot_start", "left_anti")

@@ -35,7 +35,7 @@ def test_quarantine_holds_bad_rows(spark, sf001, tmp_path):
 def test_missing_column_fails(spark):
     df = spark.createDataFrame([(1, 2)], "user_id long, post_id long")
     with pytest.raises(quality.ValidationError):
-        quality.require_columns(df, quality.FEED_REQUIRED, "feed")
+        quality.require_columns(df.columns, quality.FEED_REQUIRED, "feed")
 
 
 def test_profile_against_duckdb(spark, sf001):
