@@ -108,6 +108,18 @@ def _subset(words: Words, texts: np.ndarray) -> Words:
     return Words(words.hashes[at], bounds, words.letters[at], words.stems[at])
 
 
+def _pieces(words: Words, size: int = 1 << 16) -> Iterator[tuple[slice, Words]]:
+    """Consecutive texts with about ``size`` words together, so that what is computed per word stays small."""
+    low, texts = 0, len(words.bounds) - 1
+    while low < texts:
+        first = words.bounds[low]
+        high = max(low + 1, int(np.searchsorted(words.bounds, first + size, side="right")) - 1)
+        held = slice(first, words.bounds[high])
+        yield slice(low, high), Words(words.hashes[held], words.bounds[low:high + 1] - first, words.letters[held],
+                                      words.stems[held])
+        low = high
+
+
 class _Adam:
     def __init__(self, shape, rate):
         self.rate, self.m, self.v, self.t = rate, np.zeros(shape, np.float32), np.zeros(shape, np.float32), 0
@@ -180,7 +192,8 @@ def train(texts: list[str], toxic: list[int], langs: list[str], epochs: int = 8,
     model.offset = float(offset[0])
     # Rows that no training text uses carry no evidence.
     unseen = np.ones(len(model.embeddings), dtype=bool)
-    unseen[embedding_rows(words).ravel()] = False
+    for _, part in _pieces(words):
+        unseen[embedding_rows(part).ravel()] = False
     model.embeddings[unseen] = 0
     _calibrate(model, words, truth, langs)
     return model
@@ -189,13 +202,15 @@ def train(texts: list[str], toxic: list[int], langs: list[str], epochs: int = 8,
 def _calibrate(model: ToxicityModel, words: Words, truth: np.ndarray, langs: list[str]) -> None:
     names = sorted({x for x in langs if x is not None}) or [""]
     counts = np.full((1 << LANGUAGE_BITS, len(names)), 0.5)
-    owner = np.repeat(np.arange(len(truth)), np.diff(words.bounds))
     code = np.array([names.index(x) if x in names else 0 for x in langs])
-    np.add.at(counts, ((words.hashes >> np.uint64(64 - LANGUAGE_BITS)).astype(np.int64), code[owner]), 1)
+    for texts, part in _pieces(words):
+        owner = np.repeat(code[texts], np.diff(part.bounds))
+        np.add.at(counts, ((part.hashes >> np.uint64(64 - LANGUAGE_BITS)).astype(np.int64), owner), 1)
     model.language_words = np.log(counts / counts.sum(axis=0)).astype(np.float32)
-    pools, _, _ = model.pooled(words)
-    logits = pools @ model.output + model.offset
-    group = model.languages(words)
+    logits, group = np.zeros(len(truth)), np.zeros(len(truth), np.int64)
+    for texts, part in _pieces(words):
+        logits[texts] = model.pooled(part)[0] @ model.output + model.offset
+        group[texts] = model.languages(part)
     left_out = np.arange(len(truth)) % 5 == 0
     model.slopes, model.thresholds = np.ones(len(names)), np.zeros(len(names))
     for g in range(len(names)):
