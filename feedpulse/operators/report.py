@@ -60,32 +60,21 @@ def new_users(spark: SparkSession, ud_all: DataFrame, as_of: dt.date, days: int
     """First-time users of the app, feed and messenger per date, plus both-service users.
 
     ``ud_all`` must hold all history up to ``as_of``, since "first" looks back.
+    First dates come from a window over each user's own days, so the table is read once.
     """
     start = as_of - dt.timedelta(days=days - 1)
-    firsts = ud_all.groupBy("user_id").agg(
-        F.min(F.when(F.col("is_feed"), F.col("date"))).alias("ff"),
-        F.min(F.when(F.col("is_messenger"), F.col("date"))).alias("fm"))
-    firsts = firsts.withColumn("fa", F.least("ff", "fm"))
-    contributions = (
-        firsts.select(F.col("fa").alias("date"), F.lit(1).alias("app"), F.lit(0).alias("feed"),
-                      F.lit(0).alias("msg"), F.lit(0).alias("both_active"),
-                      F.when(F.col("ff") == F.col("fm"), 1).otherwise(0).alias("both_first"))
-        .unionByName(firsts.where(F.col("ff").isNotNull()).select(
-            F.col("ff").alias("date"), F.lit(0).alias("app"), F.lit(1).alias("feed"),
-            F.lit(0).alias("msg"), F.lit(0).alias("both_active"), F.lit(0).alias("both_first")))
-        .unionByName(firsts.where(F.col("fm").isNotNull()).select(
-            F.col("fm").alias("date"), F.lit(0).alias("app"), F.lit(0).alias("feed"),
-            F.lit(1).alias("msg"), F.lit(0).alias("both_active"), F.lit(0).alias("both_first")))
-        .unionByName(ud_all.where(F.col("is_feed") & F.col("is_messenger")).select(
-            "date", F.lit(0).alias("app"), F.lit(0).alias("feed"), F.lit(0).alias("msg"),
-            F.lit(1).alias("both_active"), F.lit(0).alias("both_first")))
-    )
-    daily = (contributions.where(F.col("date").between(start, as_of)).groupBy("date").agg(
-        F.sum("app").cast("bigint").alias("new_app_users"),
-        F.sum("feed").cast("bigint").alias("new_feed_users"),
-        F.sum("msg").cast("bigint").alias("new_messenger_users"),
-        F.sum("both_active").cast("bigint").alias("both_first_users"),
-        F.sum("both_first").cast("bigint").alias("both_first_time_users")))
+    user = Window.partitionBy("user_id")
+    dated = ud_all.select(
+        "date", "is_feed", "is_messenger", F.min("date").over(user).alias("first_app"),
+        F.min(F.when(F.col("is_feed"), F.col("date"))).over(user).alias("first_feed"),
+        F.min(F.when(F.col("is_messenger"), F.col("date"))).over(user).alias("first_messenger"))
+    new_feed, new_messenger = F.col("first_feed") == F.col("date"), F.col("first_messenger") == F.col("date")
+    daily = dated.where(F.col("date").between(start, as_of)).groupBy("date").agg(
+        F.count_if(F.col("first_app") == F.col("date")).alias("new_app_users"),
+        F.count_if(new_feed).alias("new_feed_users"),
+        F.count_if(new_messenger).alias("new_messenger_users"),
+        F.count_if(F.col("is_feed") & F.col("is_messenger")).alias("both_first_users"),
+        F.count_if(new_feed & new_messenger).alias("both_first_time_users"))
     cols = ["new_app_users", "new_feed_users", "new_messenger_users", "both_first_users",
             "both_first_time_users"]
     out = complete_dates(spark, daily, start, as_of, {c: "bigint" for c in cols})

@@ -170,18 +170,24 @@ def dim_dates(spark: SparkSession, start: dt.date, days: int = 730) -> DataFrame
 # without a self-join on a shifted date.
 # ---------------------------------------------------------------------------
 
+def _cube_dims(dims: DataFrame | None) -> tuple[str, ...]:
+    return () if dims is None else tuple(CUBE_DIMS)
+
+
 def _with_lifetime(user_rows: DataFrame) -> DataFrame:
     first = F.min("date").over(Window.partitionBy("user_id"))
     return user_rows.withColumn("lifetime", F.datediff(F.col("date"), first))
 
 
-def _cube(user_rows: DataFrame, dims: DataFrame, as_of: dt.date, measures: dict[str, Column],
+def _cube(user_rows: DataFrame, dims: DataFrame | None, as_of: dt.date, measures: dict[str, Column],
           shifted_name: str) -> DataFrame:
     """Cube rows in one pass: every user-day emits its own row, and a lifetime-0
     user-day also emits a copy dated seven days later that only counts toward
     ``shifted_name``; both leave through one ``explode``, so the user-day, window
     and dimension join are computed once."""
-    rows = _with_lifetime(user_rows).join(dims.select("user_id", *CUBE_DIMS), "user_id", "left")
+    rows, by = _with_lifetime(user_rows), _cube_dims(dims)
+    if by:
+        rows = rows.join(dims.select("user_id", *by), "user_id", "left")
     names = list(measures)
     zero = [F.lit(None).cast("long").alias(k) for k in names]
     current = F.struct(F.col("date").alias("date"), *[m.cast("double").alias(k) for k, m in measures.items()],
@@ -189,13 +195,16 @@ def _cube(user_rows: DataFrame, dims: DataFrame, as_of: dt.date, measures: dict[
     later = F.when((F.col("lifetime") == 0) & (F.date_add("date", 7) <= F.lit(as_of)), F.struct(
         F.date_add("date", 7).alias("date"), *[z.cast("double").alias(k) for z, k in zip(zero, names)],
         F.lit(1).cast("long").alias(shifted_name)))
-    out = rows.select(*CUBE_DIMS, F.explode(F.array(current, later)).alias("r")).where(F.col("r").isNotNull())
-    return out.select(F.col("r.date").alias("date"), *CUBE_DIMS, *[F.col(f"r.{k}").alias(k) for k in names],
+    out = rows.select(*by, F.explode(F.array(current, later)).alias("r")).where(F.col("r").isNotNull())
+    return out.select(F.col("r.date").alias("date"), *by, *[F.col(f"r.{k}").alias(k) for k in names],
                       F.col(f"r.{shifted_name}").alias(shifted_name))
 
 
-def app_daily_activity(feed_ev: DataFrame, msg_ev: DataFrame, dims: DataFrame, as_of: dt.date) -> DataFrame:
-    """App cube from valid events: each message counts for its sender and receiver."""
+def app_daily_activity(feed_ev: DataFrame, msg_ev: DataFrame, dims: DataFrame | None, as_of: dt.date) -> DataFrame:
+    """App cube from valid events: each message counts for its sender and receiver.
+
+    Without ``dims`` there is one row per date, and no profile is read.
+    """
     sender = msg_ev.select("date", "user_id", F.lit(1).alias("sent"))
     receiver = msg_ev.select("date", F.col("receiver_id").alias("user_id"), F.lit(0).alias("sent"))
     f = feed_ev.select("date", "user_id", (F.col("action") == "view").cast("long").alias("v"),
@@ -218,7 +227,7 @@ def app_daily_activity_from_facts(feed_facts: DataFrame, msg_facts: DataFrame, d
     return _app_cube(f.unionByName(m), dims, as_of)
 
 
-def _app_cube(rows: DataFrame, dims: DataFrame, as_of: dt.date) -> DataFrame:
+def _app_cube(rows: DataFrame, dims: DataFrame | None, as_of: dt.date) -> DataFrame:
     ud = rows.groupBy("date", "user_id").agg(
         F.sum("v").alias("views"), F.sum("l").alias("likes"), F.sum("s").cast("long").alias("messages_sent"),
         (F.sum("fr") > 0).alias("is_feed"), (F.sum("mr") > 0).alias("is_messenger"))
@@ -233,11 +242,12 @@ def _app_cube(rows: DataFrame, dims: DataFrame, as_of: dt.date) -> DataFrame:
         "users_lifetime_7d": (lt == 7).cast("long"),
         "views": F.col("views"), "likes": F.col("likes"), "messages_sent": F.col("messages_sent"),
     }
+    by = _cube_dims(dims)
     rows = _cube(ud, dims, as_of, measures, "new_users_7_days_ago")
-    out = rows.groupBy("date", *CUBE_DIMS).agg(
+    out = rows.groupBy("date", *by).agg(
         *[F.coalesce(F.sum(k), F.lit(0)).cast("bigint").alias(k) for k in measures],
         F.sum("new_users_7_days_ago").cast("bigint").alias("new_users_7_days_ago"))
-    return out.select("date", *CUBE_DIMS, "total_users", "feed_only_users", "messenger_only_users",
+    return out.select("date", *by, "total_users", "feed_only_users", "messenger_only_users",
                       "both_services_users", "messenger_users", "new_users_lifetime_0",
                       "users_lifetime_7d", "new_users_7_days_ago", "views", "likes", "messages_sent")
 

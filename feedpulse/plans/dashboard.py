@@ -23,7 +23,7 @@ def app_kpis(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFram
     as_of = as_date(as_of)
     t = Tables(spark, root)
     feed_ev, msg_ev = feed_events(t.feed, LOG_START, as_of), sent_messages(t.messages, LOG_START, as_of)
-    cube = wh.app_daily_activity(feed_ev, msg_ev, wh.dim_users(feed_ev, msg_ev, as_of), as_of)
+    cube = wh.app_daily_activity(feed_ev, msg_ev, None, as_of)
     return kpi.app_kpis(spark, cube, LOG_START, as_of)
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from feedpulse.plans import cohorts, dashboard, report
+from feedpulse.plans import alerts, cohorts, dashboard, report
 from feedpulse.operators import warehouse as wh
 from feedpulse.plans.defaults import LOG_END, LOG_START
 from feedpulse.sources import Tables
@@ -50,3 +50,15 @@ def test_cube_join_is_not_forced_to_broadcast(spark, sf001):
     feed_ev, msg_ev = feed_events(t.feed, LOG_START, LOG_END), sent_messages(t.messages, LOG_START, LOG_END)
     logical = wh.app_daily_activity(feed_ev, msg_ev, wh.dim_users(feed_ev, msg_ev, LOG_END), LOG_END)
     assert "broadcast" not in logical._jdf.queryExecution().analyzed().toString().lower()
+
+
+@pytest.mark.parametrize("job, most", [(report.new_users, 2), (dashboard.app_kpis, 3), (alerts.same_slot_history, 2)],
+                         ids=["new_users", "app_kpis", "same_slot_history"])
+def test_each_log_is_read_once(spark, sf001, job, most):
+    # app_kpis reads the messages for their senders and for their receivers.
+    assert _plan(job(spark, sf001)).count("FileScan parquet") <= most
+
+
+def test_one_slot_of_the_day_is_filtered_before_the_shuffle(spark, sf001):
+    plan = _plan(alerts.same_slot_history(spark, sf001))
+    assert "hour(" in plan and plan.index("hour(") > plan.rindex("Exchange hashpartitioning(slot_start")
