@@ -116,3 +116,10 @@ def null_safe_text(col: str | Column) -> Column:
     """A value as text with NULL written as 'NULL'."""
     c = F.col(col) if isinstance(col, str) else col
     return F.coalesce(c.cast("string"), F.lit("NULL"))
+
+
+def array_median(values: str | Column) -> Column:
+    """Median of an array without NULLs; NULL for an empty one."""
+    ordered = F.array_sort(values)
+    size = F.size(ordered)
+    return (F.get(ordered, F.floor((size - 1) / 2).cast("int")) + F.get(ordered, F.floor(size / 2).cast("int"))) / 2

@@ -17,3 +17,6 @@ ALERT_NOW = dt.datetime(2026, 3, 18, 10, 7, 0)
 ALERT_DAY = dt.date(2026, 3, 18)
 # Forecast of the last week: train through this date, predict the next seven days.
 FORECAST_TRAIN_END = dt.date(2026, 3, 29)
+# Hours of that outage.
+DROP_START = dt.datetime(2026, 3, 18, 9)
+DROP_END = dt.datetime(2026, 3, 18, 13)
