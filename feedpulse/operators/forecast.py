@@ -11,6 +11,7 @@ Scores, leaderboards and tuning are plain aggregations of the predictions.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -289,3 +290,70 @@ def score(predictions: DataFrame, long: DataFrame, by: tuple[str, ...] = ("serie
         F.avg(F.when((F.abs(a) + F.abs(f)) > 0, 2 * err / (F.abs(a) + F.abs(f)))).alias("smape"),
         (F.sum(err) / F.sum(F.abs(a))).alias("wmape"),
         (F.sum(2 * err) / F.sum(F.abs(a) + F.abs(f))).alias("wsmape"))
+
+
+# ---------------------------------------------------------------------------
+# Forecasts by segment
+# ---------------------------------------------------------------------------
+
+LEAST_DAYS = 28
+SEGMENT_FORECAST_SCHEMA = ("series string, dimension string, value string, date date, actual double, prediction double, "
+                           "lower double, upper double, status string")
+
+
+def segment_days(feed_ev: DataFrame, msg_ev: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """actions and users per date for the whole app (dimension 'all') and every value of the ``by`` columns.
+
+    A user's rows are summed before they are counted under each value, so a hot
+    value is spread over its users.
+    """
+    rows = feed_ev.select("date", "user_id", *by, F.lit("feed").alias("log")).unionByName(
+        msg_ev.select("date", "user_id", *by, F.lit("messages").alias("log")))
+    per_user = rows.groupBy("date", "log", "user_id", *by).agg(F.count("*").alias("actions"))
+    segments = F.array(F.struct(F.lit("all").alias("dimension"), F.lit("").alias("value")),
+                       *[F.struct(F.lit(c).alias("dimension"), F.col(c).alias("value")) for c in by])
+    long = per_user.select("date", "log", "user_id", "actions", F.explode(segments).alias("segment"))
+    users = long.select("date", "log", "user_id", "actions", "segment.*").groupBy(
+        "dimension", "value", "date", "log", "user_id").agg(F.sum("actions").alias("actions"))
+    return users.groupBy("dimension", "value", "date").agg(
+        F.sum("actions").alias("actions"), F.count("user_id").alias("users"))
+
+
+def segment_forecast(days: DataFrame, as_of: dt.date, known_until: dt.date, damping: float = 0.8, horizon: int = 7,
+                     seed: int = 42) -> DataFrame:
+    """Forecast every segment's series by a damped local trend over a linear one, fitted through ``as_of``.
+
+    A series starts on its first date; later dates without rows are 0. Segments
+    not seen by ``as_of`` have no rows, and series under 28 dates have no
+    forecast but the status 'too_short'. Actuals end at ``known_until``.
+    """
+    last = as_of + dt.timedelta(days=horizon)
+    # One row per series: its length is bounded by the days, not by rows or users.
+    found = days.where(F.col("date") <= F.lit(last)).select("dimension", "value", "date", F.explode(F.array(*[
+        F.struct(F.lit(s).alias("series"), F.col(s).cast("double").alias("count")) for s in SERIES])).alias("s")
+    ).groupBy("s.series", "dimension", "value").agg(
+        F.min("date").alias("first"), F.map_from_entries(F.collect_list(F.struct("date", "s.count"))).alias("seen"))
+    dates = F.sequence("first", F.lit(last))
+    dense = found.where(F.col("first") <= F.lit(as_of)).select(
+        "series", "dimension", "value", "first",
+        F.transform(dates, lambda d: F.coalesce(F.element_at("seen", d), F.lit(0.0))).alias("counts"))
+    future = [as_of + dt.timedelta(days=n + 1) for n in range(horizon)]
+
+    def fit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for row in frame.itertuples(index=False):
+                counts = np.asarray(row.counts, dtype=float)
+                history, actual = counts[:-horizon], counts[-horizon:]
+                out = pd.DataFrame({"series": row.series, "dimension": row.dimension, "value": row.value, "date": future})
+                out["actual"] = [count if day <= known_until else None for day, count in zip(future, actual)]
+                if len(history) < LEAST_DAYS:
+                    yield out.assign(prediction=None, lower=None, upper=None, status="too_short")
+                    continue
+                model = fit_predict(history, np.zeros((len(history), 0)), np.zeros((horizon, 0)), "dlt", "linear",
+                                    damping, None, seed=seed)
+                yield out.assign(prediction=np.maximum(model.prediction, 0), lower=np.maximum(model.lower, 0),
+                                 upper=np.maximum(model.upper, 0), status="ok")
+
+    # The series are few bytes but take long to fit, so they are dealt by cores instead of by size.
+    dealt = dense.repartition(dense.sparkSession.sparkContext.defaultParallelism, "dimension", "value", "series")
+    return dealt.mapInPandas(fit, SEGMENT_FORECAST_SCHEMA)

@@ -192,6 +192,16 @@ def forecast_last_week(spark: SparkSession, root: str, train_end: dt.date = FORE
     return out.select("series", "date", "actual", "prediction", "lower", "upper")
 
 
+def segment_forecast(spark: SparkSession, root: str, as_of: dt.date = FORECAST_TRAIN_END) -> DataFrame:
+    """Actions and users of the whole app and of every source, OS, country and city, forecast for seven days."""
+    apply_job_conf(spark)
+    t = Tables(spark, root)
+    as_of = as_date(as_of)
+    days = fc.segment_days(feed_events(t.feed, LOG_START, LOG_END), sent_messages(t.messages, LOG_START, LOG_END),
+                           ("source", "os", "country", "city"))
+    return fc.segment_forecast(days, as_of, LOG_END)
+
+
 # Reference SQL (DuckDB) of the daily series at the default as_of.
 DAILY_SERIES_SQL = """
 WITH f AS (SELECT CAST(time AS DATE) AS date, COUNT(*) AS fa, COUNT(DISTINCT user_id) AS fu FROM feed_actions

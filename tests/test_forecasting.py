@@ -100,3 +100,29 @@ def test_tau_b_small():
     x = np.array([1.0, 2.0, 3.0, 4.0])
     y = np.array([1.0, 3.0, 2.0, 4.0])
     assert abs(fc._tau_b(x, y) - (4 / 6)) < 1e-12
+
+
+def test_segment_forecast(spark, sf001):
+    rows = jobs.segment_forecast(spark, sf001).toPandas()
+    assert not rows.duplicated(["series", "dimension", "value", "date"]).any()
+    whole = rows[rows.dimension == "all"].sort_values(["series", "date"])
+    daily = jobs.daily_series(spark, sf001).where("date > '2026-03-29'").orderBy("date").toPandas()
+    assert whole.actual.tolist() == daily.actions.tolist() + daily.users.tolist()
+    fitted = rows[rows.status == "ok"]
+    assert ((0 <= fitted.lower) & (fitted.lower <= fitted.prediction) & (fitted.prediction <= fitted.upper)).all()
+    assert rows[rows.status == "too_short"].prediction.isna().all()
+    fitted = fitted.assign(error=2 * (fitted.actual - fitted.prediction).abs() / (fitted.actual + fitted.prediction))
+    series = fitted.groupby(["series", "dimension", "value"], dropna=False).agg({"error": "mean", "actual": "mean"})
+    assert (series.xs("all", level="dimension").error <= 0.25).all()
+    assert (series[series.actual >= 100].error <= 0.4).all()
+
+
+def test_segments_start_on_their_first_date(spark):
+    """Made-up counts: one series long enough, one too short, one that begins after the fit."""
+    as_of = dt.date(2026, 2, 10)
+    days = [("city", name, as_of + dt.timedelta(days=ago), 5, 3)
+            for name, ago in (("old", -27), ("old", 0), (None, -26), ("later", 1))]
+    frame = spark.createDataFrame(days, "dimension string, value string, date date, actions long, users long")
+    out = fc.segment_forecast(frame, as_of, as_of + dt.timedelta(days=2)).collect()
+    assert {(r.value, r.status) for r in out} == {("old", "ok"), (None, "too_short")} and len(out) == 28
+    assert [r.actual for r in sorted(out, key=lambda r: r.date) if r.value == "old" and r.series == "users"] == [0, 0] + [None] * 5
