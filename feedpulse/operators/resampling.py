@@ -1,32 +1,33 @@
-"""Distributed resampling: bootstrap, Poisson bootstrap and relabelling kernels.
-
-Users are never shuffled once per replicate. Each unit goes to a hash block
-(``xxhash64(user_id)`` modulo the block count, fixed by the data size), and a
-block task draws all replicates for its own units and emits one row of partial
-sums per replicate; ``groupBy(replicate)`` then adds the blocks up.
-
-Exact arm sizes are kept by first allocating each replicate's draws to the
-blocks: a multinomial split of the arm size for the bootstrap, a multivariate
-hypergeometric split of the test size for relabelling. That allocation is a
-small job per (experiment, arm) over block sizes only. Inside a block, the
-draws are uniform over its units, sorted by user id, with a generator seeded
-by (seed, experiment, arm, block), so results depend on the seed and the data,
-never on Spark's partitioning. Poisson weights depend only on (seed,
-experiment, replicate, user) through a counter-based hash.
+"""Distributed resampling: bootstrap, Poisson bootstrap and relabelling.
+
+Units with equal values are interchangeable, so the bootstrap and relabelling
+draw how many units of each distinct value enter a replicate: a multinomial
+split of the arm size, and a multivariate hypergeometric split of the test size.
+This has the distribution of drawing single units, and its cost follows the
+number of distinct values (pairs of likes and views), not the number of users.
+Replicates are dealt to tasks in chunks of fixed size. Each chunk has its own
+generator, seeded by (seed, experiment, arm, chunk), and values are sorted, so
+results depend on the seed and an experiment's own data only.
+
+The Poisson bootstrap gives every unit its own weights. They depend only on (seed,
+experiment, arm, replicate, user) through a counter-based hash; units are dealt
+to hash blocks, and each block emits one row of partial sums per replicate.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BLOCK_UNITS = 20000        # target units per block
-WEIGHT_CELLS = 5_000_000   # replicate x unit weights held at once inside a block task
+BLOCK_UNITS = 20000        # target units per block of the Poisson bootstrap
+WEIGHT_CELLS = 5_000_000   # replicate x unit (or value) weights held at once inside a task
+CHUNK_REPS = 500           # replicates drawn by one generator
 ARM_CODE = {"control": 0, "test": 1, "pool": 2}
 
 
@@ -51,87 +52,58 @@ def _sums_schema(stats: list[str]) -> T.StructType:
                          *[T.StructField(f"s_{s}", T.DoubleType()) for s in stats]])
 
 
-_ALLOC_SCHEMA = T.StructType([T.StructField("experiment_id", T.LongType()), T.StructField("arm", T.StringType()),
-                              T.StructField("block", T.IntegerType()),
-                              T.StructField("alloc", T.ArrayType(T.IntegerType()))])
-
-
-def _allocate(sizes: DataFrame, reps: int, seed: int, kind: str) -> DataFrame:
-    """Per (experiment, arm, block): the number of draws of each replicate.
-
-    ``kind`` 'multinomial' splits the group's size over its blocks; 'hypergeometric'
-    splits ``n_take`` (a column on ``sizes``) without replacement.
-    """
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("block")
-        exp, arm = int(pdf.experiment_id.iloc[0]), str(pdf.arm.iloc[0])
-        rng = np.random.default_rng([seed, exp, ARM_CODE[arm], 0])
-        n_b = pdf.n_block.to_numpy(np.int64)
-        if kind == "multinomial":
-            counts = rng.multinomial(int(n_b.sum()), n_b / n_b.sum(), size=reps)
-        else:
-            counts = rng.multivariate_hypergeometric(n_b, int(pdf["n_take"].iloc[0]), size=reps)
-        return pd.DataFrame({"experiment_id": exp, "arm": arm, "block": pdf.block.to_numpy(np.int32),
-                             "alloc": [col.astype(np.int32) for col in counts.T]})
-
-    return sizes.groupBy("experiment_id", "arm").applyInPandas(fn, _ALLOC_SCHEMA)
-
-
-def _kernel(units: DataFrame, alloc: DataFrame, stats: list[str], reps: int, seed: int, kind: str) -> DataFrame:
-    """Per-replicate sums of ``stats`` over the drawn units, per block."""
+def _drawn_sums(units: DataFrame, stats: list[str], taken: Column, reps: int, seed: int, replace: bool) -> DataFrame:
+    """Per (experiment, arm, rep): sums of ``stats`` over as many drawn units as ``taken`` marks."""
+    arm = ["experiment_id", "arm"]
+    alike = units.groupBy(*arm, *stats).agg(F.count("*").alias("units"), F.count_if(taken).alias("taken"))
+    # One row per arm with its distinct values, repeated for every chunk of replicates.
+    values = alike.groupBy(*arm).agg(
+        F.sum("taken").alias("taken"),
+        F.array_sort(F.collect_list(F.struct(*[F.col(s).cast("double").alias(s) for s in stats], "units"))).alias("alike"))
+    chunks = values.select(
+        *arm, "taken", *[F.col(f"alike.{name}").alias(name) for name in (*stats, "units")],
+        F.explode(F.sequence(F.lit(0), F.lit((reps - 1) // CHUNK_REPS))).alias("chunk"))
     schema = _sums_schema(stats)
 
-    def fn(key: tuple, u: pd.DataFrame, a: pd.DataFrame) -> pd.DataFrame:
-        if u.empty or a.empty:
-            return pd.DataFrame(columns=schema.fieldNames())
-        u = u.sort_values(["user_id", *stats])  # a user in both arms has two rows
-        exp, arm, block = int(key[0]), str(key[1]), int(key[2])
-        x = u[stats].to_numpy(float)
-        n = len(u)
-        m = np.asarray(a.alloc.iloc[0], dtype=np.int64)
-        rng = np.random.default_rng([seed, exp, ARM_CODE[arm], block + 1])
-        sums = np.empty((reps, len(stats)))
-        step = rep_chunk(n)
-        for lo in range(0, reps, step):
-            hi = min(reps, lo + step)
-            if kind == "multinomial":
-                w = rng.multinomial(m[lo:hi], np.full(n, 1.0 / n))
-            else:
-                ranks = rng.random((hi - lo, n)).argsort(axis=1).argsort(axis=1)
-                w = (ranks < m[lo:hi, None]).astype(float)
-            sums[lo:hi] = w @ x
-        out = pd.DataFrame(sums, columns=[f"s_{s}" for s in stats])
-        out.insert(0, "rep", np.arange(reps, dtype=np.int32))
-        out.insert(0, "arm", arm)
-        out.insert(0, "experiment_id", exp)
-        return out
-
-    keys = ["experiment_id", "arm", "block"]
-    parts = units.groupBy(*keys).cogroup(alloc.groupBy(*keys)).applyInPandas(fn, schema)
-    return parts.groupBy("experiment_id", "arm", "rep").agg(*[F.sum(f"s_{s}").alias(f"s_{s}") for s in stats])
+    def draw(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for row in frame.to_dict("records"):
+                x = np.column_stack([np.asarray(row[s], dtype=float) for s in stats])
+                sizes = np.asarray(row["units"], dtype=np.int64)
+                rng = np.random.default_rng([seed, row["experiment_id"], ARM_CODE[row["arm"]], row["chunk"]])
+                first = row["chunk"] * CHUNK_REPS
+                last = min(reps, first + CHUNK_REPS)
+                step = rep_chunk(len(sizes))
+                sums = []
+                for low in range(first, last, step):
+                    count = min(step, last - low)
+                    if replace:
+                        weights = rng.multinomial(row["taken"], sizes / sizes.sum(), size=count)
+                    else:
+                        weights = rng.multivariate_hypergeometric(sizes, row["taken"], size=count, method="marginals")
+                    sums.append(weights @ x)
+                out = pd.DataFrame(np.concatenate(sums), columns=[f"s_{s}" for s in stats])
+                yield out.assign(experiment_id=row["experiment_id"], arm=row["arm"],
+                                 rep=np.arange(first, last, dtype=np.int32))[schema.fieldNames()]
+
+    # A chunk is few bytes but takes long to draw, so chunks are dealt by cores instead of by size.
+    cores = units.sparkSession.sparkContext.defaultParallelism
+    return chunks.repartition(cores, *arm, "chunk").mapInPandas(draw, schema)
 
 
 def bootstrap_sums(units: DataFrame, stats: list[str], reps: int, seed: int) -> DataFrame:
     """Per (experiment, arm, rep): sums of ``stats`` over a with-replacement
     resample of the arm at its own size."""
-    blocks = block_count(units, ["experiment_id", "arm"])
-    b = with_blocks(units.select("experiment_id", "arm", "user_id", *stats), blocks)
-    sizes = b.groupBy("experiment_id", "arm", "block").agg(F.count("*").alias("n_block"))
-    return _kernel(b, _allocate(sizes, reps, seed, "multinomial"), stats, reps, seed, "multinomial")
+    return _drawn_sums(units, stats, F.lit(True), reps, seed, replace=True)
 
 
 def relabel_sums(units: DataFrame, stats: list[str], reps: int, seed: int) -> DataFrame:
     """Per (experiment, rep): sums of ``stats`` over the units relabelled 'test'
-    when arm labels are shuffled among all units at fixed arm sizes."""
-    pool = units.select("experiment_id", F.lit("pool").alias("arm"), "user_id", *stats,
-                        (F.col("arm") == "test").cast("int").alias("_is_test"))
-    blocks = block_count(pool, ["experiment_id"])
-    b = with_blocks(pool, blocks)
-    sizes = b.groupBy("experiment_id", "arm", "block").agg(F.count("*").alias("n_block"))
-    takes = b.groupBy("experiment_id").agg(F.sum("_is_test").alias("n_take"))
-    sizes = sizes.join(F.broadcast(takes), "experiment_id")
-    alloc = _allocate(sizes, reps, seed, "hypergeometric")
-    return _kernel(b.drop("_is_test"), alloc, stats, reps, seed, "hypergeometric").drop("arm")
+    when arm labels are shuffled among all units at fixed arm sizes.
+
+    NumPy draws from up to a billion units per experiment and raises beyond."""
+    pool = units.withColumn("is_test", F.col("arm") == "test").withColumn("arm", F.lit("pool"))
+    return _drawn_sums(pool, stats, F.col("is_test"), reps, seed, replace=False).drop("arm")
 
 
 _C1 = np.uint64(0x9E3779B97F4A7C15)
@@ -191,9 +163,9 @@ def by_arm(sums: DataFrame, stats: list[str]) -> DataFrame:
     return sums.groupBy("experiment_id", "rep").agg(*cols)
 
 
-def quantile_of_sorted(arr: str, q) -> F.Column:
+def quantile_of_sorted(arr: str, q) -> Column:
     """Linear-interpolated quantile of a sorted array column at level q (column or float)."""
-    qc = q if isinstance(q, F.Column) else F.lit(float(q))
+    qc = q if isinstance(q, Column) else F.lit(float(q))
     n = F.size(F.col(arr))
     pos = qc * (n - 1)
     lo = F.floor(pos).cast("int")

@@ -150,3 +150,17 @@ def test_power_grows_with_the_planted_effect(spark):
                              reps=1500, seed=3).first()
     assert null.power < 0.5 and big.power > 0.95
     assert big.mean_effect > null.mean_effect and null.control_users == 200
+
+
+def test_draws_ignore_other_experiments_and_row_order(spark):
+    """Made-up users, some in both arms: an experiment's sums depend on its own rows and the seed only."""
+    from feedpulse.operators.resampling import bootstrap_sums, relabel_sums
+
+    rows = [(1, arm, user, float(user % 5), float(5 + user % 7)) for arm in ("control", "test") for user in range(60)]
+    other = [(2, "control", user, 1.0, float(user)) for user in range(500)] + [(2, "test", 1, 1.0, 2.0)]
+    columns = "experiment_id long, arm string, user_id long, likes double, views double"
+    alone, beside = (spark.createDataFrame(r, columns) for r in (rows, (other + rows)[::-1]))
+    for sums in (bootstrap_sums, relabel_sums):
+        want = sums(alone, ["likes", "views"], 700, 3)
+        got = sums(beside.repartition(5), ["likes", "views"], 700, 3).where("experiment_id = 1")
+        assert sorted(got.collect()) == sorted(want.collect()) and want.select("rep").distinct().count() == 700
