@@ -203,6 +203,72 @@ def _damped_sum(phi: float, horizon: int) -> np.ndarray:
     return np.cumsum(phi ** np.arange(1, horizon + 1))
 
 
+# ---------------------------------------------------------------------------
+# Local and global trend
+# ---------------------------------------------------------------------------
+
+POWERS = np.array([0.0, 0.25, 0.5, 0.75, 0.9, 1.0])
+
+
+def _local_global_trend(y: np.ndarray, x: np.ndarray, x_future: np.ndarray, penalty: str | None,
+                        rng: np.random.Generator, draws: int, q: tuple[float, float]) -> Fit:
+    """Next value = level + size * level^power + share * local trend, for positive series.
+
+    Level and local trend are smoothed from the values alone. So for every
+    smoothing weight and power, size and share (0 to 1) follow by least squares.
+    A series with a value of 0 or less has NaN forecasts.
+    """
+    n, horizon = len(y), len(x_future)
+    if n < 3 or (y <= 0).any():
+        none = np.full(horizon, np.nan)
+        return Fit(none, none, none, np.full(n, np.nan), 0, {})
+    effect, effect_future = np.zeros(n), np.zeros(horizon)
+    if x.shape[1]:
+        b = global_fit(y, trend_design(np.arange(n, dtype=float), "linear"), x, penalty)[1]
+        effect, effect_future = (x - x.mean(axis=0)) @ b, (x_future - x.mean(axis=0)) @ b
+    z = y - effect
+    least = 1e-9 * float(y.max())
+    alphas, betas = (grid.ravel() for grid in np.meshgrid(ALPHAS, BETAS, indexing="ij"))
+    levels, trends = np.full((n, len(alphas)), z[0]), np.zeros((n, len(alphas)))
+    for i in range(1, n):
+        levels[i] = alphas * z[i] + (1 - alphas) * levels[i - 1]
+        trends[i] = betas * (levels[i] - levels[i - 1]) + (1 - betas) * trends[i - 1]
+    step, local = z[1:, None] - levels[:-1], trends[:-1]
+    best = None
+    for power in POWERS:
+        growth = np.maximum(levels[:-1], least) ** power
+        gg, gl, ll = (growth * growth).sum(0), (growth * local).sum(0), (local * local).sum(0)
+        gs, ls = (growth * step).sum(0), (local * step).sum(0)
+        spread = gg * ll - gl * gl
+        solvable = spread > 1e-9 * gg * ll
+        share = np.clip(np.where(solvable, (gg * ls - gl * gs) / np.where(solvable, spread, 1), 0), 0, 1)
+        size = (gs - share * gl) / gg
+        errors = ((step - size * growth - share * local) ** 2).sum(0)
+        i = int(np.argmin(errors))
+        if best is None or errors[i] < best[0]:
+            best = (errors[i], i, power, size[i], share[i])
+    _, i, power, size, share = best
+    alpha, beta = alphas[i], betas[i]
+
+    def following(level: np.ndarray, trend: np.ndarray) -> np.ndarray:
+        return level + size * np.maximum(level, least) ** power + share * trend
+
+    fitted = np.r_[z[0], following(levels[:-1, i], trends[:-1, i])]
+    resid = (z - fitted)[1:]
+    # The first path has no errors: it is the forecast.
+    level, trend = np.full(draws + 1, levels[-1, i]), np.full(draws + 1, trends[-1, i])
+    paths = np.empty((draws + 1, horizon))
+    for h in range(horizon):
+        paths[:, h] = following(level, trend) + np.r_[0.0, resid[rng.integers(0, len(resid), draws)]]
+        moved = alpha * paths[:, h] + (1 - alpha) * level
+        level, trend = moved, beta * (moved - level) + (1 - beta) * trend
+    paths += effect_future
+    pred = paths[0]
+    return Fit(pred, np.minimum(np.quantile(paths[1:], q[0], axis=0), pred),
+               np.maximum(np.quantile(paths[1:], q[1], axis=0), pred), fitted + effect, x.shape[1] + 5,
+               {"alpha": alpha, "beta": beta, "power": power, "size": size, "share": share})
+
+
 # ---------------------------------------------------------------------------
 # Families
 # ---------------------------------------------------------------------------
@@ -225,25 +291,12 @@ def fit_predict(y: np.ndarray, x: np.ndarray, x_future: np.ndarray, family: str,
         pred = np.full(horizon, lvl)
         return Fit(pred, np.quantile(paths, q[0], axis=0), np.quantile(paths, q[1], axis=0), fitted, 2,
                    {"alpha": alpha})
-    if family in ("dlt", "lgt"):
-        if family == "dlt":
-            phi = float(damping) if damping is not None and not math.isnan(damping) else 1.0
-            g, gf = trend_design(t, global_trend), trend_design(tf, global_trend)
-            trend_k = g.shape[1]
-        else:
-            phi = 1.0
-            yy = np.maximum(y, 1e-9)
-            best = None
-            for lam in (0.25, 0.5, 0.75, 1.0):
-                gl = np.column_stack([np.ones(n), (t + 1) ** lam])
-                c = np.linalg.lstsq(gl, yy, rcond=None)[0]
-                sse = float(np.sum((yy - gl @ c) ** 2))
-                if best is None or sse < best[0]:
-                    best = (sse, lam)
-            lam = best[1]
-            g = np.column_stack([np.ones(n), (t + 1) ** lam])
-            gf = np.column_stack([np.ones(horizon), (tf + 1) ** lam])
-            trend_k = 3
+    if family == "lgt":
+        return _local_global_trend(y, x, x_future, penalty, rng, draws, q)
+    if family == "dlt":
+        phi = float(damping) if damping is not None and not math.isnan(damping) else 1.0
+        g, gf = trend_design(t, global_trend), trend_design(tf, global_trend)
+        trend_k = g.shape[1]
         c, b = global_fit(y, g, x, penalty if x.shape[1] else None)
         glob = g @ c + (x @ b if x.shape[1] else 0.0)
         glob_f = gf @ c + (x_future @ b if x.shape[1] else 0.0)

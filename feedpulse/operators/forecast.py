@@ -145,13 +145,22 @@ def _config_of(pdf: pd.DataFrame) -> dict:
 
 
 def _fit_group(pdf: pd.DataFrame, seed: int) -> pd.DataFrame:
-    """Fit on rows with ``is_train`` and predict the others (sorted by date)."""
+    """Fit on rows with ``is_train`` and predict the others (sorted by date).
+
+    With under three days to fit, predictions are NULL.
+    """
     pdf = pdf.sort_values("date")
     cfg = _config_of(pdf)
     train = pdf[pdf.is_train]
     test = pdf[~pdf.is_train]
-    if len(train) < 3 or test.empty:
+    if test.empty:
         return pd.DataFrame(columns=_PRED_SCHEMA.fieldNames())
+    if len(train) < 3:
+        return pd.DataFrame({
+            "series": pdf.series.iloc[0], "config_id": int(pdf.config_id.iloc[0]), "fold": int(pdf.fold.iloc[0]),
+            "date": test.date.to_numpy(), "train_start": train.date.min() if len(train) else None,
+            "train_end": train.date.max() if len(train) else None, "actual": test.value.to_numpy(float),
+            "prediction": None, "lower": None, "upper": None})
     regs = cfg["regressors"]
     x = train[regs].to_numpy(float) if regs else np.zeros((len(train), 0))
     xf = test[regs].to_numpy(float) if regs else np.zeros((len(test), 0))
@@ -277,7 +286,8 @@ def naive_scale(long: DataFrame, predictions: DataFrame) -> DataFrame:
 
 
 def score(predictions: DataFrame, long: DataFrame, by: tuple[str, ...] = ("series", "config_id")) -> DataFrame:
-    """MSE, MAE, RMSSE, MAPE, SMAPE, WMAPE and WSMAPE of predictions against actuals."""
+    """MSE, MAE, RMSSE, MAPE, SMAPE, WMAPE and WSMAPE of predictions against actuals; NULL predictions don't count."""
+    predictions = predictions.where("prediction is not null")
     scale = naive_scale(long, predictions)
     p = predictions.join(scale, ["series", "config_id", "fold"], "left")
     a, f = F.col("actual"), F.col("prediction")

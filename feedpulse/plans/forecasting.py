@@ -74,9 +74,13 @@ def _fit_family(spark: SparkSession, root: str, family: str, as_of: dt.date, hor
 
 
 def fit_lgt(spark: SparkSession, root: str, as_of: dt.date = AS_OF, horizon: int = 7) -> DataFrame:
-    """Local and global trend models of each series, forecast ``horizon`` days."""
+    """Local and global trend models of each positive series, forecast ``horizon`` days.
+
+    Series with a value of 0 or less have no forecast but the status 'not_positive'.
+    """
     apply_job_conf(spark)
-    return _fit_family(spark, root, "lgt", as_of, horizon)
+    status = F.when(F.col("prediction").isNull(), "not_positive").otherwise("ok")
+    return _fit_family(spark, root, "lgt", as_of, horizon).withColumn("status", status)
 
 
 def fit_dlt(spark: SparkSession, root: str, as_of: dt.date = AS_OF, horizon: int = 7) -> DataFrame:

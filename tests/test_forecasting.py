@@ -126,3 +126,29 @@ def test_segments_start_on_their_first_date(spark):
     out = fc.segment_forecast(frame, as_of, as_of + dt.timedelta(days=2)).collect()
     assert {(r.value, r.status) for r in out} == {("old", "ok"), (None, "too_short")} and len(out) == 28
     assert [r.actual for r in sorted(out, key=lambda r: r.date) if r.value == "old" and r.series == "users"] == [0, 0] + [None] * 5
+
+
+def test_local_global_trend_recovers_a_planted_series():
+    """Each value exceeds the last by half its square root."""
+    values = [100.0]
+    for _ in range(67):
+        values.append(values[-1] + 0.5 * values[-1] ** 0.5)
+    fit = fit_predict(np.array(values[:60]), np.zeros((60, 0)), np.zeros((8, 0)), "lgt", None, None, None)
+    assert np.allclose(fit.prediction, values[60:], rtol=0.01)
+
+
+def test_local_global_trend_needs_positive_values():
+    fit = fit_predict(np.array([5.0, 0, 4, 6]), np.zeros((4, 0)), np.zeros((2, 0)), "lgt", None, None, None)
+    assert np.isnan(fit.prediction).all()
+
+
+def test_backtest_reports_series_too_short_to_fit(spark):
+    first = dt.date(2026, 1, 5)
+    flags = [False] * len(fc.FLAGS)
+    rows = [("new", first + dt.timedelta(days=day), 3.0, 1, *flags) for day in range(26, 35)]
+    columns = ", ".join(["series string, date date, value double, day_of_week int", *[f"{c} boolean" for c in fc.FLAGS]])
+    configs = spark.createDataFrame([(1, "dlt", "linear", 0.8, None, [], "expanding")],
+                                    "config_id long, family string, global_trend string, damping double, penalty string, "
+                                    "regressors array<string>, backtest_window string")
+    out = fc.backtest(spark.createDataFrame(rows, columns), configs, first, 35).collect()
+    assert len(out) == 7 and all(r.prediction is None and r.actual == 3.0 for r in out)
