@@ -158,7 +158,7 @@ def mann_whitney_test(df: DataFrame, keys: list[str], value: str = "value", buck
     totals = counts.groupBy(*keys, "_b").agg(F.sum("_n").alias("_bn"))
     wb = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.withColumn("_off", F.coalesce(F.sum("_bn").over(wb), F.lit(0)))
-    counts = counts.join(totals.select(*keys, "_b", "_off"), [*keys, "_b"])
+    counts = counts.join(F.broadcast(totals.select(*keys, "_b", "_off")), [*keys, "_b"])
     wv = Window.partitionBy(*keys, "_b").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
     before = F.col("_off") + F.coalesce(F.sum("_n").over(wv), F.lit(0))
     ranked = counts.withColumn("_mid", before + (F.col("_n") + 1) / 2.0)
