@@ -10,6 +10,10 @@ Texts that agree in a whole band of registers are candidates. In each bucket all
 texts are compared with its two most connected members instead of with each
 other, and a comparison counts the shingles themselves. Classes are the
 connected components of the verified links.
+
+Buckets that still hold several classes are searched again by the rarest
+shingles of their texts. Two texts that are similar enough must have one of them
+in common, so that no pair across classes is missed.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from feedpulse.llm.components import connected_components
-from feedpulse.llm.hashing import Shingles, hash_shingles, hash_words, mix
+from feedpulse.llm.hashing import Shingles, distinct_per_text, hash_shingles, hash_words, mix
 from feedpulse.llm.scratch import Scratch
 from feedpulse.llm.tables import corpus_table, sliced, text_array, with_small_batches
 
@@ -33,6 +37,8 @@ BAND_ROWS = 6
 REGISTERS = BANDS * BAND_ROWS
 #: Size of the bitmap that marks the texts to compare: 8 MB.
 MARKED_BITS = 1 << 26
+#: Counters of the texts that hold a shingle; shingles with the same upper bits share one.
+COUNTER_BITS = 20
 _SPREAD = np.uint64(0xFFFFFFFF)
 
 
@@ -105,15 +111,19 @@ def _shingle_set(text: pa.Scalar) -> np.ndarray:
     return np.unique(hash_shingles(hash_words(text_array(pa.array([text.as_py()], pa.string())))).hashes)
 
 
-def candidate_pairs(signed: DataFrame, scratch: Scratch) -> DataFrame:
-    """Pairs (a, b) of texts in a common band bucket, where b is one of the bucket's two hubs.
+def shared_bands(signed: DataFrame) -> DataFrame:
+    """Texts by band bucket (node, band, size), without buckets of one text."""
+    rows = signed.select("node", F.explode("bands").alias("band"))
+    sizes = rows.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    return rows.join(sizes, "band")
+
+
+def candidate_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b) of texts in a common band bucket, where one is among the bucket's two hubs.
 
     Hubs are the bucket's members that meet the most texts over all bands: of a
     family of edited copies, those closest to the original.
     """
-    rows = signed.select("node", F.explode("bands").alias("band"))
-    sizes = rows.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    shared = scratch.keep(rows.join(sizes, "band"), "shared-bands")
     met = shared.groupBy("node").agg(F.sum("size").alias("met"))
     ranked = shared.join(met, "node").select("band", F.struct("met", "node").alias("member"))
     first = ranked.groupBy("band").agg(F.max("member").alias("hub"))
@@ -123,6 +133,82 @@ def candidate_pairs(signed: DataFrame, scratch: Scratch) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def unsettled_texts(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """Texts (node, root) of the buckets in which two hubs leave pairs of different classes uncompared."""
+    placed = shared.where("size > 3").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    return placed.join(mixed.select("band"), "band").select("node", "root").distinct()
+
+
+def _distinct_shingles(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct shingle hashes of a batch's texts, their owners and their counters."""
+    shingles = hash_shingles(hash_words(text_array(batch.column("text"))))
+    first = distinct_per_text(shingles.hashes, shingles.owners)
+    hashes = shingles.hashes[first]
+    return hashes, shingles.owners[first], (hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    texts = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
+    for batch in sliced(batches, "text"):
+        texts += np.bincount(_distinct_shingles(batch)[2], minlength=len(texts))
+    used = np.flatnonzero(texts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(texts[used])], names=["counter", "texts"])
+
+
+def rare_shingles(texts: DataFrame) -> DataFrame:
+    """The rarest shingles of every text (node, root, text): all that it can share first with a similar text.
+
+    ``rest`` is how many of the text's ``size`` shingles are not rarer. In the order
+    from rare to frequent, the first common shingle of two similar texts lies in the
+    first fifth of both, and in the first ninth of the smaller one (``early``).
+    """
+    found = texts.select("text").mapInArrow(_counted, "counter bigint, texts bigint")
+    found = found.groupBy("counter").agg(F.sum("texts").alias("texts")).toArrow()
+    counts = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
+    counts[found["counter"].to_numpy()] = found["texts"].to_numpy()
+    frequency = texts.sparkSession.sparkContext.broadcast(counts)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "text"):
+            hashes, owners, counters = _distinct_shingles(batch)
+            order = np.lexsort((hashes, frequency.value[counters], owners))
+            sizes = np.bincount(owners, minlength=batch.num_rows)
+            before = np.arange(len(owners)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            size = sizes[owners]
+            early = before <= size * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-6
+            kept = np.flatnonzero(before <= size * (1 - SIMILARITY) + 1e-6)
+            at = pa.array(owners[kept])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes[order][kept].view(np.int64)), batch.column("node").take(at), batch.column("root").take(at),
+                 pa.array(size[kept]), pa.array((size - before)[kept]), pa.array(early[kept])],
+                names=["shingle", "node", "root", "size", "rest", "early"])
+
+    return texts.select("node", "root", "text").mapInArrow(
+        rarest, "shingle bigint, node binary, root binary, size bigint, rest bigint, early boolean")
+
+
+def pairs_across_classes(rare: DataFrame) -> DataFrame:
+    """Pairs (a, b) of texts of different classes that can be similar by their rarest shingles; no similar pair is missing."""
+    classes = rare.groupBy("shingle", "root").agg(F.count("*").alias("texts"))
+    largest = classes.groupBy("shingle").agg(F.max(F.struct("texts", "root")).alias("largest"), F.count("*").alias("classes"))
+    rows = rare.join(largest.where("classes > 1"), "shingle").withColumn("minor", F.col("root") != F.col("largest.root"))
+    left, right = rows.alias("l"), rows.alias("r")
+    close = (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.root") != F.col("r.root")) & (
+        F.least("l.rest", "r.rest") >= (F.col("l.size") + F.col("r.size")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6)
+    # Texts of a bucket's largest class meet those of the others only, not each other.
+    met = left.where("early and minor").join(right, close).select("l.node", F.col("r.node").alias("other")).union(
+        left.where("early and not minor").join(right.where("minor"), close).select("l.node", F.col("r.node").alias("other")))
+    return met.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+
+
+def verified_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose texts share enough shingles."""
+    joined = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("a_text")), "a")
+              .join(texts.select(F.col("node").alias("b"), F.col("text").alias("b_text")), "b"))
+    return joined.select("a", "b", "a_text", "b_text").mapInArrow(_verified, "a binary, b binary")
+
+
 def _possibly_in(place: Column, places: DataFrame) -> Column:
     """Whether a hash is among the hashes ``places.place``; few others pass.
 
@@ -158,14 +244,18 @@ def _placed(docs: DataFrame, text: str, key: str) -> DataFrame:
     texts = texts.where("text is not null").select("node", "text")
     signed = scratch.keep(texts.mapInArrow(_signed, "node binary, bands array<bigint>")
                           .where("size(bands) > 0").dropDuplicates(["node"]), "signed")
-    pairs = scratch.keep(candidate_pairs(signed, scratch), "pairs")
+    shared = scratch.keep(shared_bands(signed), "shared-bands")
+    pairs = scratch.keep(candidate_pairs(shared), "pairs")
     asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     near = texts.where(_possibly_in(F.xxhash64("node"), asked.select(F.xxhash64("node").alias("place"))))
     suspects = scratch.keep(near.join(asked, "node").dropDuplicates(["node"]), "suspects")
-    joined = (pairs.join(suspects.select(F.col("node").alias("a"), F.col("text").alias("a_text")), "a")
-              .join(suspects.select(F.col("node").alias("b"), F.col("text").alias("b_text")), "b"))
-    links = scratch.keep(joined.select("a", "b", "a_text", "b_text").mapInArrow(_verified, "a binary, b binary"), "links")
-    roots = connected_components(links, scratch)
+    roots = connected_components(scratch.keep(verified_links(pairs, suspects), "links"), scratch)
+    unsettled = scratch.keep(suspects.join(unsettled_texts(shared, roots), "node"), "unsettled")
+    across = pairs_across_classes(scratch.keep(rare_shingles(unsettled), "rare-shingles")).join(pairs, ["a", "b"], "left_anti")
+    more = scratch.keep(verified_links(scratch.keep(across, "pairs-across"), unsettled), "links-across")
+    if not more.isEmpty():
+        known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+        roots = connected_components(known.union(more), Scratch(docs.sparkSession, "near-duplicates"))
     return scratch.keep(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed")
 
 
