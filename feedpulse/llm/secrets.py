@@ -33,23 +33,52 @@ KINDS = {
     "github": re.compile(r"gh[pousr]_[A-Za-z0-9]{36,}"),
     "slack": re.compile(r"xox[abprs]-[A-Za-z0-9-]{20,}"),
     "jwt": re.compile(r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
-    "private_key": re.compile(r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----"),
+    # Up to the END line, or as far as a cut-off key goes on. Line ends may be written as \\n.
+    "private_key": re.compile(
+        r"-----BEGIN (?P<label>(?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?)-----"
+        r"(?:(?P<value>(?:(?!-----BEGIN ).)*?)-----END (?P=label)-----"
+        r"|(?P<cut>(?:(?:\s|\\[nr])*[A-Za-z0-9+/=]{16,})*(?:(?:\s|\\[nr])+[A-Za-z0-9+/=]+\s*\Z)?))", re.DOTALL),
 }
 BASE_KINDS = ("assign", "access", "hex")
 #: A text without the literal has no span of the kind.
 _LITERALS = {"access": ("AKIA",), "github": ("ghp_", "gho_", "ghu_", "ghs_", "ghr_"), "slack": ("xox",), "jwt": ("eyJ",),
-             "private_key": ("PRIVATE KEY-----",)}
+             "private_key": ("PRIVATE KEY",)}
 _NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _HEX_DIGITS = bytes(104 if chr(b) in "0123456789abcdef" else 32 for b in range(256))
 _ASSIGN_VALUE_LENGTH = 6
+_LINE_END = re.compile(r"\s|\\[nr]")
+_UNSPEAKABLE = re.compile(r"[bcdfghjklmnpqrstvwxz]{6}", re.IGNORECASE)
 
 _FOUND = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()),
                              ("value_hash", pa.string()), ("random", pa.bool_())]))
 
 
-def looks_random(value: str) -> bool:
-    """Whether a value mixes digits with letters and repeats few characters, as generated keys do."""
-    return len(value) >= 16 and len(set(value)) >= 8 and any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
+def looks_random(value: str, kind: str = "assign") -> bool:
+    """Whether a value of a kind can be a generated or chosen secret instead of a placeholder or an ordinary word.
+
+    Long hexadecimal runs need digits and letters. Keys of a fixed format only need
+    to vary. An assigned value may be short; it needs a digit, or letters that do
+    not read as words, as "password: required" is no secret.
+    """
+    varied = len(set(value))
+    if kind == "hex":
+        return varied >= 8 and any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
+    if kind != "assign":
+        return varied >= 8
+    return varied >= 4 and (any(c.isdigit() for c in value) or not _reads_as_words(value))
+
+
+def _reads_as_words(value: str) -> bool:
+    """Whether the capitals only start words and no run of consonants is too long to speak."""
+    capitals = sum(a.islower() and b.isupper() for a, b in zip(value, value[1:]))
+    return capitals * 4 <= len(value) and not _UNSPEAKABLE.search(value)
+
+
+def _secret_value(kind: str, match: re.Match) -> str:
+    """The secret of a span; that of a private key is its body, however its lines are broken."""
+    if kind == "private_key":
+        return _LINE_END.sub("", match["value"] or match["cut"] or "")
+    return match["value"] if kind == "assign" else match[0]
 
 
 def _may_hold(kind: str, text: str, lowered: str, hex_runs: bytes) -> bool:
@@ -69,13 +98,13 @@ def find_secrets(text: str) -> list[dict]:
         if not _may_hold(kind, text, lowered, hex_runs):
             continue
         for match in pattern.finditer(text):
-            value = match["value"] if kind == "assign" else match[0]
+            value = _secret_value(kind, match)
             if kind == "assign" and len(value) < _ASSIGN_VALUE_LENGTH:
                 continue
             found.append((match.start(), order, {
                 "kind": kind, "start": match.start(), "end": match.end(),
                 "value_hash": hashlib.sha256(value.encode("utf-8", "replace")).hexdigest()[:32],
-                "random": looks_random(value)}))
+                "random": looks_random(value, kind)}))
     return [x for _, _, x in sorted(found, key=lambda f: f[:2])]
 
 
