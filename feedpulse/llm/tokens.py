@@ -32,6 +32,13 @@ def vocabulary(path: str) -> dict[bytes, int]:
     return {bytes(byte_of[c] for c in token): rank for token, rank in model["model"]["vocab"].items() if token not in special}
 
 
+@lru_cache(maxsize=1)
+def _added_tokens(path: str) -> dict[str, int]:
+    """Ids of the tokens that a vocabulary file adds to its byte strings, such as the mark between documents."""
+    with open(path, encoding="utf-8") as file:
+        return {x["content"]: x["id"] for x in json.load(file)["added_tokens"]}
+
+
 @lru_cache(maxsize=1)
 def _encoding(path: str):
     import tiktoken
@@ -43,25 +50,38 @@ class WordTokenizer:
     """Encodes texts exactly as the vocabulary's own tokenizer does, but each distinct word only once.
 
     Byte-level BPE never merges across the space that starts a word, so a text's
-    ids are those of its space-separated parts, each with its leading space.
+    ids are those of its space-separated parts, each with its leading space. An
+    added token of the vocabulary has its own id wherever it stands.
     """
 
     def __init__(self, path: str):
         self.encoding = _encoding(path)
+        self.added = {token: array("H", [number]).tobytes() for token, number in _added_tokens(path).items()}
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.cut = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if self.added else None
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """16-bit little-endian ids of every text."""
-        parts = [[text] if _LONG_SPACE.search(text) else _words(text) for text in texts]
-        if len(self.known) > CACHE_WORDS:
+        parts = [self._parts(text) for text in texts]
+        if len(self.known) > CACHE_WORDS or not self.known:
             self.known.clear()
+            self.known.update(self.added)
         known = self.known
         encode = self.encoding.encode_ordinary
         for word in {p for words in parts for p in words if p not in known}:
             known[word] = array("H", encode(word)).tobytes()
         return [b"".join([known[p] for p in words]) for words in parts]
 
+    def _parts(self, text: str) -> list[str]:
+        """Added tokens and the words between them."""
+        if not any(token in text for token in self.added):
+            return _words(text)
+        return [part for piece in self.cut.split(text) for part in ([piece] if piece in self.added else _words(piece))]
+
 
 def _words(text: str) -> list[str]:
+    if _LONG_SPACE.search(text):
+        return [text]
     first, *rest = text.split(" ")
     return [first, *[" " + word for word in rest]]
