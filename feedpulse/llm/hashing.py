@@ -1,12 +1,14 @@
 """Vectorised hashing of words and word shingles over whole batches of texts.
 
-A word is a maximal run of ASCII letters, digits and non-ASCII bytes of the
-lower-cased text. All texts of a batch are hashed together with NumPy, so the
+A word is a maximal run of letters, digits and marks of the lower-cased text. In
+scripts without spaces between words every character is a word. All texts of a batch are hashed together with NumPy, so the
 cost per word is a few array operations instead of a Python object.
 """
 
 from __future__ import annotations
 
+import unicodedata
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +31,12 @@ def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
 
 
 _WORD_BYTE = bytes(b >= 128 or chr(b).isalnum() for b in range(256))
+#: Scripts written without spaces between words, by first and last code point.
+_UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF), (0x1B00, 0x1B7F),
+             (0x3005, 0x3007), (0x3021, 0x3029), (0x3031, 0x312F), (0x31A0, 0x31BF), (0x31F0, 0x31FF), (0x3400, 0x4DBF),
+             (0x4E00, 0xA48F), (0xA980, 0xA9FF), (0xAA60, 0xAADF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x1AFF0, 0x1B16F),
+             (0x20000, 0x3FFFD))
+_PART, _SEPARATOR, _ALONE = 0, 1, 2
 _powers: list[np.ndarray] = []
 
 
@@ -42,6 +50,38 @@ def _power_tables(size: int) -> list[np.ndarray]:
     return _powers
 
 
+@lru_cache(maxsize=1)
+def _character_kinds() -> np.ndarray:
+    """For every code point beyond ASCII whether it is part of a word, separates words or is a word alone."""
+    kinds = np.zeros(0x110000, dtype=np.uint8)
+    for first, last in _UNSPACED:
+        kinds[first:last + 1] = _ALONE
+    for point in range(0x80, 0x20000):
+        category = unicodedata.category(chr(point))
+        if category[0] in "PSZ" or category == "Cc" or point in (0x200B, 0xFEFF):
+            kinds[point] = _SEPARATOR
+    return kinds
+
+
+def _split_beyond_ascii(data: np.ndarray, in_word: np.ndarray, cuts: np.ndarray) -> None:
+    """Take separators beyond ASCII out of the words, and cut before and after characters that are words alone."""
+    leads = np.flatnonzero(data >= 0xC0)
+    if not len(leads):
+        return
+    first = data[leads]
+    sizes = 2 + (first >= 0xE0) + (first >= 0xF0)
+    points = first.astype(np.int64) & (0x7F >> sizes)
+    for step in (1, 2, 3):
+        longer = sizes > step
+        points[longer] = points[longer] << 6 | data[leads[longer] + step] & 0x3F
+    kinds = _character_kinds()[points]
+    for step in range(4):
+        in_word[leads[(kinds == _SEPARATOR) & (sizes > step)] + step] = False
+    alone = kinds == _ALONE
+    cuts[leads[alone]] = True
+    cuts[leads[alone] + sizes[alone]] = True
+
+
 class Words(NamedTuple):
     """Hashes of all words of a batch; text ``i`` owns ``bounds[i]`` to ``bounds[i + 1]``."""
 
@@ -60,9 +100,10 @@ def hash_words(texts: pa.Array, stem_bytes: int = 4) -> Words:
     data = data[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
     total = len(data)
-    in_word = np.frombuffer(data.tobytes().translate(_WORD_BYTE), dtype=bool)
+    in_word = np.frombuffer(bytearray(data.tobytes().translate(_WORD_BYTE)), dtype=bool)
     cuts = np.zeros(total + 1, dtype=bool)
     cuts[offsets] = True
+    _split_beyond_ascii(data, in_word, cuts)
     hashes, lengths, stems, begins = [], [], [], []
     low = 0
     while low < total:
