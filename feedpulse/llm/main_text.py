@@ -4,7 +4,8 @@ A page is read into a tree of block elements. Every paragraph passes points for
 its length and its commas to its ancestors, discounted by the share of its text
 that lies in links. The container with the most points is kept together with
 siblings that hold comparable text; menus, notices, adverts, comments and other
-page furniture are set aside before the scoring.
+page furniture are set aside before the scoring. An element that looks like
+furniture but wraps the body of the page is none.
 """
 
 from __future__ import annotations
@@ -44,17 +45,22 @@ modal nav navbar navigation newsletter notice notices notification overlay pager
 promotion recommended related replies reply respond responses share sharing sidebar signup skip social sponsor sponsored
 subscribe subscription teaser toolbar widget widgets""".split())
 _WORD = re.compile(r"[A-Za-z][a-z]*")
+#: Before a word for furniture, these tell what an element has around it, not what it is.
+_ABOUT = frozenset("has no with without hide".split())
 _SIBLING_SHARE = 0.2
 
 
 class Node:
     """A block element with the texts and child elements it holds, in page order."""
 
-    __slots__ = ("tag", "parent", "furniture", "points", "article", "parts")
+    __slots__ = ("tag", "parent", "furniture", "marked", "points", "article", "parts", "plain", "titled")
 
     def __init__(self, tag: str, parent: Node | None, furniture: bool = False, article: bool = False):
         self.tag, self.parent, self.furniture, self.article = tag, parent, furniture, article
+        self.marked = False
         self.points = 0.0
+        # Length of the text outside links, and whether a main heading or element is inside.
+        self.plain, self.titled = 0.0, tag in ("h1", "main")
         self.parts: list[Node | str] = []
 
 
@@ -72,14 +78,19 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
         if name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.IGNORECASE):
             return True
         if name in ("class", "id") and tag not in ("body", "html", "main"):
-            if any(word.lower() in FURNITURE_WORDS for word in _WORD.findall(value)):
+            words = [word.lower() for word in _WORD.findall(value)]
+            if any(word in FURNITURE_WORDS and before not in _ABOUT for before, word in zip(["", *words], words)):
                 return True
     return False
 
 
-def parse(page: str) -> Node:
-    """The tree of a page's blocks; unclosed and stray tags are tolerated. Paragraphs add their points on the way."""
+def parse(page: str, wrappers: frozenset[int] = frozenset()) -> list[Node]:
+    """All blocks of a page, its root first; unclosed and stray tags are tolerated. Paragraphs add their points on the way.
+
+    The blocks numbered in ``wrappers`` are no furniture, whatever they look like.
+    """
     root = node = Node("root", None)
+    nodes = [root]
     text: list[str] = []
     linked = 0
     in_link = False
@@ -90,6 +101,7 @@ def parse(page: str) -> Node:
         text.clear()
         if block:
             node.parts.append(block)
+            node.plain += len(block) * (1 - min(1.0, linked / len(block)))
             if not node.furniture:
                 _pass_points(node, block, min(1.0, linked / len(block)))
         linked = 0
@@ -121,13 +133,36 @@ def parse(page: str) -> Node:
             node = node.parent
         if tag in EMPTY:
             continue
-        own = _is_furniture(tag, match["attributes"], node.article)
+        own = len(nodes) not in wrappers and _is_furniture(tag, match["attributes"], node.article)
         child = Node(tag, node, node.furniture or own, node.article or tag in ("article", "main"))
+        child.marked = own
         node.parts.append(child)
+        nodes.append(child)
         node = child
     text.append(page[at:])
     flush()
-    return root
+    return nodes
+
+
+def _wrappers(nodes: list[Node], all_marked: bool) -> frozenset[int]:
+    """Numbers of the marked blocks that hold most of the page's text and are a form or hold its title, or of all that hold most."""
+    for node in reversed(nodes[1:]):
+        node.parent.plain += node.plain
+        node.parent.titled |= node.titled
+    return frozenset(i for i, node in enumerate(nodes) if node.marked and 2 * node.plain > nodes[0].plain and (
+        all_marked or node.titled or node.tag == "form"))
+
+
+def _scored(page: str) -> list[Node]:
+    """The blocks of a page, without furniture marks on those that wrap its body."""
+    nodes = parse(page)
+    wrappers = _wrappers(nodes, all_marked=False)
+    if wrappers:
+        nodes = parse(page, wrappers)
+    if not any(node.points for node in nodes):
+        every = _wrappers(parse(page), all_marked=True)
+        nodes = parse(page, every) if every else nodes
+    return nodes
 
 
 def _pass_points(node: Node, block: str, link_density: float) -> None:
@@ -163,7 +198,7 @@ def _texts(node: Node) -> list[str]:
 
 def main_text(page: str) -> str:
     """The article of a page, one line per block; empty if the page has none."""
-    nodes = _all_nodes(parse(page))
+    nodes = _all_nodes(_scored(page)[0])
     best = max(nodes, key=lambda n: n.points)
     if not best.points:
         return ""
