@@ -3,7 +3,7 @@
 A page is read into a tree of block elements. Every paragraph passes points for
 its length and its commas to its ancestors, discounted by the share of its text
 that lies in links. The container with the most points is kept together with
-siblings that hold comparable text; menus, notices, adverts, comments and other
+siblings whose text is mostly outside links; menus, notices, adverts, comments and other
 page furniture are set aside before the scoring. An element that looks like
 furniture but wraps the body of the page is none.
 """
@@ -47,13 +47,12 @@ subscribe subscription teaser toolbar widget widgets""".split())
 _WORD = re.compile(r"[A-Za-z][a-z]*")
 #: Before a word for furniture, these tell what an element has around it, not what it is.
 _ABOUT = frozenset("has no with without hide".split())
-_SIBLING_SHARE = 0.2
 
 
 class Node:
     """A block element with the texts and child elements it holds, in page order."""
 
-    __slots__ = ("tag", "parent", "furniture", "marked", "points", "article", "parts", "plain", "titled")
+    __slots__ = ("tag", "parent", "furniture", "marked", "points", "article", "parts", "plain", "titled", "own_plain")
 
     def __init__(self, tag: str, parent: Node | None, furniture: bool = False, article: bool = False):
         self.tag, self.parent, self.furniture, self.article = tag, parent, furniture, article
@@ -61,6 +60,8 @@ class Node:
         self.points = 0.0
         # Length of the text outside links, and whether a main heading or element is inside.
         self.plain, self.titled = 0.0, tag in ("h1", "main")
+        # The same length without the texts of blocks inside.
+        self.own_plain = 0.0
         self.parts: list[Node | str] = []
 
 
@@ -101,7 +102,8 @@ def parse(page: str, wrappers: frozenset[int] = frozenset()) -> list[Node]:
         text.clear()
         if block:
             node.parts.append(block)
-            node.plain += len(block) * (1 - min(1.0, linked / len(block)))
+            node.own_plain += len(block) * (1 - min(1.0, linked / len(block)))
+            node.plain = node.own_plain
             if not node.furniture:
                 _pass_points(node, block, min(1.0, linked / len(block)))
         linked = 0
@@ -212,15 +214,16 @@ def main_text(page: str) -> str:
         return "\n".join(_texts(best))
     kept: list[str] = []
     for part in best.parent.parts:
-        if part is best or (isinstance(part, Node) and not part.furniture and _belongs(part, best)):
+        if part is best or (isinstance(part, Node) and not part.furniture and _belongs(part)):
             kept += _texts(part)
     return "\n".join(kept)
 
 
-def _belongs(sibling: Node, best: Node) -> bool:
-    """Headings, paragraphs and containers with a fair share of the best one's points stay with it."""
-    return sibling.tag in ("p", "pre", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6") or \
-        sibling.points >= _SIBLING_SHARE * best.points
+def _belongs(sibling: Node) -> bool:
+    """Headings and paragraphs stay with the best container, and so do containers with most of their text outside links."""
+    if sibling.tag in ("p", "pre", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6"):
+        return True
+    return 2 * sum(node.own_plain for node in _all_nodes(sibling)) > sum(map(len, _texts(sibling)))
 
 
 @F.arrow_udf(StringType())
