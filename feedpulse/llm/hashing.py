@@ -31,6 +31,7 @@ def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
 
 
 _WORD_BYTE = bytes(b >= 128 or chr(b).isalnum() for b in range(256))
+_TOKEN_BYTE = bytes(b != 0x20 and not 0x09 <= b <= 0x0D for b in range(256))
 #: Scripts written without spaces between words, by first and last code point.
 _UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF), (0x1B00, 0x1B7F),
              (0x3005, 0x3007), (0x3021, 0x3029), (0x3031, 0x312F), (0x31A0, 0x31BF), (0x31F0, 0x31FF), (0x3400, 0x4DBF),
@@ -91,21 +92,19 @@ class Words(NamedTuple):
     stems: np.ndarray
 
 
-def hash_words(texts: pa.Array, stem_bytes: int = 4) -> Words:
-    """Hash every word of every text, its byte length and its first ``stem_bytes`` bytes."""
-    lowered = pc.utf8_lower(texts)
-    offsets = np.frombuffer(lowered.buffers()[1], dtype=np.int64)[lowered.offset:lowered.offset + len(lowered) + 1]
-    raw = lowered.buffers()[2]
-    data = np.frombuffer(raw, dtype=np.uint8) if raw is not None and raw.size else np.zeros(0, np.uint8)
-    data = data[offsets[0]:offsets[-1]]
-    offsets = offsets - offsets[0]
-    total = len(data)
-    in_word = np.frombuffer(bytearray(data.tobytes().translate(_WORD_BYTE)), dtype=bool)
-    cuts = np.zeros(total + 1, dtype=bool)
-    cuts[offsets] = True
-    _split_beyond_ascii(data, in_word, cuts)
+class Runs(NamedTuple):
+    """Hashes of all words of a run of bytes, where they begin, their byte lengths and the hashes of their stems."""
+
+    hashes: np.ndarray
+    begins: np.ndarray
+    letters: np.ndarray
+    stems: np.ndarray
+
+
+def _hash_runs(data: np.ndarray, in_word: np.ndarray, cuts: np.ndarray, stem_bytes: int) -> Runs:
+    """Hash every run of bytes marked as ``in_word``; ``cuts`` holds where a run ends although it goes on."""
     hashes, lengths, stems, begins = [], [], [], []
-    low = 0
+    total, low = len(data), 0
     while low < total:
         high = min(total, low + BLOCK_BYTES)
         while high < total and in_word[high] and not cuts[high]:
@@ -129,9 +128,49 @@ def hash_words(texts: pa.Array, stem_bytes: int = 4) -> Words:
         low = high
     if not hashes:
         none = np.zeros(0, np.uint64)
-        return Words(none, np.zeros(len(offsets), np.int64), np.zeros(0, np.int32), none)
-    bounds = np.searchsorted(np.concatenate(begins), offsets)
-    return Words(np.concatenate(hashes), bounds, np.concatenate(lengths), np.concatenate(stems))
+        return Runs(none, np.zeros(0, np.int64), np.zeros(0, np.int32), none)
+    return Runs(np.concatenate(hashes), np.concatenate(begins), np.concatenate(lengths), np.concatenate(stems))
+
+
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of a large-string array, and where each text begins in them (and the last one ends)."""
+    offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    raw = texts.buffers()[2]
+    data = np.frombuffer(raw, dtype=np.uint8) if raw is not None and raw.size else np.zeros(0, np.uint8)
+    return data[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
+def hash_words(texts: pa.Array, stem_bytes: int = 4) -> Words:
+    """Hash every word of every text, its byte length and its first ``stem_bytes`` bytes."""
+    data, offsets = text_bytes(pc.utf8_lower(texts))
+    in_word = np.frombuffer(bytearray(data.tobytes().translate(_WORD_BYTE)), dtype=bool)
+    cuts = np.zeros(len(data) + 1, dtype=bool)
+    cuts[offsets] = True
+    _split_beyond_ascii(data, in_word, cuts)
+    runs = _hash_runs(data, in_word, cuts, stem_bytes)
+    return Words(runs.hashes, np.searchsorted(runs.begins, offsets), runs.letters, runs.stems)
+
+
+def hash_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[Runs, np.ndarray]:
+    """Hash what stands between ASCII white space, unchanged; text ``i`` owns ``bounds[i]`` to ``bounds[i + 1]``."""
+    in_word = np.frombuffer(data.tobytes().translate(_TOKEN_BYTE), dtype=bool)
+    cuts = np.zeros(len(data) + 1, dtype=bool)
+    cuts[offsets] = True
+    runs = _hash_runs(data, in_word, cuts, 0)
+    return runs, np.searchsorted(runs.begins, offsets)
+
+
+class Spans:
+    """Hashes of any run of consecutive words, from prefix sums over their hashes."""
+
+    def __init__(self, hashes: np.ndarray):
+        powers, self._inverses = _power_tables(max(BLOCK_BYTES, len(hashes) + 1))
+        self._sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
+        np.multiply(hashes, powers[:len(hashes)], out=self._sums[1:])
+        np.cumsum(self._sums, out=self._sums)
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self._sums[ends] - self._sums[starts]) * self._inverses[starts], 3)
 
 
 class Shingles(NamedTuple):

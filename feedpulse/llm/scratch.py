@@ -18,8 +18,8 @@ class Scratch:
         self.spark = spark
         self.folder = run_dir(spark, job)
 
-    def keep(self, rows: DataFrame, name: str) -> DataFrame:
-        """Write ``rows`` and read them back."""
+    def keep(self, rows: DataFrame, name: str, folders: tuple[str, ...] = ()) -> DataFrame:
+        """Write ``rows``, in one folder for every value of the columns ``folders`` if any, and read them back."""
         path = f"{self.folder}/{name}"
-        rows.write.parquet(path)
+        rows.write.partitionBy(*folders).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
