@@ -205,6 +205,19 @@ def linearize(units: DataFrame, keys: list[str] = ("experiment_id",)) -> DataFra
 # Checks and tests
 # ---------------------------------------------------------------------------
 
+def every_experiment(result: DataFrame, experiments: DataFrame, zeros: tuple[str, ...] = (), **labels: tuple) -> DataFrame:
+    """``result`` with rows for experiments without any user too.
+
+    ``labels`` names further key columns and their values. Where a row was missing,
+    the counts in ``zeros`` are 0 and other figures NULL.
+    """
+    grid = experiments.select("experiment_id").distinct()
+    for name, values in labels.items():
+        grid = grid.withColumn(name, F.explode(F.array(*map(F.lit, values))))
+    filled = grid.join(result, ["experiment_id", *labels], "left")
+    return filled.select(*[F.coalesce(c, F.lit(0)).alias(c) if c in zeros else F.col(c) for c in result.columns])
+
+
 def check_split(units: DataFrame, alpha: float = 0.05) -> DataFrame:
     per_user = units.groupBy("experiment_id", "user_id").agg(F.count("*").alias("arms"))
     both = per_user.groupBy("experiment_id").agg(F.count_if(F.col("arms") > 1).alias("users_in_both"))
@@ -502,7 +515,7 @@ def experiment_readout(units: DataFrame, alpha: float = 0.05) -> DataFrame:
                    F.sum(F.when(F.col("arm") == CONTROL, F.col("views")))).alias("control_ctr"),
         safe_ratio(F.sum(F.when(F.col("arm") == TEST, F.col("likes"))),
                    F.sum(F.when(F.col("arm") == TEST, F.col("views")))).alias("test_ctr"))
-    x = s.join(lv, keys).join(pooled, keys)
+    x = pooled.join(s, keys, "left").join(lv, keys, "left")
     student, welch = student_columns(), welch_columns()
     use_student = F.col("levene_p") >= 0.05
     ok = (F.col("n_c") >= 2) & (F.col("n_t") >= 2)

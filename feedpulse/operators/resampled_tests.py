@@ -2,7 +2,8 @@
 
 Replicate statistics are one row per (experiment, replicate); intervals and
 rates aggregate those rows per experiment. Sorted replicate arrays are bounded
-by the number of replicates, not by the data.
+by the number of replicates, not by the data. A figure that an empty or tiny arm
+leaves undefined is NULL, and other experiments are not affected.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from feedpulse.operators.resampling import (bootstrap_sums, by_arm, poisson_sums
                                             relabel_sums)
 
 SECOND_MOMENTS = ["likes", "views", "l2", "v2", "lv"]
+# Sums in another order differ by this much at most; such statistics count as equal.
+_ROUNDING = 1e-12
 
 
 def _arm_totals(units: DataFrame, value: str | None = None) -> DataFrame:
@@ -41,11 +44,11 @@ def _interval(stats: DataFrame, lo_q, hi_q) -> DataFrame:
 
 
 def _ratio_result(reps_df: DataFrame, units: DataFrame, level: float) -> DataFrame:
-    stat = reps_df.select("experiment_id", (F.col("likes_t") / F.col("views_t")
-                                            - F.col("likes_c") / F.col("views_c")).alias("stat"))
+    stat = reps_df.select("experiment_id", (F.try_divide("likes_t", "views_t")
+                                            - F.try_divide("likes_c", "views_c")).alias("stat"))
     ci = _interval(stat, (1 - level) / 2, (1 + level) / 2)
     obs = _arm_totals(units).select(
-        "experiment_id", (F.col("likes_t_all") / F.col("views_t_all") - F.col("likes_c_all") / F.col("views_c_all"))
+        "experiment_id", (F.try_divide("likes_t_all", "views_t_all") - F.try_divide("likes_c_all", "views_c_all"))
         .alias("observed_diff"))
     out = obs.join(ci, "experiment_id")
     return out.withColumn("significant", (F.col("ci_low") > 0) | (F.col("ci_high") < 0))
@@ -77,7 +80,7 @@ def bootstrap_mean_diff(units: DataFrame, value: str = "ctr", reps: int = 9999,
     sums = by_arm(bootstrap_sums(x, ["x"], reps, seed), ["x"])
     sizes = _arm_totals(x.withColumn("likes", F.lit(0)).withColumn("views", F.lit(0)))
     reps_df = sums.join(F.broadcast(sizes.select("experiment_id", "n_c", "n_t")), "experiment_id").select(
-        "experiment_id", (F.col("x_t") / F.col("n_t") - F.col("x_c") / F.col("n_c")).alias("stat"))
+        "experiment_id", (F.try_divide("x_t", "n_t") - F.try_divide("x_c", "n_c")).alias("stat"))
     means = x.groupBy("experiment_id", "arm").agg(F.avg("x").alias("m"), F.count("*").alias("n"))
     cm = x.join(F.broadcast(means), ["experiment_id", "arm"]).withColumn("d", F.col("x") - F.col("m"))
     sign = F.when(F.col("arm") == "test", 1.0).otherwise(-1.0)
@@ -92,7 +95,7 @@ def bootstrap_mean_diff(units: DataFrame, value: str = "ctr", reps: int = 9999,
         .alias("diff"))
     per = reps_df.join(obs, "experiment_id").groupBy("experiment_id", "diff").agg(
         F.array_sort(F.collect_list("stat")).alias("_sorted"),
-        ((F.count_if(F.col("stat") < F.col("diff")) + F.count_if(F.col("stat") <= F.col("diff")))
+        ((F.count_if(F.col("stat") < F.col("diff") - _ROUNDING) + F.count_if(F.col("stat") <= F.col("diff") + _ROUNDING))
          / (2.0 * F.count("*"))).alias("_share"))
     per = per.join(acc, "experiment_id").withColumn("z0", norm_quantile(F.col("_share")))
     alpha = (1 - level) / 2
@@ -117,22 +120,25 @@ def permutation_test(units: DataFrame, value: str = "ctr", reps: int = 10000, se
         (F.avg(F.when(F.col("arm") == "test", F.col("x"))) - F.avg(F.when(F.col("arm") == "control", F.col("x"))))
         .alias("observed_diff"))
     r = sums.join(F.broadcast(tot), "experiment_id").withColumn(
-        "d", F.col("s_x") / F.col("n_t") - (F.col("total") - F.col("s_x")) / F.col("n_c"))
-    hit = F.abs(F.col("d")) >= F.abs(F.col("observed_diff")) - F.lit(1e-12)
+        "d", F.try_divide("s_x", "n_t") - F.try_divide(F.col("total") - F.col("s_x"), F.col("n_c")))
+    hit = F.abs(F.col("d")) >= F.abs(F.col("observed_diff")) - _ROUNDING
     return r.groupBy("experiment_id", "observed_diff").agg(F.avg(hit.cast("double")).alias("p_value"))
 
 
 def _welch_from_sums(n_c, s_c, q_c, n_t, s_t, q_t) -> dict[str, Column]:
-    m_c, m_t = s_c / n_c, s_t / n_t
-    v_c = (q_c - s_c * s_c / n_c) / (n_c - 1)
-    v_t = (q_t - s_t * s_t / n_t) / (n_t - 1)
-    a, b = v_t / n_t, v_c / n_c
-    se = F.sqrt(a + b)
-    t = F.when(se > 0, (m_t - m_c) / se)
-    df = F.when(se > 0, F.pow(a + b, 2) / (F.pow(a, 2) / (n_t - 1) + F.pow(b, 2) / (n_c - 1)))
+    m_c, m_t = F.try_divide(s_c, n_c), F.try_divide(s_t, n_t)
+    a = F.try_divide(F.try_divide(q_t - s_t * m_t, n_t - 1), n_t)
+    b = F.try_divide(F.try_divide(q_c - s_c * m_c, n_c - 1), n_c)
+    t = F.when(a + b > 0, F.try_divide(m_t - m_c, F.sqrt(a + b)))
+    df = F.when(a + b > 0, F.try_divide(F.pow(a + b, 2), F.try_divide(F.pow(a, 2), n_t - 1) + F.try_divide(F.pow(b, 2), n_c - 1)))
     return {"diff": m_t - m_c, "t": t, "df": df}
 
 
+def _rejected(alpha: float) -> Column:
+    """Share of all replicates with a p-value below ``alpha``; NULL if none has a p-value."""
+    return F.when(F.count("p_value") > 0, F.count_if(F.col("p_value") < alpha) / F.count("*"))
+
+
 def aa_replicates(units: DataFrame, reps: int = 10000, seed: int = 42) -> DataFrame:
     """Per (experiment, rep): the linearized-likes Welch p-value after relabelling."""
     u = _with_moments(units)
@@ -143,7 +149,7 @@ def aa_replicates(units: DataFrame, reps: int = 10000, seed: int = 42) -> DataFr
     r = sums.join(F.broadcast(tot), "experiment_id")
     t_ = {s: F.col(f"s_{s}") for s in SECOND_MOMENTS}
     c_ = {s: F.col(f"{s}_all") - F.col(f"s_{s}") for s in SECOND_MOMENTS}
-    g = c_["likes"] / c_["views"]
+    g = F.try_divide(c_["likes"], c_["views"])
     s_c = c_["likes"] - g * c_["views"]
     q_c = c_["l2"] - 2 * g * c_["lv"] + g * g * c_["v2"]
     s_t = t_["likes"] - g * t_["views"]
@@ -156,7 +162,7 @@ def aa_replicates(units: DataFrame, reps: int = 10000, seed: int = 42) -> DataFr
 def aa_calibration(units: DataFrame, reps: int = 10000, alpha: float = 0.05, seed: int = 42) -> DataFrame:
     p = aa_replicates(units, reps, seed)
     return p.groupBy("experiment_id").agg(
-        F.avg((F.col("p_value") < alpha).cast("double")).alias("false_positive_rate"),
+        _rejected(alpha).alias("false_positive_rate"),
         F.avg("p_value").alias("mean_p"), F.count("*").alias("reps"))
 
 
@@ -183,28 +189,31 @@ def bootstrap_power(units: DataFrame, effects: DataFrame, reps: int = 10000, alp
     """Rejection rate of the linearized-likes Welch test with ``effect`` added to
     the test arm, over bootstrap resamples of the real arms.
 
-    ``effects`` has (experiment_id, effect); the added value per test unit is
-    effect times the resampled control's mean views.
+    ``effects`` has (experiment_id, effect). The control's CTR, by which likes are
+    linearized, and its mean views, by which the effect is scaled, are those of the
+    real control, the same in every replicate.
     """
     u = _with_moments(units)
     sums = by_arm(bootstrap_sums(u, SECOND_MOMENTS, reps, seed), SECOND_MOMENTS)
     sizes = u.groupBy("experiment_id").agg(F.count_if(F.col("arm") == "test").alias("n_t"),
-                                           F.count_if(F.col("arm") == "control").alias("n_c"))
+                                           F.count_if(F.col("arm") == "control").alias("n_c"),
+                                           F.sum(F.when(F.col("arm") == "control", F.col("likes"))).alias("real_likes"),
+                                           F.sum(F.when(F.col("arm") == "control", F.col("views"))).alias("real_views"))
     r = sums.join(F.broadcast(sizes), "experiment_id").join(F.broadcast(effects), "experiment_id")
     n_c, n_t = F.col("n_c"), F.col("n_t")
-    g = F.col("likes_c") / F.col("views_c")
+    g = F.try_divide("real_likes", "real_views")
     s_c = F.col("likes_c") - g * F.col("views_c")
     q_c = F.col("l2_c") - 2 * g * F.col("lv_c") + g * g * F.col("v2_c")
     s_t0 = F.col("likes_t") - g * F.col("views_t")
     q_t0 = F.col("l2_t") - 2 * g * F.col("lv_t") + g * g * F.col("v2_t")
-    delta = F.col("effect") * F.col("views_c") / n_c
+    delta = F.col("effect") * F.try_divide("real_views", "n_c")
     s_t = s_t0 + n_t * delta
     q_t = q_t0 + 2 * delta * s_t0 + n_t * delta * delta
     w = _welch_from_sums(n_c, s_c, q_c, n_t, s_t, q_t)
     per = r.select("experiment_id", "n_c", "n_t", w["diff"].alias("diff"), w["t"].alias("t"), w["df"].alias("df"))
     per = per.withColumn("p_value", t_two_sided_p(F.col("t"), F.col("df")))
     return per.groupBy("experiment_id").agg(
-        F.avg((F.col("p_value") < alpha).cast("double")).alias("power"),
+        _rejected(alpha).alias("power"),
         F.avg("diff").alias("mean_effect"), F.stddev_pop("diff").alias("sd_effect"),
         F.avg("p_value").alias("mean_p"), F.first("n_c").alias("control_users"),
         F.first("n_t").alias("test_users"))

@@ -164,13 +164,12 @@ def by_arm(sums: DataFrame, stats: list[str]) -> DataFrame:
 
 
 def quantile_of_sorted(arr: str, q) -> Column:
-    """Linear-interpolated quantile of a sorted array column at level q (column or float)."""
+    """Linear-interpolated quantile of a sorted array column at level q (column or float); NULL if the array is empty."""
     qc = q if isinstance(q, Column) else F.lit(float(q))
     n = F.size(F.col(arr))
     pos = qc * (n - 1)
     lo = F.floor(pos).cast("int")
     hi = F.least(lo + 1, n - 1)
     frac = pos - lo
-    a = F.element_at(F.col(arr), lo + 1)
-    b = F.element_at(F.col(arr), hi + 1)
-    return a + (b - a) * frac
+    a, b = F.get(arr, lo), F.get(arr, hi)
+    return F.nullif(a + (b - a) * frac, F.lit(float("nan")))

@@ -57,7 +57,8 @@ def assign_bucket(spark: SparkSession, root: str, experiment_id: int = 1) -> Dat
 def check_split(spark: SparkSession, root: str) -> DataFrame:
     """Users in both arms, chi-square against equal sizes, relative imbalance."""
     apply_job_conf(spark)
-    return ex.check_split(_units(Tables(spark, root)))
+    t = Tables(spark, root)
+    return ex.every_experiment(ex.check_split(_units(t)), t.experiments, ("control_users", "test_users", "users_in_both"))
 
 
 def covariate_balance(spark: SparkSession, root: str) -> DataFrame:
@@ -94,27 +95,30 @@ def arm_moments(spark: SparkSession, root: str) -> DataFrame:
 def levene_test(spark: SparkSession, root: str) -> DataFrame:
     """Median-centred Levene test on CTR, smoothed CTR and linearized likes."""
     apply_job_conf(spark)
-    units = ex.linearize(ex.smoothed_ctr(_units(Tables(spark, root))))
-    return ex.levene_by_value(units, ["ctr", "smoothed_ctr", "linearized"]).select(
-        "experiment_id", "value_name", "statistic", "p_value")
+    t, values = Tables(spark, root), ("ctr", "smoothed_ctr", "linearized")
+    tests = ex.levene_by_value(ex.linearize(ex.smoothed_ctr(_units(t))), [*values])
+    return ex.every_experiment(tests, t.experiments, value_name=values).select("experiment_id", "value_name", "statistic", "p_value")
 
 
 def t_test(spark: SparkSession, root: str) -> DataFrame:
     """Welch tests of CTR and smoothed CTR with interval, effect size and power."""
     apply_job_conf(spark)
-    return ex.t_tests(ex.smoothed_ctr(_units(Tables(spark, root))), ["ctr", "smoothed_ctr"])
+    t, values = Tables(spark, root), ("ctr", "smoothed_ctr")
+    return ex.every_experiment(ex.t_tests(ex.smoothed_ctr(_units(t)), [*values]), t.experiments, value_name=values)
 
 
 def mann_whitney(spark: SparkSession, root: str) -> DataFrame:
     """Rank test of unit CTR with midranks and rank effect sizes."""
     apply_job_conf(spark)
-    return ex.mann_whitney(_units(Tables(spark, root)))
+    t = Tables(spark, root)
+    return ex.every_experiment(ex.mann_whitney(_units(t)), t.experiments)
 
 
 def delta_method(spark: SparkSession, root: str) -> DataFrame:
     """Z-test of the pooled CTR difference with delta-method variances."""
     apply_job_conf(spark)
-    return ex.delta_method(_units(Tables(spark, root)))
+    t = Tables(spark, root)
+    return ex.every_experiment(ex.delta_method(_units(t)), t.experiments)
 
 
 def bucket_test(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
@@ -126,7 +130,7 @@ def bucket_test(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
     apply_job_conf(spark)
     t = Tables(spark, root)
     buckets = write_and_read(ex.bucket_ctr(_units(t), t.experiments, n), run_dir(spark, "bucket_ctr"))
-    return ex.bucket_tests(buckets)
+    return ex.every_experiment(ex.bucket_tests(buckets), t.experiments, ("control_buckets", "test_buckets"))
 
 
 def cumulative_pvalues(spark: SparkSession, root: str) -> DataFrame:
@@ -166,13 +170,14 @@ def cuped(spark: SparkSession, root: str, mode: str = "pooled") -> DataFrame:
     apply_job_conf(spark)
     t = Tables(spark, root)
     pairs = write_and_read(ex.cuped_pairs(_units(t), _covariate(t)), run_dir(spark, "cuped_pairs"))
-    return ex.cuped_from_pairs(pairs, mode)
+    return ex.every_experiment(ex.cuped_from_pairs(pairs, mode), t.experiments)
 
 
 def experiment_readout(spark: SparkSession, root: str) -> DataFrame:
     """Per experiment: arm sizes, pooled CTRs and the linearized-likes decision."""
     apply_job_conf(spark)
-    return ex.experiment_readout(_units(Tables(spark, root)))
+    t = Tables(spark, root)
+    return ex.every_experiment(ex.experiment_readout(_units(t)), t.experiments, ("control_users", "test_users"))
 
 
 # Reference SQL (DuckDB) for the deterministic experiment tables.

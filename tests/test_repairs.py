@@ -17,7 +17,10 @@ from feedpulse.streaming.slots import run_slot_stream
 
 
 def copied(root: str, folder, *skip: str) -> str:
-    shutil.copytree(root, folder, ignore=lambda _, names: [n for n in names if n.split(".")[0] in skip])
+    """A copy of the tables without some of them, to which a test can write its own."""
+    shutil.copytree(root, folder, copy_function=shutil.copyfile, ignore=lambda _, names: [n for n in names if n.split(".")[0] in skip])
+    for path in (folder, *folder.rglob("*")):
+        path.chmod(0o755 if path.is_dir() else 0o644)
     return str(folder)
 
 
