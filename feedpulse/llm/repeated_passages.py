@@ -178,7 +178,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"),
                         F.xxhash64(F.col(key).cast("string"), F.col(text)).alias("text_id"))
     seeds = texts.select("text_id", "text").mapInArrow(_scan(window, anchor, _seeds), "text_id bigint, anchor bigint, reach bigint")
-    common = seeds.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Written first, so that Spark can split the join where one anchor has very many occurrences.
+    common = scratch.keep(seeds.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors")
     seeds = scratch.keep(seeds.join(common, "anchor"), "seeds")
 
     groups = scratch.keep(seeds.groupBy("anchor", "reach").agg(F.count("*").alias("n"), F.min("text_id").alias("text_id")), "groups")
