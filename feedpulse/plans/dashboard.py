@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import as_date
-from feedpulse.operators import activity, kpi
+from feedpulse.operators import activity, dashboard, kpi
 from feedpulse.operators import warehouse as wh
+from feedpulse.plans import etl
 from feedpulse.plans.defaults import AS_OF, LOG_START
 from feedpulse.plans.warehouse import APP_DAILY_ACTIVITY_SQL, DIM_USERS_SQL
-from feedpulse.session import apply_job_conf
+from feedpulse.session import apply_job_conf, run_dir
 from feedpulse.sources import Tables
 from feedpulse.sources.logs import feed_events, sent_messages
 
@@ -64,6 +65,22 @@ def kpi_trend(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFra
     return kpi.kpi_trend(spark, ud, LOG_START, as_of)
 
 
+def product_dashboard(spark: SparkSession, root: str, day: dt.date = AS_OF, warehouse_dir: str | None = None) -> DataFrame:
+    """Bring the stored warehouse up to ``day``, then serve all app, feed and messenger figures from it.
+
+    Run nightly on one ``warehouse_dir``, it loads the new day and dates with late
+    rows, merges them into the stored state of the users, and reads two days of facts.
+    """
+    apply_job_conf(spark)
+    day = as_date(day)
+    t, base = Tables(spark, root), warehouse_dir or run_dir(spark, "warehouse")
+    etl.load_changed_dates(spark, t, base, LOG_START, day)
+    history = etl.user_history(spark, base, day)
+    feed, messenger, posts = (etl.stored_table(spark, base, name, day - dt.timedelta(days=7), day)
+                              for name in ("fact_daily_feed", "fact_daily_messenger", "fact_daily_posts"))
+    return dashboard.product_dashboard(feed, messenger, posts, history, day, LOG_START)
+
+
 _FEED = ("SELECT user_id, post_id, action, time, CAST(time AS DATE) AS date FROM feed_actions "
          "WHERE action IN ('view', 'like') AND time >= TIMESTAMP '2026-01-05' AND time < TIMESTAMP '2026-04-06'")
 _MSG = ("SELECT user_id, receiver_id, time, CAST(time AS DATE) AS date FROM message_actions "
@@ -168,3 +185,62 @@ FROM l c LEFT JOIN l p ON p.metric = c.metric AND p.date = c.date - 30
 LEFT JOIN l w ON w.metric = c.metric AND w.date = c.date - 7
 WHERE c.date >= DATE '2026-03-07'
 """
+
+_PEOPLE = f"""
+SELECT uid, g.dimension, g.group_value FROM (
+  SELECT u.uid, d.* FROM (SELECT DISTINCT user_id AS uid FROM ({_FEED}) UNION SELECT user_id FROM ({_MSG}) UNION SELECT receiver_id FROM ({_MSG})) u
+  LEFT JOIN ({DIM_USERS_SQL}) d ON d.user_id = u.uid) p,
+UNNEST([{{dimension: 'all', group_value: ''}},
+  {{dimension: 'gender', group_value: CASE gender WHEN 1 THEN 'female' WHEN 0 THEN 'male' ELSE 'unknown' END}},
+  {{dimension: 'age_group', group_value: CASE WHEN age IS NULL THEN 'unknown' WHEN age < 25 THEN '<25' WHEN age <= 40 THEN '25-40'
+                                             WHEN age <= 55 THEN '41-55' ELSE '56+' END}},
+  {{dimension: 'os', group_value: os}}, {{dimension: 'source', group_value: source}}, {{dimension: 'country', group_value: country}},
+  {{dimension: 'city', group_value: city}}]) AS t(g)
+"""
+
+# Reference SQL (DuckDB) of all dashboard figures at the default day, from the raw logs.
+PRODUCT_DASHBOARD_SQL = f"""
+WITH people AS ({_PEOPLE}),
+fp AS (SELECT date, user_id AS uid, post_id, COUNT(*) AS n, COUNT(*) FILTER (WHERE action = 'view') AS v, COUNT(*) FILTER (WHERE action = 'like') AS l,
+              MIN(time) FILTER (WHERE action = 'view') AS fv, MIN(time) FILTER (WHERE action = 'like') AS fl FROM ({_FEED}) GROUP BY ALL),
+fu AS (SELECT date, uid, SUM(v) AS v, SUM(l) AS l, COUNT(*) AS posts,
+              SUM(date_diff('second', fv, fl) * n) FILTER (WHERE fl >= fv) / SUM(n) FILTER (WHERE fl >= fv) AS reaction FROM fp GROUP BY ALL),
+mu AS (SELECT date, uid, SUM(s) AS s, SUM(1 - s) AS r,
+              CASE WHEN SUM(s) > 1 THEN date_diff('second', MIN(time) FILTER (WHERE s = 1), MAX(time) FILTER (WHERE s = 1)) / (SUM(s) - 1) END AS pause
+       FROM (SELECT date, user_id AS uid, time, 1 AS s FROM ({_MSG}) UNION ALL SELECT date, receiver_id, time, 0 FROM ({_MSG})) GROUP BY ALL),
+seen AS (SELECT 'feed' AS tab, uid, date FROM fu UNION ALL SELECT 'messenger', uid, date FROM mu
+         UNION SELECT 'app', uid, date FROM fu UNION SELECT 'app', uid, date FROM mu),
+born AS (SELECT tab, uid, MIN(date) AS first FROM seen GROUP BY ALL),
+days AS (SELECT UNNEST([DATE '2026-04-05', DATE '2026-03-29']) AS date),
+kept AS (SELECT d.date, b.tab, p.dimension, p.group_value, COUNT(*) FILTER (WHERE b.first = d.date) AS fresh,
+                COUNT(*) FILTER (WHERE b.first = d.date - 7) AS cohort, COUNT(s.uid) FILTER (WHERE b.first = d.date - 7) AS back
+         FROM days d CROSS JOIN born b JOIN people p USING (uid) LEFT JOIN seen s ON s.tab = b.tab AND s.uid = b.uid AND s.date = d.date GROUP BY ALL),
+a AS (SELECT date, dimension, group_value, COUNT(*) AS users, COUNT(f.uid) AS feed_users, COUNT(m.uid) AS messenger_users,
+             COUNT(*) FILTER (WHERE f.uid IS NOT NULL AND m.uid IS NOT NULL) AS both_users,
+             COALESCE(SUM(v), 0) AS views, COALESCE(SUM(l), 0) AS likes, SUM(posts) AS posts, AVG(reaction) AS reaction, AVG(pause) AS pause,
+             COALESCE(SUM(s), 0) AS messages, COUNT(*) FILTER (WHERE s > 0) AS senders, COUNT(*) FILTER (WHERE r > 0) AS receivers
+      FROM fu f FULL JOIN mu m USING (date, uid) JOIN people USING (uid) WHERE date IN (SELECT date FROM days) GROUP BY ALL),
+p AS (SELECT date, COUNT(DISTINCT post_id) AS unique_posts FROM fp GROUP BY ALL),
+x AS (SELECT a.*, p.unique_posts, k.tab, k.fresh, k.back / NULLIF(k.cohort, 0) AS retention
+      FROM a JOIN p USING (date) JOIN kept k ON k.date = a.date AND k.dimension = a.dimension AND k.group_value IS NOT DISTINCT FROM a.group_value),
+l AS (SELECT date, dimension, group_value, tab, UNNEST(CASE tab
+  WHEN 'app' THEN [{{m: 'total_users', c: true, v: users::DOUBLE}}, {{m: 'feed_only_users', c: true, v: feed_users - both_users}},
+    {{m: 'messenger_only_users', c: true, v: messenger_users - both_users}}, {{m: 'both_services_users', c: true, v: both_users}},
+    {{m: 'new_users', c: true, v: fresh}}, {{m: 'retention_7d', c: false, v: retention}}, {{m: 'ctr', c: false, v: likes / NULLIF(views, 0)}},
+    {{m: 'messages_per_user', c: false, v: messages / users}}]
+  WHEN 'feed' THEN [{{m: 'feed_users', c: true, v: feed_users::DOUBLE}}, {{m: 'new_users', c: true, v: fresh}},
+    {{m: 'retention_7d', c: false, v: retention}}, {{m: 'unique_posts', c: true, v: unique_posts}}, {{m: 'views', c: true, v: views}},
+    {{m: 'likes', c: true, v: likes}}, {{m: 'ctr', c: false, v: likes / NULLIF(views, 0)}}, {{m: 'likes_per_post', c: false, v: likes / unique_posts}},
+    {{m: 'posts_per_user', c: false, v: posts / NULLIF(feed_users, 0)}}, {{m: 'views_per_user', c: false, v: views / NULLIF(feed_users, 0)}},
+    {{m: 'likes_per_user', c: false, v: likes / NULLIF(feed_users, 0)}}, {{m: 'avg_view_to_like_seconds', c: false, v: reaction}}]
+  ELSE [{{m: 'senders', c: true, v: senders::DOUBLE}}, {{m: 'receivers', c: true, v: receivers}}, {{m: 'new_users', c: true, v: fresh}},
+    {{m: 'retention_7d', c: false, v: retention}}, {{m: 'receiver_sender_ratio', c: false, v: receivers / NULLIF(senders, 0)}},
+    {{m: 'messages', c: true, v: messages}}, {{m: 'messages_per_sender', c: false, v: messages / NULLIF(senders, 0)}},
+    {{m: 'avg_time_between_messages_sent', c: false, v: pause}}] END) AS f,
+  CASE tab WHEN 'app' THEN users WHEN 'feed' THEN feed_users ELSE messenger_users END > 0 AS active FROM x),
+w AS (SELECT tab, dimension, group_value, f.m AS metric, MAX(f.v) FILTER (WHERE date = DATE '2026-04-05') AS value,
+             COALESCE(MAX(f.v) FILTER (WHERE date = DATE '2026-03-29'), CASE WHEN bool_or(f.c) THEN 0 END) AS previous_value
+      FROM l GROUP BY ALL HAVING bool_or(active AND date = DATE '2026-04-05'))
+SELECT *, (value - previous_value) / NULLIF(previous_value, 0) AS change FROM w
+WHERE dimension = 'all' OR metric NOT IN ('unique_posts', 'likes_per_post')
+"""

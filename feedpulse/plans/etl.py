@@ -2,29 +2,36 @@
 warehouse load and a resumable backfill.
 
 Fact tables are written partitioned by date with dynamic partition overwrite,
-so a rerun replaces exactly the dates it computes. The backfill records each
-finished chunk of dates in a progress table next to the facts; a restarted
-run skips recorded dates and recomputes the chunk that was cut off, which its
-overwrite makes harmless.
+so a rerun replaces exactly the dates it computes. The backfill records in a ledger
+next to the facts from which log rows each date was built; a later run builds new
+dates and those whose rows have changed since, and skips all others.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import lru_cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from feedpulse.functions.columns import SENTINEL_BEFORE, as_date, time_on_dates, ts_ntz
+from feedpulse.functions.columns import as_date, time_on_dates
 from feedpulse.operators import warehouse as wh
+from feedpulse.operators.user_history import latest_profiles, merged_history, user_days
 from feedpulse.plans.defaults import AS_OF, LOG_END, LOG_START
 from feedpulse.session import apply_job_conf, run_dir
 from feedpulse.sources import Tables, quality
+from feedpulse.sources.ledger import Ledger, Mark, log_marks, undated
 from feedpulse.sources.logs import feed_events, read_logs_typed as typed_scan, sent_messages
+from feedpulse.sources.schemas import TABLE_SCHEMAS
 from feedpulse.sources.sinks import copy_table, read_back, write_table
 
 FACT_TABLES = ("fact_daily_feed", "fact_daily_posts", "fact_daily_messenger", "fact_user_connections")
+#: The logs that each daily table is built from.
+SOURCES = {"fact_daily_feed": {"feed"}, "fact_daily_posts": {"feed"}, "fact_daily_messenger": {"messages"},
+           "fact_user_connections": {"messages"}, "user_days": {"feed", "messages"}}
 
 
 def read_logs_typed(spark: SparkSession, root: str, kind: str | None = None, start: dt.date = LOG_START,
@@ -71,13 +78,13 @@ def bulk_copy_logs(spark: SparkSession, root: str, out_dir: str | None = None) -
 def _facts(feed_ev: DataFrame, msg_ev: DataFrame) -> dict[str, DataFrame]:
     return {"fact_daily_feed": wh.fact_daily_feed(feed_ev), "fact_daily_posts": wh.fact_daily_posts(feed_ev),
             "fact_daily_messenger": wh.fact_daily_messenger(msg_ev),
-            "fact_user_connections": wh.fact_user_connections(msg_ev)}
+            "fact_user_connections": wh.fact_user_connections(msg_ev), "user_days": user_days(feed_ev, msg_ev)}
 
 
 def _counts(spark: SparkSession, base: str, dates: list[dt.date], facts: dict[str, DataFrame]) -> DataFrame:
     """Rows per fact table and date; a table without any row yet counts as empty."""
     parts = []
-    for name in FACT_TABLES:
+    for name in facts:
         back = read_back(spark, f"{base}/{name}", facts[name].schema).where(F.col("date").isin(dates))
         parts.append(back.groupBy("date").agg(F.count("*").alias("rows")).select(
             F.lit(name).alias("table_name"), "date", "rows"))
@@ -115,71 +122,121 @@ def daily_warehouse_load(spark: SparkSession, root: str, day: dt.date = AS_OF,
     write_table(dim.withColumn("snapshot", F.lit(version)), f"{base}/dim_users", partition_by=("snapshot",))
     dim_rows = read_back(spark, f"{base}/dim_users/snapshot={version}").agg(F.count("*").alias("rows")).select(
         F.lit("dim_users").alias("table_name"), F.lit(day).alias("date"), "rows")
-    return _counts(spark, base, [day], facts).unionByName(dim_rows)
+    return _counts(spark, base, [day], facts).where(F.col("table_name").isin(*FACT_TABLES)).unionByName(dim_rows)
+
+
+def load_changed_dates(spark: SparkSession, t: Tables, base: str, start: dt.date, end: dt.date, chunk_days: int = 31,
+                       stop_after_chunks: int | None = None) -> bool:
+    """Build the daily tables of all dates from ``start`` to ``end`` whose log rows differ from those recorded.
+
+    Returns whether nothing is left to do. A run that stops between writing a chunk
+    of dates and recording it builds the chunk again, which replaces it.
+    """
+    ledger = Ledger(spark, base)
+    marks = log_marks(t.feed, t.messages, start, end)
+    known = {date: Mark(entry.mark) for date, entry in ledger.entries().items() if date is None or start <= date <= end}
+    # Dates without any row left are recorded as such; their stored facts no longer count.
+    marks |= {date: Mark() for date in known if date not in marks}
+    changed = [date for date, mark in marks.items() if date not in known or known[date].text != mark.text]
+    due = sorted(date for date in changed if date is not None)
+    if None in changed:
+        rows = quality.quarantine_rows(t.feed.where(undated()), t.messages.where(undated()))
+        write_table(rows.withColumn("date", F.to_date("time")), f"{base}/quarantine", partition_by=("date",))
+        ledger.record({None: marks[None]}, [])
+    for n, first in enumerate(range(0, len(due), chunk_days)):
+        if n == stop_after_chunks:
+            return False
+        chunk = due[first:first + chunk_days]
+
+        def dated(log: DataFrame) -> DataFrame:
+            return log.where(time_on_dates("time", chunk[0], chunk[-1]) & F.to_date("time").isin(chunk))
+
+        feed, messages = dated(t.feed), dated(t.messages)
+        write_table(quality.quarantine_rows(feed, messages).withColumn("date", F.to_date("time")), f"{base}/quarantine",
+                    partition_by=("date",))
+        facts = _facts(feed_events(feed), sent_messages(messages))
+        for name, rows in facts.items():
+            write_table(rows, f"{base}/{name}", partition_by=("date",))
+        # A date that has lost its valid rows keeps its old files, which no longer count.
+        counts = [(r["date"], r["table_name"], r["rows"]) for r in _counts(spark, base, chunk, facts).collect()
+                  if marks[r["date"]].valid & SOURCES[r["table_name"]]]
+        ledger.record({date: marks[date] for date in chunk}, counts)
+    return True
+
+
+@lru_cache(maxsize=1)
+def _stored_schemas(spark: SparkSession) -> dict[str, StructType]:
+    feed, messages = (spark.createDataFrame([], TABLE_SCHEMAS[name]) for name in ("feed_actions", "message_actions"))
+    return {name: rows.schema for name, rows in _facts(feed_events(feed), sent_messages(messages)).items()}
+
+
+def stored_table(spark: SparkSession, base: str, name: str, start: dt.date, end: dt.date) -> DataFrame:
+    """Rows of one daily table of the warehouse in ``base``; no rows where none were stored."""
+    return Ledger(spark, base).table(name, _stored_schemas(spark)[name], start, end)
 
 
 def warehouse_backfill(spark: SparkSession, root: str, start: dt.date = LOG_START, end: dt.date = LOG_END,
-                       warehouse_dir: str | None = None, chunk_days: int = 14,
+                       warehouse_dir: str | None = None, chunk_days: int = 31,
                        stop_after_chunks: int | None = None) -> DataFrame:
-    """Rebuild the four fact tables for every date with valid rows in start..end,
-    in chunks of dates, then the user dimension as of ``end``.
+    """Bring the fact tables of start..end in line with the logs, in chunks of dates,
+    then write the user dimension as of ``end``.
 
-    Finished chunks are recorded in ``<warehouse>/_progress``; a rerun on the same
-    folder skips them. ``stop_after_chunks`` ends the run early (for drills of a
-    stopped job). Returns (table_name, date, rows) for every table and date.
+    A rerun on the same folder builds only dates whose log rows have changed or that
+    an earlier run did not reach; the tables then equal those of a full rebuild.
+    ``stop_after_chunks`` ends the run early (for drills of a stopped job). Returns
+    (table_name, date, rows) for every table and date.
     """
     apply_job_conf(spark)
     start, end = as_date(start), as_date(end)
     t = Tables(spark, root)
     base = warehouse_dir or run_dir(spark, "warehouse")
-    progress = f"{base}/_progress"
-    feed_ev, msg_ev = feed_events(t.feed, start, end), sent_messages(t.messages, start, end)
-    # Dates with valid rows: one row per date, bounded by the range.
-    dates = sorted(r.date for r in feed_ev.select("date").unionByName(msg_ev.select("date")).distinct().collect())
-    try:
-        done = {r.date for r in read_back(spark, progress).select("date").distinct().collect()}
-    except AnalysisException:
-        done = set()
-    pending = [d for d in dates if d not in done]
-    if pending:
-        # Invalid rows that belong to no loaded date: without a time, or on dates without a valid row.
-        def outside(log: DataFrame) -> DataFrame:
-            day = F.to_date("time")
-            return log.where(F.col("time").isNull() | (F.col("time") < ts_ntz(SENTINEL_BEFORE))
-                             | (day.between(start, end) & ~day.isin(dates)))
-
-        write_table(quality.quarantine_rows(outside(t.feed), outside(t.messages)).withColumn("date", F.to_date("time")),
-                    f"{base}/quarantine", partition_by=("date",))
-    chunks = [pending[i:i + chunk_days] for i in range(0, len(pending), chunk_days)]
-    for n, chunk in enumerate(chunks):
-        if stop_after_chunks is not None and n >= stop_after_chunks:
-            return read_back(spark, progress)
-        lo, hi = chunk[0], chunk[-1]
-        f_chunk = feed_events(t.feed, lo, hi).where(F.col("date").isin(chunk))
-        m_chunk = sent_messages(t.messages, lo, hi).where(F.col("date").isin(chunk))
-        raw_f = t.feed.where(time_on_dates("time", lo, hi))
-        raw_m = t.messages.where(time_on_dates("time", lo, hi))
-        write_table(quality.quarantine_rows(raw_f, raw_m).withColumn("date", F.to_date("time"))
-                    .where(F.col("date").isin(chunk)), f"{base}/quarantine", partition_by=("date",))
-        facts = _facts(f_chunk, m_chunk)
-        for name, df in facts.items():
-            write_table(df, f"{base}/{name}", partition_by=("date",))
-        counts = _counts(spark, base, chunk, facts)
-        write_table(counts.withColumn("chunk", F.lit(lo)), progress, partition_by=("chunk",))
-    dim = wh.upsert_latest(t.snapshots, wh.dim_users(feed_ev, msg_ev, end))
+    finished = load_changed_dates(spark, t, base, start, end, chunk_days, stop_after_chunks)
+    stored = [(name, date, rows) for date, entry in Ledger(spark, base).entries().items() if date is not None and start <= date <= end
+              for name, rows in entry.rows.items() if name in FACT_TABLES]
+    loaded = spark.createDataFrame(stored, "table_name string, date date, rows bigint")
+    if not finished:
+        return loaded
+    days = stored_table(spark, base, "user_days", start, end)
+    dim = wh.upsert_latest(t.snapshots, latest_profiles(merged_history(days, None, [], []), end))
     version = end + dt.timedelta(days=1)
     write_table(dim.withColumn("snapshot", F.lit(version)), f"{base}/dim_users", partition_by=("snapshot",))
     dim_rows = read_back(spark, f"{base}/dim_users/snapshot={version}").agg(F.count("*").alias("rows")).select(
         F.lit("dim_users").alias("table_name"), F.lit(end).alias("date"), "rows")
-    facts = read_back(spark, progress).select("table_name", "date", "rows").where(F.col("date").between(start, end))
-    return facts.unionByName(dim_rows)
+    return loaded.unionByName(dim_rows)
+
+
+def user_history(spark: SparkSession, base: str, day: dt.date) -> DataFrame:
+    """First touches and latest profile of every user as of ``day``, from the stored daily rows.
+
+    The state of the last earlier day is kept beside the facts. Only dates that were
+    loaded since are read and merged into it; the result is kept for the next day.
+    """
+    entries = {d: e for d, e in Ledger(spark, base).entries().items() if d is not None and d <= day}
+    path = f"{base}/user_history"
+    try:
+        kept = read_back(spark, path).select("as_of", "version").distinct().where(F.col("as_of") <= F.lit(day)).collect()
+    except AnalysisException:
+        kept = []
+    known, as_of, version = None, dt.date.min, 0
+    if kept:
+        as_of, version = max((r["as_of"], r["version"]) for r in kept)
+        known = read_back(spark, path).where((F.col("as_of") == F.lit(as_of)) & (F.col("version") == version))
+    changed = sorted(d for d, e in entries.items() if e.version > version or d > as_of)
+    if known is None or changed or as_of < day:
+        rows = merged_history(stored_table(spark, base, "user_days", min(entries, default=day), day), known, [d for d in changed if d > as_of],
+                              [d for d in changed if d <= as_of])
+        version = max((e.version for e in entries.values()), default=0)
+        rows = rows.withColumns({"as_of": F.lit(day), "version": F.lit(version)})
+        write_table(rows, path, partition_by=("as_of", "version"))
+        known = read_back(spark, path, rows.schema).where((F.col("as_of") == F.lit(day)) & (F.col("version") == version))
+    return known.drop("as_of", "version")
 
 
 CUBE_TABLES = ("app_daily_activity", "feed_daily_activity", "messenger_daily_activity")
 
 
 def refresh_warehouse(spark: SparkSession, root: str, start: dt.date = LOG_START, end: dt.date = LOG_END,
-                      warehouse_dir: str | None = None, chunk_days: int = 14) -> DataFrame:
+                      warehouse_dir: str | None = None, chunk_days: int = 31) -> DataFrame:
     """Backfill the facts and the user dimension, then rebuild the three activity
     cubes from the stored facts and the new dimension snapshot.
 
@@ -192,8 +249,8 @@ def refresh_warehouse(spark: SparkSession, root: str, start: dt.date = LOG_START
     base = warehouse_dir or run_dir(spark, "warehouse")
     loaded = warehouse_backfill(spark, root, start, end, warehouse_dir=base, chunk_days=chunk_days)
     in_range = F.col("date").between(start, end)
-    feed_facts = read_back(spark, f"{base}/fact_daily_feed").where(in_range)
-    msg_facts = read_back(spark, f"{base}/fact_daily_messenger").where(in_range)
+    feed_facts = stored_table(spark, base, "fact_daily_feed", start, end)
+    msg_facts = stored_table(spark, base, "fact_daily_messenger", start, end)
     dims = read_back(spark, f"{base}/dim_users/snapshot={end + dt.timedelta(days=1)}")
     cubes = {
         "app_daily_activity": wh.app_daily_activity_from_facts(feed_facts, msg_facts, dims, end),
