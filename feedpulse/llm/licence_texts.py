@@ -94,5 +94,29 @@ ORDINARY: tuple[str, ...] = (
     "This version of the work was released under a different name with permission.",
 )
 
-#: Any of these stands in every notice, so that paragraphs without one need no classification.
+#: Names by which short statements refer to a family.
+NAMES: dict[str, tuple[str, ...]] = {
+    "MIT": ("the MIT License", "the MIT licence", "MIT"),
+    "Apache-2.0": ("the Apache License 2.0", "Apache License, Version 2.0", "Apache 2.0"),
+    "GPL": ("the GNU GPL", "the GPL", "GPLv2", "GPLv3", "GPL 3.0", "the GNU General Public License"),
+    "LGPL": ("the GNU LGPL", "the LGPL", "LGPLv2.1", "LGPLv3"),
+    "AGPL": ("the GNU AGPL", "the AGPL", "AGPLv3"),
+    "BSD": ("the BSD License", "a BSD license", "BSD-3-Clause"),
+    "MPL-2.0": ("the MPL 2.0", "MPL 2.0"),
+    "ISC": ("the ISC License",),
+    "CC-BY": ("CC BY 4.0", "CC BY 3.0"),
+    "CC-BY-SA": ("CC BY-SA 4.0", "CC BY-SA 3.0"),
+    "CC-BY-NC": ("CC BY-NC 4.0", "CC BY-NC 3.0"),
+    "CC-BY-ND": ("CC BY-ND 4.0", "CC BY-ND 3.0"),
+    "public-domain": ("CC0", "CC0 1.0"),
+}
+VERBS = ("Released", "Licensed", "Distributed", "Available", "Published")
+
+
+def statements(family: str) -> list[str]:
+    """All texts that name a family: its notices, and short statements with each of its names."""
+    return [*NOTICES[family], *[f"{verb} under {name}." for name in NAMES.get(family, ()) for verb in VERBS]]
+
+
+#: Paragraphs with any of these speak of licensing, whether or not they name a known licence.
 ANCHORS = ("licen", "copyright", "permission", "warrant", "redistribut", "public domain", "rights reserved")

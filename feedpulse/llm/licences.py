@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedpulse.llm.licence_texts import ANCHORS, NOTICES, ORDINARY
+from feedpulse.llm.licence_texts import ANCHORS, NOTICES, ORDINARY, statements
 from feedpulse.llm.scratch import Scratch
 from feedpulse.llm.tables import corpus_table
 
@@ -26,6 +26,9 @@ UNKNOWN = "unknown"
 #: Share of word pairs that a paragraph and a notice must have in common.
 CONFIRMED = 0.6
 _ANCHOR = "(?i)" + "|".join(ANCHORS)
+#: Paragraphs end at blank lines, after a line that ends a clause, and after a short line before a capital letter.
+#: Other line ends only wrap the text.
+_PARAGRAPH_END = r"\R\s*\R\s*|(?<=[.!?:;])[ \t]*\R|(?<![^\r\n]{40})\R(?=\p{Lu})"
 #: Words in a training passage cut from a notice, at least.
 _PASSAGE = 5
 
@@ -54,7 +57,7 @@ def training_passages(spark: SparkSession) -> DataFrame:
     The passages of one notice weigh 1 together.
     """
     labels = [*NOTICES, UNKNOWN]
-    rows = [(float(labels.index(family)), text) for family, texts in NOTICES.items() for text in texts]
+    rows = [(float(labels.index(family)), text) for family in NOTICES for text in statements(family)]
     rows += [(float(len(NOTICES)), text) for text in ORDINARY]
     texts = spark.range(1).select(F.inline(F.array(*[
         F.struct(F.lit(label).alias("label"), F.lit(text).alias("text")) for label, text in rows])))
@@ -94,31 +97,34 @@ def fit_licence_model(spark: SparkSession) -> LicenceModel:
 
 def _notice_pairs() -> Column:
     """Word pairs of every notice by family."""
-    return F.create_map(*[x for family, texts in NOTICES.items() for x in (
-        F.lit(family), F.array(*[word_runs(words(F.lit(text)), 2) for text in texts]))])
+    return F.create_map(*[x for family in NOTICES for x in (
+        F.lit(family), F.array(*[word_runs(words(F.lit(text)), 2) for text in statements(family)]))])
 
 
 def scan_licences(docs: DataFrame, model: LicenceModel, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """One row per paragraph that speaks of licensing: key, paragraph (its number from 0), licence,
-    probability, similarity to the nearest notice, and the paragraph.
+    """One row per paragraph that names a licence or speaks of licensing: key, paragraph (its number
+    from 0), licence, probability, similarity to the nearest notice, and the paragraph.
 
-    ``licence`` is ``unknown`` where the classifier is unsure or no notice confirms it.
-    Texts without such a paragraph, and null or empty ones, give no row.
+    Every paragraph of every text is classified. ``licence`` is ``unknown`` where a
+    paragraph speaks of licensing, but the classifier is unsure or no notice confirms
+    it. Texts without such a paragraph, and null or empty ones, give no row; repeated
+    rows give theirs each. Long texts are read whole.
     """
-    asked = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.col("text").rlike(_ANCHOR))
-    lines = asked.select("key", F.posexplode(F.split("text", r"[\r\n]+")).alias("paragraph", "content")).where(
-        F.col("content").rlike(_ANCHOR))
+    asked = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    lines = asked.select("key", F.posexplode(F.split("text", _PARAGRAPH_END)).alias("paragraph", "content"))
     tokens = lines.withColumn("tokens", words(F.col("content"))).withColumn("features", _features(F.col("tokens")))
     scored = model.pipeline.transform(tokens)
     families = F.array(*[F.lit(f) for f in model.families])
-    named = scored.select("key", "paragraph", "content", word_runs(F.col("tokens"), 2).alias("pairs"),
+    named = scored.where((F.col("prediction") != len(NOTICES)) | F.col("content").rlike(_ANCHOR)).select(
+        "key", "paragraph", "content", word_runs(F.col("tokens"), 2).alias("pairs"),
                           families[F.col("prediction").cast("int")].alias("family"),
                           F.array_max(vector_to_array("probability")).alias("probability"))
     shared = F.transform(_notice_pairs()[F.col("family")], lambda notice: F.size(F.array_intersect("pairs", notice)) / F.greatest(
         F.lit(1), F.least(F.size(F.array_distinct("pairs")), F.size(F.array_distinct(notice)))))
     compared = named.withColumn("similarity", F.coalesce(F.array_max(shared), F.lit(0.0)))
     sure = (F.col("probability") >= model.floor) & (F.col("similarity") >= CONFIRMED)
-    return compared.select(F.col("key").alias(key), "paragraph", F.when(sure, F.col("family")).otherwise(F.lit(UNKNOWN)).alias("licence"),
+    compared = compared.withColumn("sure", sure).where(F.col("sure") | F.col("content").rlike(_ANCHOR))
+    return compared.select(F.col("key").alias(key), "paragraph", F.when(F.col("sure"), F.col("family")).otherwise(F.lit(UNKNOWN)).alias("licence"),
                            "probability", "similarity", F.col("content").alias("text"))
 
 
