@@ -29,7 +29,8 @@ def sketch_texts(texts: pa.Array, keep_one_in: int = KEEP_ONE_IN) -> list[str]:
     """Fingerprints as ascending 32-bit hashes in hexadecimal.
 
     A text without any hash below the threshold keeps its smallest one, so that
-    only texts without a word have the empty fingerprint.
+    different short texts have different fingerprints. Such a hash stands for
+    nothing but its own text: containment and unions leave it out.
     """
     out: list[str] = []
     low = 0
@@ -75,6 +76,25 @@ def _common(a: np.ndarray, b: np.ndarray) -> int:
     return len(np.intersect1d(a, b, assume_unique=True))
 
 
+def _below_threshold(sketch: str | None) -> np.ndarray:
+    hashes = _hashes(sketch)
+    return hashes[hashes < (1 << 32) // KEEP_ONE_IN]
+
+
+def _contained(part: str, whole: str) -> float | None:
+    if not part or part == whole:
+        return 1.0
+    own = _below_threshold(part)
+    return _common(own, _below_threshold(whole)) / len(own) if len(own) else None
+
+
+def _united(left: str, right: str) -> str:
+    both = np.union1d(_below_threshold(left), _below_threshold(right))
+    if not len(both):
+        both = np.union1d(_hashes(left), _hashes(right))[:1]
+    return both.astype(">u4").tobytes().hex()
+
+
 @F.pandas_udf(DoubleType())
 def _likeness(left: pd.Series, right: pd.Series) -> pd.Series:
     out = []
@@ -95,19 +115,21 @@ def likeness(left: Column, right: Column) -> Column:
 
 @F.pandas_udf(DoubleType())
 def _containment(part: pd.Series, whole: pd.Series) -> pd.Series:
-    return pd.Series([_common(_hashes(x), _hashes(y)) / max(1, len(_hashes(x))) if x else 1.0
-                      for x, y in zip(part, whole)], dtype="float64")
+    return pd.Series([_contained(x, y) for x, y in zip(part, whole)], dtype="float64")
 
 
 def containment(part: Column, whole: Column) -> Column:
-    """Estimated share of the first text's shingles that the second holds; an empty text is held by all."""
-    return _containment(F.coalesce(part, F.lit("")), F.coalesce(whole, F.lit("")))
+    """Estimated share of the first text's shingles that the second holds; an empty text is held by all.
+
+    NULL where the first text is so short that none of its hashes is below the threshold.
+    """
+    share = _containment(F.coalesce(part, F.lit("")), F.coalesce(whole, F.lit("")))
+    return F.nullif(share, F.lit(float("nan")))
 
 
 @F.pandas_udf(StringType())
 def _merged(left: pd.Series, right: pd.Series) -> pd.Series:
-    return pd.Series([np.union1d(_hashes(x), _hashes(y)).astype(">u4").tobytes().hex() for x, y in zip(left, right)],
-                     dtype=object)
+    return pd.Series([_united(x, y) for x, y in zip(left, right)], dtype=object)
 
 
 def merged(left: Column, right: Column) -> Column:
