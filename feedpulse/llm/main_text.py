@@ -44,6 +44,10 @@ comment comments commentlist consent cookie cookies disclaimer discussion disqus
 modal nav navbar navigation newsletter notice notices notification overlay pager pagination popup popular promo promoted
 promotion recommended related replies reply respond responses share sharing sidebar signup skip social sponsor sponsored
 subscribe subscription teaser toolbar widget widgets""".split())
+#: Words in the class of an inline element that make it an advert; other words there often mark up the text itself.
+ADVERT_WORDS = frozenset("ad ads adv advert adverts advertisement advertising adsense adbox promo promoted promotion sponsor sponsored".split())
+#: Headings and paragraphs get their ids from their texts, so these tell nothing about them.
+_NAMED_BY_TEXT = frozenset("h1 h2 h3 h4 h5 h6 p li dt dd".split())
 _WORD = re.compile(r"[A-Za-z][a-z]*")
 #: Before a word for furniture, these tell what an element has around it, not what it is.
 _ABOUT = frozenset("has no with without hide".split())
@@ -78,9 +82,9 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
             return True
         if name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.IGNORECASE):
             return True
-        if name in ("class", "id") and tag not in ("body", "html", "main"):
+        if name in ("class", "id") and tag not in ("body", "html", "main") and not (name == "id" and tag in _NAMED_BY_TEXT):
             words = [word.lower() for word in _WORD.findall(value)]
-            if any(word in FURNITURE_WORDS and before not in _ABOUT for before, word in zip(["", *words], words)):
+            if any(word in (FURNITURE_WORDS if tag in BLOCKS else ADVERT_WORDS) and before not in _ABOUT for before, word in zip(["", *words], words)):
                 return True
     return False
 
@@ -95,6 +99,8 @@ def parse(page: str, wrappers: frozenset[int] = frozenset()) -> list[Node]:
     text: list[str] = []
     linked = 0
     in_link = False
+    # An inline element set aside: its tag, how many of them are open, and the block it began in.
+    aside, depth, aside_in = "", 0, root
 
     def flush() -> None:
         nonlocal linked
@@ -110,7 +116,7 @@ def parse(page: str, wrappers: frozenset[int] = frozenset()) -> list[Node]:
 
     at = 0
     for match in _TOKEN.finditer(page):
-        if match.start() > at:
+        if match.start() > at and not depth:
             text.append(page[at:match.start()])
             if in_link:
                 linked += match.start() - at
@@ -121,6 +127,11 @@ def parse(page: str, wrappers: frozenset[int] = frozenset()) -> list[Node]:
         elif tag == "br":
             text.append(" ")
         if tag not in BLOCKS:
+            if depth and tag == aside:
+                depth += -1 if match["close"] else 1
+            elif not depth and not match["close"] and tag not in EMPTY and (
+                    tag == "button" or match["attributes"]) and _is_furniture(tag, match["attributes"], True):
+                aside, depth, aside_in = tag, 1, node
             continue
         flush()
         in_link = False
@@ -129,6 +140,11 @@ def parse(page: str, wrappers: frozenset[int] = frozenset()) -> list[Node]:
             while above is not root and above.tag != tag:
                 above = above.parent
             if above is not root:
+                # What was left open inside a block ends with it.
+                inner = node
+                while depth and inner is not above.parent:
+                    depth = 0 if inner is aside_in else depth
+                    inner = inner.parent
                 node = above.parent
             continue
         while node is not root and (node.tag == "p" or tag in ENDS.get(node.tag, ())):
@@ -141,7 +157,8 @@ def parse(page: str, wrappers: frozenset[int] = frozenset()) -> list[Node]:
         node.parts.append(child)
         nodes.append(child)
         node = child
-    text.append(page[at:])
+    if not depth:
+        text.append(page[at:])
     flush()
     return nodes
 
