@@ -128,8 +128,8 @@ def _masked(column: pa.Array, spans: pa.Array) -> pa.Array:
 
 def value_owners(found: DataFrame, owner: str, repository: str) -> DataFrame:
     """Distinct owners and repositories per value hash; null owners and repositories are not counted."""
-    values = found.select(F.explode("secrets.value_hash").alias("value_hash"), F.col(owner).alias("owner"),
-                          F.col(repository).alias("repository"))
+    values = found.select(F.explode("secrets.value_hash").alias("value_hash"), F.col("row")[owner].alias("owner"),
+                          F.col("row")[repository].alias("repository"))
     return values.groupBy("value_hash").agg(F.count_distinct("owner").alias("owners"),
                                             F.count_distinct("repository").alias("repositories"))
 
@@ -140,16 +140,25 @@ def scan_secrets(docs: DataFrame, text: str = "text", owner: str = "source", rep
 
     A value is live when it looks random and fewer than ``example_owners`` owners
     publish it. Null, empty and clean texts have an empty list. Rows are neither
-    dropped nor merged; an existing column ``secrets`` is replaced.
+    dropped nor merged; an existing column ``secrets`` is replaced, others may have any name.
     """
-    scanned = with_small_batches(docs).drop("secrets").withColumn("secrets", _scan(F.col(text)))
-    found = Scratch(docs.sparkSession, "secret-scan").keep(scanned.where(F.size("secrets") > 0), "found")
+    judged = _judged(docs, text, owner, repository, example_owners)
+    return judged.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "secrets"], "secrets")
+
+
+def _judged(docs: DataFrame, text: str, owner: str, repository: str, example_owners: int) -> DataFrame:
+    """Each row of ``docs`` as one value, with the secrets of its text."""
+    scanned = with_small_batches(docs).select(F.struct("*").alias("row"), _scan(F.col(text)).alias("secrets"))
+    scratch = Scratch(docs.sparkSession, "secret-scan")
+    found = scratch.keep(scanned.where(F.size("secrets") > 0), "found")
     # The verdict on a text depends on its list of values alone, so that repeated rows need no key of their own.
     lists = found.select(F.col("secrets.value_hash").alias("values")).distinct()
     counted = lists.select("values", F.explode(F.array_distinct("values")).alias("value_hash")).join(
         value_owners(found, owner, repository), "value_hash")
     verdicts = counted.groupBy("values").agg(F.map_from_entries(F.collect_list(
         F.struct("value_hash", F.struct("owners", "repositories")))).alias("counts"))
+    # Written first, so that Spark can split the join where very many texts hold the same values.
+    verdicts = scratch.keep(verdicts, "verdicts")
     joined = found.withColumn("values", F.col("secrets.value_hash")).join(verdicts, "values")
 
     def judged(span):
@@ -166,9 +175,10 @@ def scan_secrets(docs: DataFrame, text: str = "text", owner: str = "source", rep
 
 def mask_secrets(docs: DataFrame, text: str = "text", owner: str = "source", repository: str = "doc_id") -> DataFrame:
     """Replace live secrets in the texts by a mark; all rows stay, copied examples too."""
-    scanned = scan_secrets(docs, text, owner, repository)
-    live = F.exists("secrets", lambda s: s["live"])
-    return scanned.withColumn(text, F.when(live, _masked(F.col(text), F.col("secrets"))).otherwise(F.col(text))).drop("secrets")
+    judged = _judged(docs, text, owner, repository, EXAMPLE_OWNERS)
+    live, whole = F.exists("secrets", lambda s: s["live"]), F.col("row")[text]
+    masked = F.when(live, _masked(whole, F.col("secrets"))).otherwise(whole)
+    return judged.select(*[(masked if c == text else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def _listed(spans: Column) -> Column:
