@@ -24,10 +24,17 @@ LEAST_LANGUAGE_SCORE = 0.35
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or in no known language, and correct the language of the others."""
-    found = identify_languages(docs, fit_language_model(docs), lang_col="told", score_col="told_score")
-    known = found.where((F.col("told") != UNDETERMINED) & (F.col("told_score") >= LEAST_LANGUAGE_SCORE))
-    return known.withColumn("lang", F.col("told")).select(*docs.columns)
+    """Drop documents without letters or in no known language, and correct the language of the others.
+
+    Where no document has a language to learn from, all of them stay as they are.
+    """
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs
+    row = docs.select(F.struct("*").alias("row"), "text")
+    found = identify_languages(row, model)
+    known = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    return known.select(*[F.col("lang_pred" if c == "lang" else f"row.{c}").alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

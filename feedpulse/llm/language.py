@@ -26,7 +26,7 @@ ORDERS = (2, 3)
 BUCKET_BITS = 16
 #: Labelled rows used for training, per language, and characters read of each.
 MAX_ROWS_PER_LANGUAGE = 1500
-SAMPLE_CHARS = 2000
+PASSAGE_CHARS = 2000
 #: Scales term frequencies so that weights stay near one.
 GAIN = 30.0
 
@@ -141,18 +141,18 @@ def train(texts: list[str], labels: list[str], epochs: int = 3, alpha: float = 0
 
 
 def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
-                       max_rows: int = MAX_ROWS_PER_LANGUAGE) -> LanguageModel:
+                       max_rows: int = MAX_ROWS_PER_LANGUAGE, passage_chars: int = PASSAGE_CHARS) -> LanguageModel:
     """Train on a hash-drawn sample of at most about ``max_rows`` rows per language.
 
     Rows with null text, language or key are not used. Each drawn text gives a
-    passage of up to 2,000 characters from a place drawn by hash, and a short
+    passage of up to ``passage_chars`` characters from a place drawn by hash, and a short
     one, so that short texts are known too.
     """
     rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    span = F.greatest(F.lit(1), F.char_length("text") - F.lit(SAMPLE_CHARS))
+    span = F.greatest(F.lit(1), F.char_length("text") - F.lit(passage_chars))
     at = (F.pmod(F.xxhash64("key"), span.cast("long")) + 1).cast("int")
     sample = stratified_sample(rows, "lang", F.col("key"), max_rows,
-                               [F.col("lang"), F.substring(F.col("text"), at, F.lit(SAMPLE_CHARS)).alias("text")])
+                               [F.col("lang"), F.substring(F.col("text"), at, F.lit(passage_chars)).alias("text")])
     texts, labels = [], []
     for i, row in enumerate(sample):
         texts += [row["text"], row["text"][i % 7 * 10:][:40]]

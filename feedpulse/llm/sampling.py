@@ -14,10 +14,14 @@ def stratified_sample(rows: DataFrame, stratum: str, key: Column, max_rows: int,
     Rows are drawn by a hash of ``key``, so the sample does not depend on the
     partitioning. One light pass counts the strata, a second reads the drawn rows.
     """
+    return sorted(drawn_rows(rows, stratum, key, max_rows).select(*columns).collect(), key=str)
+
+
+def drawn_rows(rows: DataFrame, stratum: str, key: Column, max_rows: int) -> DataFrame:
+    """The rows that :func:`stratified_sample` draws, not yet brought to the driver."""
     sizes = {r[stratum]: r["count"] for r in rows.groupBy(stratum).count().collect() if r[stratum] is not None}
     if not sizes:
-        return []
+        return rows.limit(0)
     limits = F.create_map(*[F.lit(x) for value, size in sizes.items()
                             for x in (value, min(_DRAWS, int(_DRAWS * max_rows / size)))])
-    drawn = rows.where(F.pmod(F.xxhash64(key.cast("string"), F.lit("sample")), F.lit(_DRAWS)) < limits[F.col(stratum)])
-    return sorted(drawn.select(*columns).collect(), key=str)
+    return rows.where(F.pmod(F.xxhash64(key.cast("string"), F.lit("sample")), F.lit(_DRAWS)) < limits[F.col(stratum)])

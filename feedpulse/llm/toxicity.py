@@ -21,7 +21,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from feedpulse.llm.hashing import Words, hash_words
 from feedpulse.llm.language import held_out
-from feedpulse.llm.sampling import stratified_sample
+from feedpulse.llm.sampling import drawn_rows, stratified_sample
 from feedpulse.llm.tables import corpus_table, sliced, text_array
 
 #: A text is toxic from this score on.
@@ -31,9 +31,9 @@ FILTERS = 8
 DIMENSIONS = 12
 TABLE_BITS = 16
 LANGUAGE_BITS = 14
-#: Labelled rows used for training, per label, and the longest text used.
+#: Labelled rows used for training, per label, and the longest passage taken of a text.
 MAX_ROWS_PER_LABEL = 4000
-MAX_TRAINING_CHARS = 6000
+PASSAGE_CHARS = 6000
 
 
 def embedding_rows(words: Words) -> np.ndarray:
@@ -234,17 +234,21 @@ def _best_cut(logits: np.ndarray, truth: np.ndarray) -> float:
 
 
 def fit_toxicity_model(labelled: DataFrame, text: str = "text", toxic: str = "toxic", lang: str = "lang",
-                       key: str = "doc_id", max_rows: int = MAX_ROWS_PER_LABEL) -> ToxicityModel:
-    """Train on about ``max_rows`` hash-drawn rows of each label, with texts of up to 6,000 characters.
+                       key: str = "doc_id", max_rows: int = MAX_ROWS_PER_LABEL,
+                       passage_chars: int = PASSAGE_CHARS) -> ToxicityModel:
+    """Train on about ``max_rows`` hash-drawn rows of each label.
+
+    A text gives at most ``passage_chars`` characters, from a place drawn by hash.
 
     Rows with null text or label are not used; a null language joins the first group.
     """
     rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(toxic).alias("toxic"),
                            F.col(lang).alias("lang"))
-    rows = rows.where(F.col("text").isNotNull() & F.col("toxic").isin(0, 1)
-                      & (F.char_length("text") <= MAX_TRAINING_CHARS))
+    rows = rows.where(F.col("text").isNotNull() & F.col("toxic").isin(0, 1))
+    later = F.greatest(F.lit(1), F.char_length("text") - F.lit(passage_chars) + 1)
+    passage = F.substring("text", (F.pmod(F.xxhash64("key"), later.cast("long")) + 1).cast("int"), F.lit(passage_chars))
     sample = stratified_sample(rows, "toxic", F.col("key"), max_rows,
-                               [F.xxhash64("key", F.lit("order")).alias("order"), F.col("text"), F.col("toxic"), F.col("lang")])
+                               [F.xxhash64("key", F.lit("order")).alias("order"), passage.alias("text"), F.col("toxic"), F.col("lang")])
     return train([r["text"] for r in sample], [r["toxic"] for r in sample], [r["lang"] for r in sample])
 
 
@@ -271,6 +275,8 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document; labels of a third of the documents are left out of learning."""
     docs = corpus_table(spark, sf_dir, "documents").withColumn("held_out", held_out(F.col("doc_id"), 3, 1))
     labels = corpus_table(spark, sf_dir, "labels").select("doc_id", "toxic").dropna().dropDuplicates(["doc_id"])
-    labelled = docs.where(~F.col("held_out")).join(labels, "doc_id")
+    # Drawn before the texts join: at most a few thousand keys go to the texts, not the texts to them.
+    drawn = drawn_rows(labels.where(~held_out(F.col("doc_id"), 3, 1)), "toxic", F.col("doc_id"), MAX_ROWS_PER_LABEL)
+    labelled = docs.join(F.broadcast(drawn), "doc_id")
     scored = score_toxicity(docs.select("doc_id", "held_out", "text"), fit_toxicity_model(labelled)).drop("text")
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
