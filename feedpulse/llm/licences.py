@@ -28,7 +28,8 @@ CONFIRMED = 0.6
 _ANCHOR = "(?i)" + "|".join(ANCHORS)
 #: Paragraphs end at blank lines, after a line that ends a clause, and after a short line before a capital letter.
 #: Other line ends only wrap the text.
-_PARAGRAPH_END = r"\R\s*\R\s*|(?<=[.!?:;])[ \t]*\R|(?<![^\r\n]{40})\R(?=\p{Lu})"
+# A match starts with the line end, so that Java looks around only there.
+_PARAGRAPH_END = r"\n(?:\s*\n\s*|(?<=[.!?:;][ \t]{0,9}\r?\n)|(?<![^\r\n]{40}\r?\n)(?=\p{Lu}))"
 #: Words in a training passage cut from a notice, at least.
 _PASSAGE = 5
 
