@@ -48,8 +48,11 @@ def word_runs(tokens: Column, size: int) -> Column:
     return F.slice(runs, 1, F.greatest(F.size(tokens) - (size - 1), F.lit(0)))
 
 
-def _features(tokens: Column) -> Column:
-    return F.concat(tokens, word_runs(tokens, 2), word_runs(tokens, 3))
+def _with_features(rows: DataFrame) -> DataFrame:
+    """Add ``pairs`` and ``features``, all runs of one to three words, to rows with ``tokens``."""
+    triples = F.zip_with("pairs", F.slice("tokens", 3, F.greatest(F.size("tokens"), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
+    triples = F.slice(triples, 1, F.greatest(F.size("tokens") - 2, F.lit(0)))
+    return rows.withColumn("pairs", word_runs(F.col("tokens"), 2)).withColumn("features", F.concat("tokens", "pairs", triples))
 
 
 def training_passages(spark: SparkSession) -> DataFrame:
@@ -69,7 +72,7 @@ def training_passages(spark: SparkSession) -> DataFrame:
     passages = cut.select("label", "notice", F.explode(F.array(
         F.expr("slice(tokens, start, 8)"), F.expr("slice(tokens, start, 20)"), F.col("tokens"))).alias("tokens"))
     weight = 1 / F.count("*").over(Window.partitionBy("notice"))
-    return passages.distinct().withColumn("weight", weight).withColumn("features", _features(F.col("tokens")))
+    return _with_features(passages.distinct().withColumn("weight", weight)).drop("pairs")
 
 
 @dataclass
@@ -93,6 +96,8 @@ def fit_licence_model(spark: SparkSession) -> LicenceModel:
     pipeline = PipelineModel([counts, model])
     checked = pipeline.transform(passages.where("fold = 0")).where("prediction = label")
     floor = checked.agg(F.percentile_approx(F.array_max(vector_to_array("probability")), 0.01)).first()[0]
+    # Scans read the probabilities alone; every further output would be computed for each paragraph again.
+    model.setRawPredictionCol("").setPredictionCol("")
     return LicenceModel(pipeline, [*NOTICES, UNKNOWN], float(floor or 0.5))
 
 
@@ -113,18 +118,19 @@ def scan_licences(docs: DataFrame, model: LicenceModel, text: str = "text", key:
     """
     asked = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     lines = asked.select("key", F.posexplode(F.split("text", _PARAGRAPH_END)).alias("paragraph", "content"))
-    tokens = lines.withColumn("tokens", words(F.col("content"))).withColumn("features", _features(F.col("tokens")))
-    scored = model.pipeline.transform(tokens)
-    families = F.array(*[F.lit(f) for f in model.families])
-    named = scored.where((F.col("prediction") != len(NOTICES)) | F.col("content").rlike(_ANCHOR)).select(
-        "key", "paragraph", "content", word_runs(F.col("tokens"), 2).alias("pairs"),
-                          families[F.col("prediction").cast("int")].alias("family"),
-                          F.array_max(vector_to_array("probability")).alias("probability"))
+    scored = model.pipeline.transform(_with_features(lines.withColumn("tokens", words(F.col("content")))))
+    # An exploded value is computed once, where a plain column would be again for the filter and each use.
+    chances = scored.select("key", "paragraph", "content", F.explode(F.array(vector_to_array("probability"))).alias("chances"))
+    speaks = F.col("content").rlike(_ANCHOR)
+    best = chances.withColumn("probability", F.array_max("chances")).withColumn("label", F.array_position("chances", F.col("probability")) - 1)
+    named = best.where((F.col("label") != len(NOTICES)) | speaks).select(
+        "key", "paragraph", "content", "probability", word_runs(words(F.col("content")), 2).alias("pairs"),
+        F.array(*[F.lit(f) for f in model.families])[F.col("label").cast("int")].alias("family"))
     shared = F.transform(_notice_pairs()[F.col("family")], lambda notice: F.size(F.array_intersect("pairs", notice)) / F.greatest(
         F.lit(1), F.least(F.size(F.array_distinct("pairs")), F.size(F.array_distinct(notice)))))
     compared = named.withColumn("similarity", F.coalesce(F.array_max(shared), F.lit(0.0)))
     sure = (F.col("probability") >= model.floor) & (F.col("similarity") >= CONFIRMED)
-    compared = compared.withColumn("sure", sure).where(F.col("sure") | F.col("content").rlike(_ANCHOR))
+    compared = compared.withColumn("sure", sure).where(F.col("sure") | speaks)
     return compared.select(F.col("key").alias(key), "paragraph", F.when(F.col("sure"), F.col("family")).otherwise(F.lit(UNKNOWN)).alias("licence"),
                            "probability", "similarity", F.col("content").alias("text"))
 
