@@ -282,8 +282,11 @@ def display_number(value: str | F.Column, metric: F.Column) -> F.Column:
             .otherwise(F.format_string("%.0f", v)))
 
 
-def daily_report(wow: DataFrame, retention: DataFrame, mix: DataFrame) -> DataFrame:
-    """Report rows: section, metric, value, change, direction and display text."""
+def daily_report(wow: DataFrame, retention: DataFrame, mix: DataFrame, returning: DataFrame) -> DataFrame:
+    """Report rows: section, metric, value, change, direction and display text.
+
+    Sources have their share of the day's users and the service mix of their own users.
+    """
     sections = F.create_map(*[x for k, v in REPORT_SECTIONS.items() for x in (F.lit(k), F.lit(v))])
     main = wow.select(sections[F.col("metric")].alias("section"), "metric", F.col("current").alias("value"),
                       "change")
@@ -291,10 +294,15 @@ def daily_report(wow: DataFrame, retention: DataFrame, mix: DataFrame) -> DataFr
         F.struct(F.lit("day7_mean").alias("metric"), F.col("day7_mean").alias("value")),
         F.struct(F.lit("spread_points").alias("metric"), F.col("spread_points").alias("value")))).alias("kv")
     ).select("section", "kv.metric", "kv.value").distinct().withColumn("change", F.lit(None).cast("double"))
-    src = mix.select(F.lit("sources").alias("section"),
-                     F.concat(F.lit("share_"), F.coalesce(F.col("source"), F.lit("NULL"))).alias("metric"),
-                     F.col("share_of_dau").alias("value"), F.lit(None).cast("double").alias("change"))
-    rows = main.unionByName(ret).unionByName(src)
+    back = returning.select(F.lit("retention").alias("section"), F.lit("share_returning").alias("metric"),
+                            F.col("returning_share").alias("value"), F.lit(None).cast("double").alias("change"))
+    shares = {"share_": "share_of_dau", "share_feed_only_": "feed_only_share", "share_messenger_only_": "messenger_only_share",
+              "share_both_": "both_share"}
+    src = mix.select(F.lit("sources").alias("section"), F.explode(F.array(*[
+        F.struct(F.concat(F.lit(name), F.coalesce("source", F.lit("NULL"))).alias("metric"), F.col(share).alias("value"))
+        for name, share in shares.items()])).alias("kv"), F.lit(None).cast("double").alias("change")).select(
+        "section", "kv.metric", "kv.value", "change")
+    rows = main.unionByName(ret).unionByName(back).unionByName(src)
     direction = (F.when(F.col("change") > 0, "up").when(F.col("change") < 0, "down")
                  .when(F.col("change") == 0, "flat"))
     change_text = F.when(F.col("change").isNotNull(), F.format_string(" (%+.2f%% WoW)", F.col("change") * 100)) \

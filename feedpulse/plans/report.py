@@ -311,7 +311,9 @@ def daily_app_report(spark: SparkSession, root: str, as_of: dt.date = AS_OF) ->
     wow = report.week_over_week(_report_dailies(spark, t, as_of, ud_all), as_of)
     retention = report.retention_summary(report.retention_counts(ud_all, as_of))
     mix = report.source_mix(_user_day_sources(t, as_of, as_of), as_of)
-    return report.daily_report(wow, retention, mix)
+    returning = report.returning_share(ud_all, as_of)
+    return report.daily_report(wow, retention, mix, returning)
+
 
 _ACTIVE_DAYS = f"""SELECT DISTINCT user_id, date FROM (
   SELECT user_id, date FROM ({_FEED_ACTIVE}) UNION ALL SELECT user_id, date FROM ({_MSG_ACTIVE}))"""

@@ -77,6 +77,9 @@ def test_daily_app_report(spark, sf001):
     sections = {r.section for r in rows}
     assert sections == {"users", "new_users", "activity", "retention", "feed", "messenger", "sources"}
     by_metric = {r.metric: r for r in rows}
+    assert by_metric["share_returning"].value == jobs.returning_share(spark, sf001).first().returning_share
+    for source in ("ads", "organic"):
+        assert abs(sum(by_metric[f"share_{mix}_{source}"].value for mix in ("feed_only", "messenger_only", "both")) - 1) < 1e-9
     assert by_metric["ctr"].display_text.split(" ")[0].endswith("%")
     for r in rows:
         if r.change is not None:
@@ -88,5 +91,5 @@ def test_daily_app_report_equals_its_sections(spark, sf001):
     from feedpulse.operators import report as ops
 
     composed = ops.daily_report(jobs.week_over_week(spark, sf001), jobs.retention_summary(spark, sf001),
-                                jobs.source_mix(spark, sf001))
+                                jobs.source_mix(spark, sf001), jobs.returning_share(spark, sf001))
     assert rows_of(jobs.daily_app_report(spark, sf001)) == rows_of(composed)
