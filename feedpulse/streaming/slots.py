@@ -1,14 +1,17 @@
 """Structured Streaming: per-slot metrics kept current as events arrive, and alerts
 written once per metric and slot as slots close.
 
-Exact distinct users per slot cannot be kept by Spark's streaming aggregation
-(no exact distinct on streams), and late rows may arrive days behind. Each
-micro-batch therefore reduces its rows to partial counts per (slot, kind,
-user) and writes them under its batch id; overwriting that folder makes a
-retried batch idempotent. The slot table is then recomputed only for the
-dates the batch touched, from all partial counts of those dates, and replaced
-with dynamic partition overwrite. With the stream checkpoint, a restart
-neither loses nor double-counts rows, and late rows land in their own slot.
+Spark's streaming aggregation has no exact distinct count, so the state keeps the
+users of a slot as bitmaps: one per slot, log and block of 32,768 neighbouring
+user ids. A user sets the same bit however often and however late rows arrive,
+and bitmaps of different blocks add up. Ids that lie close together, as counted-up
+ids do, share a bitmap of 4 KB; ids spread over the whole range of bigint would
+need one each.
+
+A micro-batch gives the new totals of the blocks it changed, without any user id.
+They are stored by date, then batch, so that a retried batch replaces its own rows
+and only the dates it touched are listed and read to renew the slot table. With
+the stream's checkpoint, a restart neither loses nor double-counts rows.
 """
 
 from __future__ import annotations
@@ -16,15 +19,19 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import SENTINEL_BEFORE, floor_time, ts_ntz
+from feedpulse.functions.columns import SENTINEL_BEFORE, floor_time, safe_ratio, ts_ntz
 from feedpulse.operators import anomaly
 from feedpulse.sources.schemas import FEED_SCHEMA, MESSAGE_SCHEMA
 from feedpulse.sources.sinks import read_back, write_table
 
-
+COUNTS = ("views", "likes", "messages")
+#: Keeps stream state on the executors' disks, so that it may outgrow their memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+TOTALS_SCHEMA = ("slot_start timestamp_ntz, kind string, id_block bigint, users bigint, views bigint, likes bigint, "
+                 "messages bigint, date date, batch_id bigint")
 #: How long a slot waits for the log that lags behind.
 ALLOWED_DELAY = dt.timedelta(hours=2)
 CHECKED_SCHEMA = "slot_start timestamp_ntz"
@@ -37,15 +44,15 @@ SLOT_SCHEMA = ("slot_start timestamp_ntz, users_feed bigint, users_messenger big
 def log_streams(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Both logs as file streams under their declared schemas.
 
-    New files landing in ``root`` as ``feed_actions*.parquet`` and
-    ``message_actions*.parquet``, or inside folders of these names, are picked up
-    by later micro-batches.
+    Files named ``feed_actions.parquet`` or ``feed_actions-<number>.parquet`` in
+    ``root``, files inside folders of these names, and the same for
+    ``message_actions`` are picked up. A micro-batch takes all files that have
+    landed: with a part of them, one log would seem to lag behind the other.
     """
-    feed = (spark.readStream.schema(FEED_SCHEMA)
-            .option("maxFilesPerTrigger", 1).parquet(f"{root}/feed_actions*.parquet"))
-    msgs = (spark.readStream.schema(MESSAGE_SCHEMA)
-            .option("maxFilesPerTrigger", 1).parquet(f"{root}/message_actions*.parquet"))
-    return feed, msgs
+    def log(name: str, schema) -> DataFrame:
+        return spark.readStream.schema(schema).parquet(f"{root}/{name}{{.parquet,-[0-9]*.parquet}}")
+
+    return log("feed_actions", FEED_SCHEMA), log("message_actions", MESSAGE_SCHEMA)
 
 
 def slot_rows(feed: DataFrame, msgs: DataFrame, minutes: int = 15) -> DataFrame:
@@ -62,10 +69,27 @@ def slot_rows(feed: DataFrame, msgs: DataFrame, minutes: int = 15) -> DataFrame:
     return f.unionByName(m)
 
 
-def _slots_from_parts(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("date", "slot_start").agg(
-        F.count_if(F.col("kind") == "f").alias("users_feed"), F.count_if(F.col("kind") == "m").alias("users_messenger"),
-        F.sum("views").alias("views"), F.sum("likes").alias("likes"), F.sum("messages").alias("messages"))
+def running_totals(rows: DataFrame) -> DataFrame:
+    """Totals so far per slot, log and block of user ids; on a stream, of the blocks a batch changed."""
+    block = F.bitmap_bucket_number("user_id")
+    totals = rows.groupBy("slot_start", "kind", block.alias("id_block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("user_id")).alias("users"),
+        *[F.sum(c).alias(c) for c in COUNTS])
+    # Rows without a user id count as one user, as in the batch job.
+    users = F.when(F.col("id_block").isNull(), F.lit(1)).otherwise(F.bitmap_count("users")).cast("long")
+    return totals.withColumn("users", users).withColumn("date", F.to_date("slot_start"))
+
+
+def slots_from_totals(totals: DataFrame) -> DataFrame:
+    """One row per slot from the totals that its batches left; the latest batch of each block counts."""
+    latest = totals.groupBy("date", "slot_start", "kind", "id_block").agg(
+        F.max_by(F.struct("users", *COUNTS), "batch_id").alias("t")).select("date", "slot_start", "kind", "t.*")
+    slots = latest.groupBy("date", "slot_start").agg(
+        F.sum(F.when(F.col("kind") == "f", F.col("users")).otherwise(0)).alias("users_feed"),
+        F.sum(F.when(F.col("kind") == "m", F.col("users")).otherwise(0)).alias("users_messenger"),
+        *[F.sum(c).alias(c) for c in COUNTS])
+    return slots.select("slot_start", "users_feed", "users_messenger", "views", "likes",
+                        safe_ratio("likes", "views").alias("ctr"), "messages", "date")
 
 
 class SlotTableWriter:
@@ -78,25 +102,15 @@ class SlotTableWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parts = batch.groupBy("slot_start", "kind", "user_id").agg(
-            F.sum("views").alias("views"), F.sum("likes").alias("likes"), F.sum("messages").alias("messages"))
-        parts = parts.withColumn("date", F.to_date("slot_start")).withColumn("batch_id", F.lit(batch_id))
-        write_table(parts, f"{self.out}/parts", partition_by=("batch_id", "date"))
-        # Dates touched by this batch: one row per date, bounded by the batch's span.
-        try:
-            touched = [r.date for r in read_back(spark, f"{self.out}/parts")
-                       .where(F.col("batch_id") == batch_id).select("date").distinct().collect()]
-        except AnalysisException:
-            touched = []
+        seen = Observation()
+        # The dates of a batch: few, as they span what has landed since the last one.
+        totals = batch.withColumn("batch_id", F.lit(batch_id)).observe(seen, F.collect_set("date").alias("dates"))
+        write_table(totals, f"{self.out}/totals", partition_by=("date", "batch_id"))
+        touched = [f"{self.out}/totals/date={date}" for date in sorted(seen.get["dates"])]
         if not touched:
             return
-        all_parts = read_back(spark, f"{self.out}/parts").where(F.col("date").isin(touched))
-        merged = all_parts.groupBy("date", "slot_start", "kind", "user_id").agg(
-            F.sum("views").alias("views"), F.sum("likes").alias("likes"), F.sum("messages").alias("messages"))
-        slots = _slots_from_parts(merged).withColumn("ctr", F.try_divide(F.col("likes").cast("double"),
-                                                                          F.col("views").cast("double")))
-        write_table(slots.select("slot_start", "users_feed", "users_messenger", "views", "likes", "ctr", "messages",
-                                 "date"), f"{self.out}/slots", partition_by=("date",))
+        stored = spark.read.schema(TOTALS_SCHEMA).option("basePath", f"{self.out}/totals").parquet(*touched)
+        write_table(slots_from_totals(stored), f"{self.out}/slots", partition_by=("date",))
         if self.rules:
             self._alert(spark, batch_id)
 
@@ -123,12 +137,12 @@ class SlotTableWriter:
         to_check = sorted(r.slot_start for r in fresh.collect())
         if not to_check:
             return
-        history = max(r.history_days for r in self.rules)
-        first = to_check[0].date() - dt.timedelta(days=history)
-        last = to_check[-1].date()
+        history = dt.timedelta(days=max(r.history_days for r in self.rules))
+        start, end = to_check[0].date() - history, to_check[-1].date()
         times = sorted({s.time() for s in to_check})
-        grid = anomaly.same_slot_grid(spark, first, last, self.minutes, times)
-        counts = slots.where(F.col("date").between(first, last)).select(
+        # Slots before the logs begin are unknown, not empty: bounds of zeros would make the first days stand out.
+        grid = anomaly.same_slot_grid(spark, start, end, self.minutes, times).where(F.col("slot_start") >= ts_ntz(first))
+        counts = slots.where(F.col("date").between(start, end)).select(
             "slot_start", "users_feed", "users_messenger", "views", "likes", "messages")
         series = anomaly.with_metrics(grid, counts, "slot_start")
         metrics = [r.metric for r in self.rules]
@@ -155,8 +169,9 @@ def run_slot_stream(spark: SparkSession, root: str, out_dir: str, rules: list |
     """Start the slot stream over both logs; with ``available_now`` it processes
     everything present and stops. Returns the streaming query."""
     feed, msgs = log_streams(spark, root)
-    rows = slot_rows(feed, msgs, minutes)
-    writer = (rows.writeStream.foreachBatch(SlotTableWriter(out_dir, rules, minutes))
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    totals = running_totals(slot_rows(feed, msgs, minutes))
+    writer = (totals.writeStream.outputMode("update").foreachBatch(SlotTableWriter(out_dir, rules, minutes))
               .option("checkpointLocation", f"{out_dir}/_checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -1,9 +1,15 @@
 """Streaming slot metrics equal the batch job, survive a restart, and alert once."""
 
+import datetime as dt
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from feedpulse.plans import alerts as alert_jobs
 from feedpulse.plans import streams
+from feedpulse.streaming.slots import ALERT_SCHEMA, SLOT_SCHEMA, run_slot_stream
 
 from conftest import rows_of
 
@@ -30,10 +36,6 @@ def test_stream_alerts_once_per_metric_and_slot(spark, sf0001, tmp_path):
 
 
 def test_late_rows_in_a_later_file_count_once(spark, sf0001, tmp_path):
-    import pyarrow.parquet as pq
-
-    from feedpulse.streaming.slots import SLOT_SCHEMA, run_slot_stream
-
     # Made-up arrival order for the test: every third feed row arrives in a
     # second file, after the stream already filled the slots those rows belong to.
     feed = pq.read_table(f"{sf0001}/feed_actions.parquet")
@@ -54,3 +56,36 @@ def test_late_rows_in_a_later_file_count_once(spark, sf0001, tmp_path):
         (F.col("users_feed") + F.col("users_messenger") + F.col("views") + F.col("likes") + F.col("messages")) > 0)
     assert first > 0
     assert rows_of(streamed) == rows_of(batch.select(*streamed.columns))
+
+
+def test_an_outage_is_alerted_once_and_a_late_log_is_not(spark, tmp_path):
+    # Made-up logs for the test: eight days with five slots each and 10 to 12 users a slot.
+    slots = [dt.datetime(2026, 3, day, 10) + dt.timedelta(minutes=15 * n) for day in range(1, 9) for n in range(5)]
+    outage = dt.datetime(2026, 3, 8, 10, 30)
+
+    def land(name, times, **columns):
+        rows = [{"user_id": user, "time": time, **columns} for time in times for user in range(10 + time.day % 3)]
+        pq.write_table(pa.Table.from_pylist(rows), live / f"{name}.parquet")
+
+    def alerts():
+        run_slot_stream(spark, str(live), out, rules=rules).awaitTermination()
+        found = spark.read.schema(ALERT_SCHEMA).parquet(f"{out}/alerts") if (tmp_path / "out/alerts").exists() else None
+        return [] if found is None else sorted((r.metric, r.slot_start, r.status) for r in found.collect())
+
+    live, out = tmp_path / "landing", str(tmp_path / "out")
+    live.mkdir()
+    rules = [Row(metric=m, threshold=3.0, window_size=5, smooth_window=1, history_days=6)
+             for m in ("users_feed", "users_messenger", "views", "messages")]
+    land("feed_actions", slots[:36], action="view")
+    land("message_actions", slots[:36], receiver_id=1)
+    land("feed_actions_old", slots[:36], action="view")
+    assert alerts() == []
+    land("feed_actions-0002", [s for s in slots[36:] if s != outage], action="view")
+    assert alerts() == []
+    land("message_actions-0002", slots[36:], receiver_id=1)
+    expected = [("users_feed", outage, "below"), ("views", outage, "below")]
+    assert alerts() == expected
+    land("feed_actions-0003", [outage], action="view")
+    assert alerts() == expected
+    stored = spark.read.schema(SLOT_SCHEMA).parquet(f"{out}/slots").where(F.col("date") == dt.date(2026, 3, 8))
+    assert {r.slot_start: (r.users_feed, r.views, r.messages) for r in stored.collect()} == {s: (12, 12, 12) for s in slots[35:]}
