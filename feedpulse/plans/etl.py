@@ -64,7 +64,7 @@ def profile_feed_log(spark: SparkSession, root: str) -> DataFrame:
 
 def bulk_copy_logs(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Copy both logs, as stored, into date-partitioned tables sorted by time and
-    user; fails unless every partition's written count equals its read count."""
+    user; fails unless the copies hold the same rows, by number and checksum."""
     apply_job_conf(spark)
     t = Tables(spark, root)
     path = out_dir or run_dir(spark, "raw_logs")

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.session import apply_job_conf, run_dir
 from feedpulse.sources import Tables
-from feedpulse.sources.sinks import read_back
+from feedpulse.sources.sinks import read_or_empty
 from feedpulse.streaming.slots import ALERT_SCHEMA, SLOT_SCHEMA, run_slot_stream
 
 
@@ -16,7 +15,7 @@ def stream_slot_metrics(spark: SparkSession, root: str, out_dir: str | None = No
     apply_job_conf(spark)
     out = out_dir or run_dir(spark, "slot_stream")
     run_slot_stream(spark, root, out).awaitTermination()
-    return read_back(spark, f"{out}/slots", SLOT_SCHEMA).drop("date")
+    return read_or_empty(spark, f"{out}/slots", SLOT_SCHEMA).drop("date")
 
 
 def stream_alerts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -25,8 +24,5 @@ def stream_alerts(spark: SparkSession, root: str, out_dir: str | None = None) ->
     out = out_dir or run_dir(spark, "alert_stream")
     rules = Tables(spark, root).alert_rules.collect()
     run_slot_stream(spark, root, out, rules=rules).awaitTermination()
-    columns = ["metric", "slot_start", "value", "lower_bound", "upper_bound", "status"]
-    try:
-        return read_back(spark, f"{out}/alerts", ALERT_SCHEMA).select(*columns)
-    except AnalysisException:
-        return spark.createDataFrame([], ALERT_SCHEMA)
+    return read_or_empty(spark, f"{out}/alerts", ALERT_SCHEMA).select(
+        "metric", "slot_start", "value", "lower_bound", "upper_bound", "status")

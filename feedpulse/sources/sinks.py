@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
@@ -41,6 +43,16 @@ def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table in ``path``; no rows where none have been written yet."""
+    try:
+        return read_back(spark, path, schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                    sort_by: Sequence[str] = ()) -> DataFrame:
     """Write, then return the written table with the input's column order."""
@@ -49,31 +61,43 @@ def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     return back.select(*[F.col(c).cast(t).alias(c) for c, t in df.dtypes])
 
 
-def copy_table(df: DataFrame, path: str, partition_by: str, sort_by: Sequence[str],
-               group_key: Sequence[str] = ()) -> DataFrame:
+def content(columns: Sequence[str]) -> list[Column]:
+    """Aggregates that tell whether two tables hold the same rows in any order: their number and a checksum."""
+    hashes = F.xxhash64(*columns).cast("decimal(20,0)")
+    return [F.count("*").alias("rows"), F.coalesce(F.sum(hashes), F.lit(0)).cast("decimal(38,0)").alias("checksum")]
+
+
+def verify_copy(spark: SparkSession, path: str, schema: StructType, partition_by: str, expected: dict) -> DataFrame:
+    """(partition value, rows) of the table in ``path``; raises unless its content equals ``expected``.
+
+    The checksum covers every column, the partition's too, so a changed value
+    fails the copy like a lost row does.
+    """
+    found = read_back(spark, path, schema).groupBy(partition_by).agg(*content(schema.names)).collect()
+    got = {"rows": sum(r["rows"] for r in found), "checksum": sum(r["checksum"] for r in found)}
+    if got != expected:
+        raise RuntimeError(f"copy to {path} differs from its source: {got} instead of {expected}")
+    counts = StructType([schema[partition_by], StructField("rows", LongType())])
+    return spark.createDataFrame([(r[partition_by], r["rows"]) for r in found], counts)
+
+
+def copy_table(df: DataFrame, path: str, partition_by: str, sort_by: Sequence[str]) -> DataFrame:
     """Copy ``df`` into a table partitioned by ``partition_by`` and sorted by
-    ``sort_by`` within files, then verify per-partition row counts.
+    ``sort_by`` within files, then verify the content of the copy.
 
     A range repartition on (partition, sort keys) lets one large day spread over
     many tasks while every file stays sorted, instead of one task per day;
-    adaptive execution sizes the tasks.
-    Raises when any partition's written count differs from the read count.
+    adaptive execution sizes the tasks. Rows are counted and hashed while they
+    are written, so that the source isn't read again for it.
     Returns (partition value, rows) counts of the written table.
     """
     spark = df.sparkSession
-    expected = df.groupBy(partition_by).agg(F.count("*").alias("expected"))
     ordered = df.repartitionByRange(F.col(partition_by).asc_nulls_first(), *[F.col(c) for c in sort_by])
     ordered = ordered.sortWithinPartitions(partition_by, *sort_by)
+    written = Observation()
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    ordered.write.mode("overwrite").partitionBy(partition_by).parquet(path)
-    written = (read_back(spark, path).groupBy(partition_by).agg(F.count("*").alias("rows")))
-    exp = expected.withColumnRenamed(partition_by, "_key")
-    check = exp.join(written, exp["_key"].eqNullSafe(written[partition_by]), "full").where(
-        ~F.col("expected").eqNullSafe(F.col("rows")))
-    bad = check.limit(5).collect()
-    if bad:
-        raise RuntimeError(f"copy to {path} lost or duplicated rows: {bad}")
-    return written.select(F.col(partition_by), F.col("rows").cast("bigint"))
+    ordered.observe(written, *content(df.columns)).write.mode("overwrite").partitionBy(partition_by).parquet(path)
+    return verify_copy(spark, path, df.schema, partition_by, written.get)
 
 
 def export_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> DataFrame:

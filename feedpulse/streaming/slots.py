@@ -18,14 +18,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import SENTINEL_BEFORE, floor_time, safe_ratio, ts_ntz
 from feedpulse.operators import anomaly
 from feedpulse.sources.schemas import FEED_SCHEMA, MESSAGE_SCHEMA
-from feedpulse.sources.sinks import read_back, write_table
+from feedpulse.sources.sinks import read_back, read_or_empty, write_table
 
 COUNTS = ("views", "likes", "messages")
 #: Keeps stream state on the executors' disks, so that it may outgrow their memory.
@@ -128,11 +127,8 @@ class SlotTableWriter:
         # Slots without any row are checked, too: an outage leaves none.
         span = F.sequence(ts_ntz(first), ts_ntz(horizon), F.expr(f"INTERVAL {self.minutes} MINUTES"))
         closed = spark.range(1).select(F.explode(span).alias("slot_start")).where(F.col("slot_start") < ts_ntz(horizon))
-        try:
-            checked = read_back(spark, f"{self.out}/checked", CHECKED_SCHEMA).select("slot_start")
-            fresh = closed.join(checked, "slot_start", "left_anti")
-        except AnalysisException:
-            fresh = closed
+        checked = read_or_empty(spark, f"{self.out}/checked", CHECKED_SCHEMA)
+        fresh = closed.join(checked, "slot_start", "left_anti")
         # Slot starts to check in this batch (bounded by the slots that closed).
         to_check = sorted(r.slot_start for r in fresh.collect())
         if not to_check:

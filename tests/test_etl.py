@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedpulse.plans import etl
 from feedpulse.plans import warehouse as wh_jobs
 from feedpulse.sources import quality
+from feedpulse.sources.sinks import content, copy_table, verify_copy
 
 from conftest import assert_same, rows_of
 
@@ -102,3 +103,20 @@ def test_refresh_rebuilds_cubes_from_stored_facts(spark, sf001, tmp_path):
     direct = wh.app_daily_activity(feed_ev, msg_ev, dims, end)
     stored = spark.read.parquet(f"{base}/app_daily_activity")
     assert rows_of(stored.select(*direct.columns)) == rows_of(direct)
+
+
+def test_copy_with_a_changed_value_fails(spark, tmp_path):
+    rows = spark.createDataFrame([(dt.date(2026, 1, 5), 1, "view"), (dt.date(2026, 1, 6), 2, None), (None, 3, "like"),
+                                  (None, 3, "like")], "date date, user_id bigint, action string")
+    counts = copy_table(rows, str(tmp_path / "copy"), "date", ("user_id",))
+    assert {r["date"]: r["rows"] for r in counts.collect()} == {dt.date(2026, 1, 5): 1, dt.date(2026, 1, 6): 1, None: 2}
+    expected = rows.agg(*content(rows.columns)).first().asDict()
+    changed = str(tmp_path / "changed")
+    rows.replace("view", "like", "action").write.partitionBy("date").parquet(changed)
+    with pytest.raises(RuntimeError, match="differs from its source"):
+        verify_copy(spark, changed, rows.schema, "date", expected)
+
+
+def test_copy_of_an_empty_table(spark, tmp_path):
+    rows = spark.createDataFrame([], "date date, user_id bigint")
+    assert copy_table(rows, str(tmp_path / "copy"), "date", ("user_id",)).count() == 0

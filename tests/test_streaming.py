@@ -89,3 +89,11 @@ def test_an_outage_is_alerted_once_and_a_late_log_is_not(spark, tmp_path):
     assert alerts() == expected
     stored = spark.read.schema(SLOT_SCHEMA).parquet(f"{out}/slots").where(F.col("date") == dt.date(2026, 3, 8))
     assert {r.slot_start: (r.users_feed, r.views, r.messages) for r in stored.collect()} == {s: (12, 12, 12) for s in slots[35:]}
+
+
+def test_a_file_without_valid_rows_changes_nothing(spark, tmp_path):
+    # A made-up log for the test, whose only row has no time.
+    rows = spark.createDataFrame([(1, None, "view")], "user_id bigint, time timestamp_ntz, action string")
+    for name in ("feed_actions", "message_actions"):
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert streams.stream_slot_metrics(spark, str(tmp_path), out_dir=str(tmp_path / "out")).count() == 0
