@@ -19,16 +19,23 @@ def _merged() -> list[Column]:
             F.min("messenger_since").alias("messenger_since"), F.max("profile").alias("profile")]
 
 
-def user_days(feed_ev: DataFrame, msg_ev: DataFrame) -> DataFrame:
+def user_actions(feed_ev: DataFrame, msg_ev: DataFrame) -> DataFrame:
+    """A row per feed row, message sent and message received: date, user and, of the first two, time and profile."""
+    acting = ["date", "user_id", "time", *PROFILE_FIELDS]
+    received = msg_ev.select("date", F.col("receiver_id").alias("user_id"), F.lit("received").alias("action"))
+    return feed_ev.select(*acting, F.lit("feed").alias("action")).unionByName(
+        msg_ev.select(*acting, F.lit("sent").alias("action"))).unionByName(received, allowMissingColumns=True)
+
+
+def user_days(actions: DataFrame) -> DataFrame:
     """Per date and user: first feed row and first message sent (time and source), whether
     the messenger was used at all, and the latest profile of the day."""
     touch = F.struct("time", F.col("source").isNull().alias("no_source"), "source")
-    profile = F.struct("time", *PROFILE_FIELDS)
-    feed = feed_ev.select("date", "user_id", touch.alias("feed_touch"), profile.alias("profile"))
-    sent = msg_ev.select("date", "user_id", touch.alias("sent_touch"), F.col("date").alias("messenger_since"), profile.alias("profile"))
-    received = msg_ev.select("date", F.col("receiver_id").alias("user_id"), F.col("date").alias("messenger_since"))
-    rows = feed.unionByName(sent, allowMissingColumns=True).unionByName(received, allowMissingColumns=True)
-    return rows.groupBy("date", "user_id").agg(*_merged())
+    action = F.col("action")
+    return actions.groupBy("date", "user_id").agg(
+        F.min(F.when(action == "feed", touch)).alias("feed_touch"), F.min(F.when(action == "sent", touch)).alias("sent_touch"),
+        F.min(F.when(action != "feed", F.col("date"))).alias("messenger_since"),
+        F.max(F.when(action != "received", F.struct("time", *PROFILE_FIELDS))).alias("profile"))
 
 
 def merged_history(days: DataFrame, known: DataFrame | None, new: list[dt.date], redone: list[dt.date]) -> DataFrame:

@@ -19,14 +19,14 @@ from pyspark.sql.types import StructType
 
 from feedpulse.functions.columns import as_date, time_on_dates
 from feedpulse.operators import warehouse as wh
-from feedpulse.operators.user_history import latest_profiles, merged_history, user_days
+from feedpulse.operators.user_history import latest_profiles, merged_history, user_actions, user_days
 from feedpulse.plans.defaults import AS_OF, LOG_END, LOG_START
 from feedpulse.session import apply_job_conf, run_dir
 from feedpulse.sources import Tables, quality
 from feedpulse.sources.ledger import Ledger, Mark, log_marks, undated
 from feedpulse.sources.logs import feed_events, read_logs_typed as typed_scan, sent_messages
 from feedpulse.sources.schemas import TABLE_SCHEMAS
-from feedpulse.sources.sinks import copy_table, read_back, write_table
+from feedpulse.sources.sinks import copy_table, dealt_by_date, read_back, write_table
 
 FACT_TABLES = ("fact_daily_feed", "fact_daily_posts", "fact_daily_messenger", "fact_user_connections")
 #: The logs that each daily table is built from.
@@ -76,9 +76,16 @@ def bulk_copy_logs(spark: SparkSession, root: str, out_dir: str | None = None) -
 
 
 def _facts(feed_ev: DataFrame, msg_ev: DataFrame) -> dict[str, DataFrame]:
-    return {"fact_daily_feed": wh.fact_daily_feed(feed_ev), "fact_daily_posts": wh.fact_daily_posts(feed_ev),
-            "fact_daily_messenger": wh.fact_daily_messenger(msg_ev),
-            "fact_user_connections": wh.fact_user_connections(msg_ev), "user_days": user_days(feed_ev, msg_ev)}
+    """The daily tables, each from log rows that are shuffled once and need no other order to be written by date.
+
+    The rows of a post on one date meet in one task. A pinned post with a tenth of
+    all rows is thus a task of its own for each date.
+    """
+    return {"fact_daily_feed": wh.fact_daily_feed(dealt_by_date(feed_ev, "user_id")),
+            "fact_daily_posts": wh.fact_daily_posts(dealt_by_date(feed_ev, "post_id")),
+            "fact_daily_messenger": wh.messenger_days(dealt_by_date(wh.message_roles(msg_ev), "user_id")),
+            "fact_user_connections": wh.fact_user_connections(dealt_by_date(msg_ev, "user_id")),
+            "user_days": user_days(dealt_by_date(user_actions(feed_ev, msg_ev), "user_id"))}
 
 
 def _counts(spark: SparkSession, base: str, dates: list[dt.date], facts: dict[str, DataFrame]) -> DataFrame:
@@ -116,7 +123,7 @@ def daily_warehouse_load(spark: SparkSession, root: str, day: dt.date = AS_OF,
     feed_ev, msg_ev = feed_events(feed_day, day, day), sent_messages(msg_day, day, day)
     facts = _facts(feed_ev, msg_ev)
     for name, df in facts.items():
-        write_table(df, f"{base}/{name}", partition_by=("date",))
+        write_table(df, f"{base}/{name}", partition_by=("date",), dealt=True)
     version = day + dt.timedelta(days=1)
     dim = wh.upsert_latest(t.snapshots, wh.dim_users(feed_ev, msg_ev, day))
     write_table(dim.withColumn("snapshot", F.lit(version)), f"{base}/dim_users", partition_by=("snapshot",))
@@ -156,7 +163,7 @@ def load_changed_dates(spark: SparkSession, t: Tables, base: str, start: dt.date
                     partition_by=("date",))
         facts = _facts(feed_events(feed), sent_messages(messages))
         for name, rows in facts.items():
-            write_table(rows, f"{base}/{name}", partition_by=("date",))
+            write_table(rows, f"{base}/{name}", partition_by=("date",), dealt=True)
         # A date that has lost its valid rows keeps its old files, which no longer count.
         counts = [(r["date"], r["table_name"], r["rows"]) for r in _counts(spark, base, chunk, facts).collect()
                   if marks[r["date"]].valid & SOURCES[r["table_name"]]]

@@ -70,6 +70,13 @@ def test_nightly_loads_equal_one_full_load(spark, states, tmp_path):
     assert rows_of(history.latest_profiles(users, END)) == rows_of(wh.dim_users(feed_ev, msg_ev, END))
 
 
+def test_log_rows_are_shuffled_once_for_each_daily_table(spark, sf0001):
+    tables = Tables(spark, sf0001)
+    for name, rows in etl._facts(feed_events(tables.feed, START, END), sent_messages(tables.messages, START, END)).items():
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange ") == 1, name
+
+
 def test_a_new_day_reads_no_older_days(spark, tmp_path):
     rows = [(dt.date(2026, 1, d), u, dt.date(2026, 1, d)) for d in range(5, 9) for u in range(d)]
     touch = F.lit(None).cast("struct<time:timestamp_ntz,no_source:boolean,source:string>")
@@ -79,7 +86,10 @@ def test_a_new_day_reads_no_older_days(spark, tmp_path):
     days = spark.read.parquet(str(tmp_path / "days"))
     history.merged_history(days.where("date < '2026-01-08'"), None, [], []).write.parquet(str(tmp_path / "known"))
     merged = history.merged_history(days, spark.read.parquet(str(tmp_path / "known")), [dt.date(2026, 1, 8)], [])
+    # Long paths of temporary folders stay whole in the plan.
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
     plan = merged._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
     scans = [line for line in plan.splitlines() if "FileScan" in line and "/days]" in line]
     assert len(scans) == 1 and "= 2026-01-08)" in scans[0].split("PartitionFilters")[1]
     assert rows_of(merged) == rows_of(history.merged_history(days, None, [], []))
