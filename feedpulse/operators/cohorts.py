@@ -19,9 +19,8 @@ from feedpulse.functions.columns import age_band, gender_label, safe_ratio
 
 
 def audience_user_days(feed_ev: DataFrame, audience: Column) -> DataFrame:
-    """Per (user_id, date): posts, views, likes, and the user's cohort date."""
+    """Per (user_id, date): views, likes, and the user's cohort date."""
     ud = feed_ev.groupBy("user_id", "date").agg(
-        F.count_distinct("post_id").alias("posts"),
         F.count_if(F.col("action") == "view").alias("views"),
         F.count_if(F.col("action") == "like").alias("likes"),
         F.bool_or(audience).alias("in_audience"))
@@ -60,8 +59,18 @@ def audience_profile(feed_ev: DataFrame, day: dt.date, audience: Column) -> Data
         age_band("age").alias("age_band"), "os", "country", "city")
 
 
-def first_day_user_metrics(aud: DataFrame, target: dt.date) -> DataFrame:
-    return aud.where((F.col("cohort_date") == F.lit(target)) & (F.col("lifetime") == 0)).select(
+def first_day_user_metrics(feed_ev: DataFrame, audience: Column, target: dt.date) -> DataFrame:
+    """Figures of ``target`` for users whose first day in the audience it is.
+
+    Only that day's rows and earlier ones in the audience matter, so no task holds
+    the posts that users saw on other days.
+    """
+    today, action = F.col("date") == F.lit(target), F.col("action")
+    users = feed_ev.where(today | (audience & (F.col("date") < F.lit(target)))).groupBy("user_id").agg(
+        F.count_distinct(F.when(today, F.col("post_id"))).alias("posts"),
+        F.count_if(today & (action == "view")).alias("views"), F.count_if(today & (action == "like")).alias("likes"),
+        F.min(F.when(audience, F.col("date"))).alias("cohort_date"))
+    return users.where(F.col("cohort_date") == F.lit(target)).select(
         "user_id", "posts", "views", "likes", safe_ratio("likes", "views").alias("ctr"))
 
 

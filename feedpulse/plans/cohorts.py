@@ -52,8 +52,9 @@ def first_day_user_metrics(spark: SparkSession, root: str, target: dt.date = TAR
                            source: str = AUDIENCE_SOURCE) -> DataFrame:
     """Per user of the target cohort: first-day posts, views, likes and CTR."""
     apply_job_conf(spark)
-    _, aud = _aud(Tables(spark, root), source)
-    return cohorts.first_day_user_metrics(aud, as_date(target))
+    target = as_date(target)
+    feed_ev = feed_events(Tables(spark, root).feed, LOG_START, target)
+    return cohorts.first_day_user_metrics(feed_ev, _audience(source), target)
 
 
 def first_day_comparison(spark: SparkSession, root: str, target: dt.date = TARGET_COHORT,

@@ -106,3 +106,8 @@ def test_app_kpis_and_breakdown(spark, sf001):
 def test_kpi_trend(spark, sf001):
     out = dashboard.kpi_trend(spark, sf001)
     assert out.count() == 5 * 30
+
+
+def test_first_day_metrics_read_no_later_rows(spark, sf0001):
+    plan = jobs.first_day_user_metrics(spark, sf0001, dt.date(2026, 3, 13))._jdf.queryExecution().executedPlan().toString()
+    assert "2026-03-14" in plan and "Window" not in plan
