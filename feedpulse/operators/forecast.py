@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -314,19 +314,30 @@ SEGMENT_FORECAST_SCHEMA = ("series string, dimension string, value string, date
 def segment_days(feed_ev: DataFrame, msg_ev: DataFrame, by: tuple[str, ...]) -> DataFrame:
     """actions and users per date for the whole app (dimension 'all') and every value of the ``by`` columns.
 
-    A user's rows are summed before they are counted under each value, so a hot
-    value is spread over its users.
+    A user's rows of one date and log meet in one task, which counts the user once
+    under each of their values. What leaves it are sums by value and date, so a hot
+    value is spread over its users and no task holds users under every dimension.
     """
     rows = feed_ev.select("date", "user_id", *by, F.lit("feed").alias("log")).unionByName(
         msg_ev.select("date", "user_id", *by, F.lit("messages").alias("log")))
-    per_user = rows.groupBy("date", "log", "user_id", *by).agg(F.count("*").alias("actions"))
-    segments = F.array(F.struct(F.lit("all").alias("dimension"), F.lit("").alias("value")),
-                       *[F.struct(F.lit(c).alias("dimension"), F.col(c).alias("value")) for c in by])
-    long = per_user.select("date", "log", "user_id", "actions", F.explode(segments).alias("segment"))
-    users = long.select("date", "log", "user_id", "actions", "segment.*").groupBy(
-        "dimension", "value", "date", "log", "user_id").agg(F.sum("actions").alias("actions"))
-    return users.groupBy("dimension", "value", "date").agg(
-        F.sum("actions").alias("actions"), F.count("user_id").alias("users"))
+    day = ["date", "log", "user_id"]
+    # Nearly always one profile for each user, date and log.
+    profiles = rows.repartition(*day).groupBy(*day, *by).agg(F.count("*").alias("actions")).groupBy(*day).agg(
+        F.collect_list(F.struct(*by, "actions")).alias("profiles"))
+    zero, user = F.lit(0).cast("long"), F.col("user_id").isNotNull().cast("long")
+
+    def counted(dimension: str, value: Column, actions: Column, users: Column) -> Column:
+        return F.struct(F.lit(dimension).alias("dimension"), value.alias("value"), actions.alias("actions"), users.alias("users"))
+
+    def under(dimension: str) -> list[Column]:
+        """The actions of every profile under its value, and the user once under each distinct value."""
+        return [F.transform("profiles", lambda p: counted(dimension, p[dimension], p["actions"], zero)),
+                F.transform(F.array_distinct(F.col(f"profiles.{dimension}")), lambda value: counted(dimension, value, zero, user))]
+
+    everyone = F.aggregate("profiles", zero, lambda total, p: total + p["actions"])
+    segments = F.concat(F.array(counted("all", F.lit(""), everyone, user)), *[part for c in by for part in under(c)])
+    long = profiles.select("date", F.explode(segments).alias("segment")).select("date", "segment.*")
+    return long.groupBy("dimension", "value", "date").agg(F.sum("actions").alias("actions"), F.sum("users").alias("users"))
 
 
 def segment_forecast(days: DataFrame, as_of: dt.date, known_until: dt.date, damping: float = 0.8, horizon: int = 7,

@@ -1,6 +1,7 @@
 """Forecasting: series against reference SQL, model fits on planted series, backtest laws."""
 
 import datetime as dt
+import re
 
 import numpy as np
 import pytest
@@ -152,3 +153,16 @@ def test_backtest_reports_series_too_short_to_fit(spark):
                                     "regressors array<string>, backtest_window string")
     out = fc.backtest(spark.createDataFrame(rows, columns), configs, first, 35).collect()
     assert len(out) == 7 and all(r.prediction is None and r.actual == 3.0 for r in out)
+
+
+def test_segments_count_a_user_once_under_each_value(spark):
+    """Made-up rows: a user who changes the city within a day, a NULL city, and a user in both logs."""
+    day = dt.date(2026, 1, 5)
+    feed = spark.createDataFrame([(day, 1, "A"), (day, 1, "A"), (day, 1, "B"), (day, 2, None), (day, 2, None), (day, 2, "A")],
+                                 "date date, user_id long, city string")
+    messages = spark.createDataFrame([(day, 1, "A")], feed.schema)
+    days = fc.segment_days(feed, messages, ("city",))
+    assert {(r.dimension, r.value): (r.actions, r.users) for r in days.collect()} == {
+        ("all", ""): (7, 3), ("city", "A"): (4, 3), ("city", "B"): (1, 1), ("city", None): (2, 1)}
+    # Users are told apart before they are counted under their values, not under every dimension again.
+    assert not re.search(r"hashpartitioning\(dimension[^)]*user_id", days._jdf.queryExecution().executedPlan().toString())
