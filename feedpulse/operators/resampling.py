@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BLOCK_UNITS = 20000        # target units per block of the Poisson bootstrap
-WEIGHT_CELLS = 5_000_000   # replicate x unit (or value) weights held at once inside a task
+WEIGHT_CELLS = 5_000_000   # replicate x value weights held at once inside a task
+HASHED_CELLS = 500_000     # replicate x unit weights hashed at once; hashing holds several arrays of this size
 CHUNK_REPS = 500           # replicates drawn by one generator
 ARM_CODE = {"control": 0, "test": 1, "pool": 2}
 
@@ -130,6 +131,16 @@ def poisson_weights(seed: int, group: int, users: np.ndarray, reps: np.ndarray)
     return np.searchsorted(cdf, uniform, side="right").astype(float)
 
 
+def poisson_block_sums(x: np.ndarray, users: np.ndarray, seed: int, group: int, reps: int) -> np.ndarray:
+    """Weighted sums of the columns of ``x`` for every replicate, holding the weights of a few replicates at a time."""
+    sums = np.empty((reps, x.shape[1]))
+    step = max(1, HASHED_CELLS // max(len(users), 1))
+    for lo in range(0, reps, step):
+        hi = min(reps, lo + step)
+        sums[lo:hi] = poisson_weights(seed, group, users, np.arange(lo, hi)) @ x
+    return sums
+
+
 def poisson_sums(units: DataFrame, stats: list[str], reps: int, seed: int) -> DataFrame:
     blocks = block_count(units, ["experiment_id", "arm"])
     b = with_blocks(units.select("experiment_id", "arm", "user_id", *stats), blocks)
@@ -137,13 +148,8 @@ def poisson_sums(units: DataFrame, stats: list[str], reps: int, seed: int) -> Da
 
     def fn(key: tuple, u: pd.DataFrame) -> pd.DataFrame:
         exp, arm = int(key[0]), str(key[1])
-        x = u[stats].to_numpy(float)
-        users = u.user_id.to_numpy(np.int64)
-        sums = np.empty((reps, len(stats)))
-        step = rep_chunk(len(users))
-        for lo in range(0, reps, step):
-            hi = min(reps, lo + step)
-            sums[lo:hi] = poisson_weights(seed, len(ARM_CODE) * exp + ARM_CODE[arm], users, np.arange(lo, hi)) @ x
+        sums = poisson_block_sums(u[stats].to_numpy(float), u.user_id.to_numpy(np.int64), seed,
+                                  len(ARM_CODE) * exp + ARM_CODE[arm], reps)
         out = pd.DataFrame(sums, columns=[f"s_{s}" for s in stats])
         out.insert(0, "rep", np.arange(reps, dtype=np.int32))
         out.insert(0, "arm", arm)

@@ -1,6 +1,7 @@
 """Resampling kernels against brute force, and independence from partitioning."""
 
 import itertools
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -76,6 +77,16 @@ def test_poisson_weights_moments():
     assert np.array_equal(w[:, 1000:], again)
 
 
+def test_poisson_block_holds_few_weights_at_once():
+    users, x = np.arange(20_000), np.ones((20_000, 2))
+    tracemalloc.start()
+    sums = rs.poisson_block_sums(x, users, 1, 1, 300)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50e6
+    assert np.array_equal(sums[:, 0], rs.poisson_weights(1, 1, users, np.arange(300)).sum(axis=1))
+
+
 def test_bca_contains_observed(spark):
     rng = np.random.default_rng(2)
     units = _units(spark, rng, 50, 50, shift=0.1)
