@@ -234,7 +234,7 @@ def user_history(spark: SparkSession, base: str, day: dt.date) -> DataFrame:
                               [d for d in changed if d <= as_of])
         version = max((e.version for e in entries.values()), default=0)
         rows = rows.withColumns({"as_of": F.lit(day), "version": F.lit(version)})
-        write_table(rows, path, partition_by=("as_of", "version"))
+        write_table(rows, path, partition_by=("as_of", "version"), dealt=True)
         known = read_back(spark, path, rows.schema).where((F.col("as_of") == F.lit(day)) & (F.col("version") == version))
     return known.drop("as_of", "version")
 
