@@ -266,7 +266,7 @@ def refresh_warehouse(spark: SparkSession, root: str, start: dt.date = LOG_START
     }
     parts = [loaded]
     for name, cube in cubes.items():
-        write_table(cube, f"{base}/{name}", partition_by=("date",))
+        write_table(cube, f"{base}/{name}", partition_by=("date",), dealt=True)
         back = read_back(spark, f"{base}/{name}").where(in_range)
         parts.append(back.groupBy("date").agg(F.count("*").alias("rows")).select(
             F.lit(name).alias("table_name"), "date", "rows"))
