@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.operators import warehouse as wh
 from feedpulse.plans import warehouse as jobs
+from feedpulse.sources import Tables
 from feedpulse.sources.schemas import FEED_SCHEMA, MESSAGE_SCHEMA
 from feedpulse.sources.logs import feed_events, sent_messages
 
@@ -124,3 +125,12 @@ def test_upsert_keeps_highest_version(spark):
     out = {r.user_id: r for r in wh.upsert_latest(cur, upd).collect()}
     assert out[1].os == "Android" and out[1].version == dt.date(2026, 2, 1)
     assert out[2].city == "b"
+
+
+def test_cube_rows_are_grouped_where_they_are_written(spark, sf0001):
+    """No step deals rows out by a hash of the date, after which every task would hold all dates."""
+    tables, day = Tables(spark, sf0001), dt.date(2026, 4, 5)
+    feed_ev, msg_ev = feed_events(tables.feed, day, day), sent_messages(tables.messages, day, day)
+    cube = wh.app_daily_activity(feed_ev, msg_ev, wh.dim_users(feed_ev, msg_ev, day), day)
+    plan = cube._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning(date" in plan and "hashpartitioning(date" not in plan
