@@ -33,22 +33,25 @@ _K1, _B = 1.2, 0.75
 
 
 class LexicalIndex:
-    """A BM25 inverted index over token arrays."""
+    """A BM25 inverted index over arrays of 16-bit tokens, of at most 65,536 texts."""
 
     def __init__(self, texts: list[np.ndarray]):
         sizes = np.array([len(t) for t in texts])
-        owners = np.repeat(np.arange(len(texts)), sizes)
-        pairs, counts = np.unique((np.concatenate(texts).astype(np.int64) << 32) | owners, return_counts=True)
-        terms, self.owners = pairs >> 32, pairs & 0xFFFFFFFF
-        self.terms, starts = np.unique(terms, return_index=True)
-        self.bounds = np.append(starts, len(terms))
+        # Narrow numbers and few copies, as a shard has millions of tokens.
+        pairs = np.concatenate(texts).astype(np.uint32)
+        pairs <<= 16
+        pairs |= np.repeat(np.arange(len(texts), dtype=np.uint32), sizes)
+        pairs, counts = np.unique(pairs, return_counts=True)
+        self.owners = pairs.astype(np.uint16)
+        pairs >>= 16
+        starts = np.flatnonzero(np.diff(pairs, prepend=pairs[0] + np.uint32(1)))
+        self.bounds = np.append(starts, len(pairs))
         held = np.diff(self.bounds)
         rarity = np.log1p((len(texts) - held + 0.5) / (held + 0.5))
         norm = _K1 * (1 - _B + _B * sizes[self.owners] / sizes.mean())
         self.weights = np.repeat(rarity, held) * counts * (_K1 + 1) / (counts + norm)
         # Each document's heaviest terms are its query.
-        places = np.repeat(np.arange(len(self.terms)), held)
-        places = np.where(np.repeat(held, held) > 1, places, -1)
+        places = np.repeat(np.where(held > 1, np.arange(len(held)), -1).astype(np.int32), held)
         order = np.lexsort((-self.weights, places < 0, self.owners))
         self.own_terms = places[order]
         self.own_bounds = np.searchsorted(self.owners[order], np.arange(len(texts) + 1))

@@ -113,6 +113,10 @@ def _scan(column: pa.Array) -> pa.Array:
     return pa.array([find_secrets(x.as_py() or "") for x in column], _FOUND)
 
 
+# Spark repeats a deterministic function to filter by its result, with a second Python worker for each task.
+_scan = _scan.asNondeterministic()
+
+
 @F.arrow_udf(StringType())
 def _masked(column: pa.Array, spans: pa.Array) -> pa.Array:
     out = []
@@ -142,12 +146,12 @@ def scan_secrets(docs: DataFrame, text: str = "text", owner: str = "source", rep
     publish it. Null, empty and clean texts have an empty list. Rows are neither
     dropped nor merged; an existing column ``secrets`` is replaced, others may have any name.
     """
-    judged = _judged(docs, text, owner, repository, example_owners)
-    return judged.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "secrets"], "secrets")
+    hits, clean = _judged(docs, text, owner, repository, example_owners)
+    return hits.unionByName(clean).select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "secrets"], "secrets")
 
 
-def _judged(docs: DataFrame, text: str, owner: str, repository: str, example_owners: int) -> DataFrame:
-    """Each row of ``docs`` as one value, with the secrets of its text."""
+def _judged(docs: DataFrame, text: str, owner: str, repository: str, example_owners: int) -> tuple[DataFrame, DataFrame]:
+    """Each row of ``docs`` as one value with the secrets of its text: the rows that have some, and the others."""
     scanned = with_small_batches(docs).select(F.struct("*").alias("row"), _scan(F.col(text)).alias("secrets"))
     scratch = Scratch(docs.sparkSession, "secret-scan")
     found = scratch.keep(scanned.where(F.size("secrets") > 0), "found")
@@ -170,15 +174,16 @@ def _judged(docs: DataFrame, text: str, owner: str, repository: str, example_own
     hits = joined.withColumn("secrets", F.transform("secrets", judged)).select(*scanned.columns)
     clean = scanned.where(F.size("secrets") == 0).withColumn(
         "secrets", F.array().cast(hits.schema["secrets"].dataType))
-    return hits.unionByName(clean)
+    return hits, clean
 
 
 def mask_secrets(docs: DataFrame, text: str = "text", owner: str = "source", repository: str = "doc_id") -> DataFrame:
     """Replace live secrets in the texts by a mark; all rows stay, copied examples too."""
-    judged = _judged(docs, text, owner, repository, EXAMPLE_OWNERS)
+    hits, clean = _judged(docs, text, owner, repository, EXAMPLE_OWNERS)
     live, whole = F.exists("secrets", lambda s: s["live"]), F.col("row")[text]
     masked = F.when(live, _masked(whole, F.col("secrets"))).otherwise(whole)
-    return judged.select(*[(masked if c == text else F.col("row")[c]).alias(c) for c in docs.columns])
+    changed = hits.select(*[(masked if c == text else F.col("row")[c]).alias(c) for c in docs.columns])
+    return changed.union(clean.select(*[F.col("row")[c].alias(c) for c in docs.columns]))
 
 
 def _listed(spans: Column) -> Column:
