@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.llm.hashing import mix
 from feedpulse.llm.scratch import Scratch
-from feedpulse.llm.tables import corpus_table, sliced, with_small_batches
+from feedpulse.llm.tables import corpus_table, sliced, text_array, with_small_batches
 from feedpulse.llm.tokens import WordTokenizer
 
 WINDOW = 2048
@@ -141,7 +141,7 @@ def tokenized(docs: DataFrame, tokenizer: str, text: str, key: str, window: int
         encoder = WordTokenizer(tokenizer)
         for batch in sliced(batches, "text"):
             rows = []
-            for ids in encoder.encode([t or "" for t in batch.column("text").to_pylist()]):
+            for ids in encoder.encode(text_array(batch.column("text"))):
                 ids = np.append(np.frombuffer(ids, dtype=np.uint16), np.uint16(END_OF_DOCUMENT))
                 cut = len(ids) // window * window
                 rows.append((len(ids), ids[:cut].tobytes(), ids[cut:].tobytes(), _topic(ids[cut:])))

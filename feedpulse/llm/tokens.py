@@ -1,17 +1,20 @@
-"""Byte-level BPE ids of whole texts, with a cache of words."""
+"""Byte-level BPE ids of whole texts, with each distinct word merged once."""
 
 from __future__ import annotations
 
 import json
 import re
-from array import array
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-#: Words remembered by one worker.
-CACHE_WORDS = 250_000
+_SPACE = r"[\s\pZ\x0b\x1c-\x1f\x{85}]"
 #: Longer runs of white space depend on what follows them, so such texts are not split.
-_LONG_SPACE = re.compile(r"\s\s(?:\s|\Z)")
+_LONG_SPACE = rf"{_SPACE}{_SPACE}(?:{_SPACE}|\z)"
+#: Stands between the words that are encoded together; its id lies beyond the 16-bit ids of a vocabulary.
+_BREAK, _BREAK_ID = "\uffff", 1 << 16
 
 #: How byte-level BPE splits a text before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -43,11 +46,12 @@ def _added_tokens(path: str) -> dict[str, int]:
 def _encoding(path: str):
     import tiktoken
 
-    return tiktoken.Encoding("words", pat_str=WORD_PATTERN, mergeable_ranks=vocabulary(path), special_tokens={})
+    return tiktoken.Encoding("words", pat_str=WORD_PATTERN, mergeable_ranks=vocabulary(path),
+                             special_tokens=_added_tokens(path) | {_BREAK: _BREAK_ID})
 
 
 class WordTokenizer:
-    """Encodes texts exactly as the vocabulary's own tokenizer does, but each distinct word only once.
+    """Encodes texts exactly as the vocabulary's own tokenizer does, but merges each distinct word of a batch only once.
 
     Byte-level BPE never merges across the space that starts a word, so a text's
     ids are those of its space-separated parts, each with its leading space. An
@@ -56,32 +60,39 @@ class WordTokenizer:
 
     def __init__(self, path: str):
         self.encoding = _encoding(path)
-        self.added = {token: array("H", [number]).tobytes() for token, number in _added_tokens(path).items()}
-        longest_first = sorted(self.added, key=len, reverse=True)
-        self.cut = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if self.added else None
-        self.known: dict[str, bytes] = {}
+        self.added = set(_added_tokens(path))
+        self.not_split = "|".join([_LONG_SPACE, *map(re.escape, sorted(self.added | {_BREAK}))])
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.LargeStringArray) -> list[bytes]:
         """16-bit little-endian ids of every text."""
-        parts = [self._parts(text) for text in texts]
-        if len(self.known) > CACHE_WORDS or not self.known:
-            self.known.clear()
-            self.known.update(self.added)
-        known = self.known
-        encode = self.encoding.encode_ordinary
-        for word in {p for words in parts for p in words if p not in known}:
-            known[word] = array("H", encode(word)).tobytes()
-        return [b"".join([known[p] for p in words]) for words in parts]
-
-    def _parts(self, text: str) -> list[str]:
-        """Added tokens and the words between them."""
-        if not any(token in text for token in self.added):
-            return _words(text)
-        return [part for piece in self.cut.split(text) for part in ([piece] if piece in self.added else _words(piece))]
-
-
-def _words(text: str) -> list[str]:
-    if _LONG_SPACE.search(text):
-        return [text]
-    first, *rest = text.split(" ")
-    return [first, *[" " + word for word in rest]]
+        alone = pc.match_substring_regex(texts, self.not_split)
+        whole = map(self._encode_whole, texts.filter(alone))
+        by_word = iter(self._encode_by_word(texts.filter(pc.invert(alone))))
+        return [next(whole) if x else next(by_word) for x in alone.to_pylist()]
+
+    def _encode_whole(self, text: pa.LargeStringScalar) -> bytes:
+        ids = self.encoding.encode_to_numpy(text.as_py(), allowed_special=self.added, disallowed_special=())
+        return ids.astype("<u2").tobytes()
+
+    def _encode_by_word(self, texts: pa.LargeStringArray) -> list[bytes]:
+        split = pc.split_pattern(texts, " ")
+        words = split.flatten().dictionary_encode()
+        # The word that starts a text has no space before it, so it is encoded apart from its equals.
+        starts = split.offsets[:-1].to_numpy()
+        openings = words.take(pa.array(starts)).dictionary_decode()
+        distinct = _joined(openings, _BREAK) + _BREAK + " " + _joined(words.dictionary, _BREAK + " ")
+        ids = self.encoding.encode_to_numpy(distinct, allowed_special={_BREAK}, disallowed_special=())
+        breaks = np.flatnonzero(ids == _BREAK_ID)
+        ends = np.append(breaks, len(ids)) - np.arange(len(breaks) + 1)
+        bounds = np.append(0, 2 * ends).astype(np.int64)
+        ids_of = pa.Array.from_buffers(pa.large_binary(), len(ends),
+                                       [None, pa.py_buffer(bounds), pa.py_buffer(ids[ids != _BREAK_ID].astype("<u2"))])
+        places = words.indices.to_numpy() + len(openings)
+        places[starts] = np.arange(len(openings))
+        parts = pa.ListArray.from_arrays(split.offsets, ids_of.take(pa.array(places)))
+        return pc.binary_join(parts, pa.scalar(b"", pa.large_binary())).to_pylist()
+
+
+def _joined(words: pa.LargeStringArray, separator: str) -> str:
+    one_list = pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words)
+    return pc.binary_join(one_list, pa.scalar(separator, words.type))[0].as_py()
